@@ -10,7 +10,7 @@ from .numbers import (
     rounded,
     truncated,
 )
-from .payload import cells_of, data_of, is_json_object, parsed, stat_of, usable
+from .payload import cells_of, data_of, is_json_object, is_object, parsed, stat_of, usable, usable_variant
 from .text import blank_to_null, clean_symbol, normalize_trend, strip_space
 
 __all__ = [
@@ -21,6 +21,7 @@ __all__ = [
     "exact_decimal",
     "fits",
     "is_json_object",
+    "is_object",
     "missing_to_null",
     "month_start",
     "normalize_trend",
@@ -33,6 +34,7 @@ __all__ = [
     "strip_space",
     "truncated",
     "usable",
+    "usable_variant",
     "utc_day",
     "utc_day_end",
 ]

@@ -25,9 +25,10 @@ def roc_date(c) -> Column:
     """
     t = strip_space(c)
     ok = t.rlike(_ROC)
-    year = F.regexp_extract(t, _ROC, 1).try_cast("int") + ROC_YEAR_OFFSET
-    month = F.regexp_extract(t, _ROC, 2).try_cast("int")
-    day = F.regexp_extract(t, _ROC, 3).try_cast("int")
+    parts = F.split(t, "/")
+    year = F.get(parts, 0).try_cast("int") + ROC_YEAR_OFFSET
+    month = F.get(parts, 1).try_cast("int")
+    day = F.get(parts, 2).try_cast("int")
     text = F.concat_ws("-", year.cast("string"), month.cast("string"), day.cast("string"))
     in_range = year.between(1, 9999) & month.between(1, 12) & day.between(1, 31)
     return F.when(ok & in_range, F.try_to_date(text, "y-M-d"))

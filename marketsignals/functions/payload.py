@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import strip_space
 
 
 def parsed(body="body") -> Column:
@@ -19,16 +18,27 @@ def parsed(body="body") -> Column:
     return F.try_parse_json(c)
 
 
+def is_object(v: Column) -> Column:
+    """True when a parsed VARIANT is a JSON object (a cast to a struct succeeds only for objects)."""
+    return F.try_variant_get(v, "$", "struct<stat variant>").isNotNull()
+
+
 def is_json_object(body="body") -> Column:
-    """True when the body parses as JSON and is an object (starts with ``{``)."""
+    """True when the body parses as JSON and is an object."""
     c = F.col(body) if isinstance(body, str) else body
-    return F.coalesce(strip_space(c).startswith("{") & parsed(c).isNotNull(), F.lit(False))
+    return is_object(parsed(c))
+
+
+def usable_variant(status: Column, v: Column) -> Column:
+    """HTTP 200 with a parsed body that is a JSON object."""
+    return F.coalesce(status == 200, F.lit(False)) & is_object(v)
 
 
 def usable(status="http_status", body="body") -> Column:
     """HTTP 200 with a JSON-object body."""
     s = F.col(status) if isinstance(status, str) else status
-    return F.coalesce(s == 200, F.lit(False)) & is_json_object(body)
+    c = F.col(body) if isinstance(body, str) else body
+    return usable_variant(s, parsed(c))
 
 
 def stat_of(v: Column) -> Column:

@@ -1,7 +1,8 @@
 """Text column expressions: white-space trimming, symbol codes, names, trend labels.
 
 Spark's ``trim`` removes only ASCII spaces; exchange text also carries tabs and
-the ideographic space U+3000, so trimming here uses a Unicode-aware regex.
+the ideographic space U+3000, so trimming here strips the full set of Unicode
+white-space characters with ``btrim`` (a character-set trim, no regex).
 """
 
 from __future__ import annotations
@@ -11,7 +12,15 @@ from pyspark.sql import functions as F
 
 from ..schemas import DOWN, LEGACY_TREND_LABELS, SIDEWAYS, UP
 
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode White_Space characters: tab, line feed, vertical tab, form feed,
+# carriage return, space, next line, no-break space, ogham space mark, the
+# spaces U+2000 to U+200A, line and paragraph separators, narrow no-break
+# space, medium mathematical space and the ideographic space U+3000.
+WHITE_SPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c) -> Column:
@@ -20,7 +29,7 @@ def _col(c) -> Column:
 
 def strip_space(c) -> Column:
     """Remove leading and trailing Unicode white space (tabs and U+3000 included)."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c) -> Column:

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from ..functions import (
     clean_symbol,
-    exact_decimal,
     missing_to_null,
     normalize_trend,
     number_text,
@@ -29,7 +28,7 @@ from ..functions import (
     strip_space,
     truncated,
 )
-from ..schemas import BAR_COLUMNS, MONEY, MONEY_LIMIT, PRICE, PRICE_LIMIT, SYMBOL_MAX_LENGTH
+from ..schemas import BAR_COLUMNS, MONEY, PRICE, SYMBOL_MAX_LENGTH
 from .responses import CELL_COLUMNS
 
 COUNT_CELLS = {"shares": "c1", "trades": "c8"}
@@ -39,39 +38,32 @@ REJECT_BAD_DATE = "bad_date"
 REJECT_OUT_OF_RANGE = "out_of_range"
 
 
-def _magnitude(text: Column) -> Column:
-    """Absolute value of numeric text after rounding to cents (double when too wide for a decimal)."""
-    exact = F.bround(exact_decimal(text), 2)
-    return F.coalesce(F.abs(exact).cast("double"), F.abs(text.try_cast("double")))
-
-
 def parse_rows(cells: DataFrame) -> DataFrame:
     """Typed columns, a ``reason`` for rejection (NULL when accepted) and range flags for every payload row."""
     out = cells.withColumn("trade_date", roc_date("c0")).withColumn("symbol_raw", F.col("symbol")).withColumn(
         "symbol", clean_symbol("symbol")
     )
-    fits = []
+    fits = {}
     for name, cell in COUNT_CELLS.items():
-        text = number_text(cell)
-        out = out.withColumn(f"_t_{name}", text).withColumn(name, truncated(f"_t_{name}"))
-        fits.append(F.col(f"_t_{name}").isNull() | F.col(name).isNotNull())
+        out = out.withColumn(f"_t_{name}", number_text(cell)).withColumn(name, truncated(f"_t_{name}"))
+        fits[name] = F.col(f"_t_{name}").isNull() | F.col(name).isNotNull()
     for name, cell in {**MONEY_CELLS, **PRICE_CELLS}.items():
         dtype = MONEY if name in MONEY_CELLS else PRICE
-        text = number_text(cell)
-        out = out.withColumn(f"_t_{name}", text).withColumn(name, rounded(f"_t_{name}", dtype))
-        fits.append(F.col(f"_t_{name}").isNull() | F.col(name).isNotNull())
-    in_range = fits[0]
-    for f in fits[1:]:
+        out = out.withColumn(f"_t_{name}", number_text(cell)).withColumn(name, rounded(f"_t_{name}", dtype))
+        fits[name] = F.col(f"_t_{name}").isNull() | F.col(name).isNotNull()
+    in_range = F.lit(True)
+    for f in fits.values():
         in_range = in_range & f
-    price_wide = None
-    for name in PRICE_CELLS:
-        wide = F.coalesce(_magnitude(F.col(f"_t_{name}")) >= PRICE_LIMIT, F.lit(False))
-        price_wide = wide if price_wide is None else price_wide | wide
-    money_wide = F.coalesce(_magnitude(F.col("_t_turnover")) >= MONEY_LIMIT, F.lit(False))
+    # A rounded price that does not fit decimal(10,2) has magnitude >= 10^8, and
+    # money that does not fit decimal(20,2) has magnitude >= 10^18: the
+    # precision limits are exactly the column types.
+    precise = F.lit(True)
+    for name in (*MONEY_CELLS, *PRICE_CELLS):
+        precise = precise & fits[name]
     reason = F.when(F.col("trade_date").isNull(), F.lit(REJECT_BAD_DATE)).when(~in_range, F.lit(REJECT_OUT_OF_RANGE))
     return (
         out.withColumn("reason", reason)
-        .withColumn("precision_error", price_wide | money_wide)
+        .withColumn("precision_error", ~precise)
         .drop(*[f"_t_{n}" for n in (*COUNT_CELLS, *MONEY_CELLS, *PRICE_CELLS)])
     )
 
@@ -82,8 +74,19 @@ def split_rows(cells: DataFrame, carry=()) -> tuple[DataFrame, DataFrame]:
     return split_parsed(parsed, carry)
 
 
+def parse_elements(elements: DataFrame, carry=()) -> DataFrame:
+    """``parse_rows`` over every payload element, short ones included (flagged by ``short``)."""
+    cells = elements.select(
+        "symbol", "month", "response_id", *carry, "position", "short",
+        *[F.when(~F.col("short"), F.col("cells")[i]).alias(f"c{i}") for i in range(9)],
+    )
+    return parse_rows(cells)
+
+
 def split_parsed(parsed: DataFrame, carry=()) -> tuple[DataFrame, DataFrame]:
-    """(accepted, rejects) from the output of ``parse_rows``."""
+    """(accepted, rejects) from the output of ``parse_rows`` (short rows, when present, are neither)."""
+    if "short" in parsed.columns:
+        parsed = parsed.where(~F.col("short"))
     accepted = parsed.where(F.col("reason").isNull()).select(*BAR_COLUMNS, "month", "position", "response_id", *carry)
     rejects = parsed.where(F.col("reason").isNotNull()).select(
         F.col("symbol_raw").alias("symbol"), "month", "position", "response_id", *CELL_COLUMNS, "reason"

@@ -19,24 +19,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import cells_of, data_of, is_json_object, parsed, stat_of, usable, utc_day
+from ..functions import cells_of, data_of, is_object, parsed, stat_of, usable_variant, utc_day
 
 LIGHT_COLUMNS = ("response_id", "run_id", "symbol", "month", "attempt", "http_status", "fetched_at")
 CELL_COLUMNS = tuple(f"c{i}" for i in range(9))
 
 
 def landed(responses: DataFrame) -> DataFrame:
-    """One light row per landed row: ids, status, usability, ``stat`` and the number of data elements."""
-    v = parsed("body")
+    """One light row per landed row: ids, status, usability, ``stat`` and the number of data elements.
+
+    The body is parsed once into a VARIANT column that every flag reads.
+    """
+    v = F.col("_v")
     data = data_of(v)
-    return responses.select(
+    ok = usable_variant(F.col("http_status"), v)
+    return responses.select(*LIGHT_COLUMNS, parsed("body").alias("_v")).select(
         *LIGHT_COLUMNS,
-        usable("http_status", "body").alias("usable"),
-        is_json_object("body").alias("json_object"),
-        F.when(usable("http_status", "body"), stat_of(v)).alias("stat"),
-        F.when(usable("http_status", "body"), F.when(data.isNotNull(), F.size(data)).otherwise(0))
-        .cast("int")
-        .alias("data_rows"),
+        ok.alias("usable"),
+        is_object(v).alias("json_object"),
+        F.when(ok, stat_of(v)).alias("stat"),
+        F.when(ok, F.when(data.isNotNull(), F.size(data)).otherwise(0)).cast("int").alias("data_rows"),
     )
 
 
@@ -61,7 +63,12 @@ def select_responses(responses: DataFrame) -> DataFrame:
 
     Columns: symbol, month, response_id, run_id, attempt, fetched_at, stat, data_rows.
     """
-    choices = run_choices(landed(responses))
+    return select_from_landed(landed(responses))
+
+
+def select_from_landed(light: DataFrame) -> DataFrame:
+    """``select_responses`` over already computed light rows (see ``landed``)."""
+    choices = run_choices(light)
     pick = F.struct("response_id", "run_id", "attempt", "fetched_at", "stat", "data_rows")
     return (
         choices.groupBy("symbol", "month")

@@ -24,7 +24,7 @@ from ..operators.intraday import intraday_restatement_log as intraday_log
 from ..operators.learn import learn_stored_trend as _learn
 from ..operators.merge import upsert_constituents as _upsert_constituents
 from ..operators.merge import upsert_prices as _upsert_prices
-from ..schemas import check_ma
+from ..schemas import BAR_COLUMNS, check_ma
 from ..functions import clean_symbol
 from ..session import new_work_dir
 from ..sources.tables import read_bars, read_table, write_series, write_table
@@ -116,11 +116,12 @@ def flatten_payloads(spark, data_dir):
 
 
 def clean_bars(spark, data_dir, work_dir: str | None = None):
-    """Typed, de-duplicated bars from the landed responses; rejects are written to the work folder."""
-    bars, rejects = L.landed_bars(_responses(spark, data_dir))
+    """Typed, de-duplicated bars from the landed responses; rejects are quarantined in the work folder."""
     out = work_dir or new_work_dir(spark, "clean_bars")
+    staged = L.stage_payloads(spark, _responses(spark, data_dir), out)
+    accepted, rejects = staged.split()
     write_table(rejects, f"{out}/rejects")
-    return bars
+    return B.dedup_bars(accepted).select(*BAR_COLUMNS)
 
 
 def dedup_bars(spark, data_dir):
@@ -169,9 +170,10 @@ def duplicate_landings(spark, data_dir):
     return RS.duplicate_landings(_responses(spark, data_dir))
 
 
-def data_quality_report(spark, data_dir):
+def data_quality_report(spark, data_dir, work_dir: str | None = None):
     """Dirt counts per requested month."""
-    return Q.data_quality_report(_responses(spark, data_dir))
+    staged = L.stage_payloads(spark, _responses(spark, data_dir), work_dir or new_work_dir(spark, "data_quality_report"))
+    return Q.data_quality_report(staged.light, staged.rows)
 
 
 def restatements(spark, data_dir):

@@ -17,10 +17,10 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.bars import dedup_bars, parse_rows, split_parsed
+from ..operators.bars import dedup_bars, parse_elements, parse_rows, split_parsed
 from ..operators.indicators import moving_averages
 from ..operators.merge import merge_ranked, upsert_constituents, upsert_prices
 from ..operators.responses import (
@@ -29,6 +29,7 @@ from ..operators.responses import (
     month_manifest,
     payload_elements,
     run_choices,
+    select_from_landed,
     select_responses,
 )
 from ..operators.universe import universe_snapshot
@@ -51,6 +52,30 @@ def responses_in_range(responses: DataFrame, start_month=None, end_month=None) -
     return out
 
 
+@dataclass
+class Staged:
+    """Payload stages written once to a work folder and read back by every consumer."""
+
+    light: DataFrame
+    rows: DataFrame
+
+    def split(self) -> tuple[DataFrame, DataFrame]:
+        return split_parsed(self.rows)
+
+
+def stage_payloads(spark: SparkSession, responses: DataFrame, work_dir: str) -> Staged:
+    """Parse every body once into light rows, and the chosen bodies once into typed payload rows.
+
+    Both are written under ``work_dir``; the written tables cut lineage, so a
+    lost executor recomputes from them and later consumers never re-parse.
+    """
+    light_path = write_table(landed(responses), f"{work_dir}/landed")
+    light = spark.read.parquet(light_path)
+    elements = payload_elements(responses, select_from_landed(light))
+    rows_path = write_table(parse_elements(elements), f"{work_dir}/payload_rows")
+    return Staged(light, spark.read.parquet(rows_path))
+
+
 def landed_bars(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(bars, rejects): clean bars from the selected responses and the rejected payload rows."""
     parsed = parse_rows(cells_frame(payload_elements(responses, select_responses(responses))))
@@ -151,28 +176,24 @@ def ingest_history(
 ) -> LoadResult:
     """Load landed responses into the bar table and refresh the universe.
 
-    1. Parse the chosen payload rows once and write them (with reject reasons)
-       to the work folder; count accepted and rejected rows on the way.
+    1. Parse the bodies once and write the light rows and the chosen payload
+       rows (with reject reasons) to the work folder; count accepted and
+       rejected rows from the written table.
     2. Quarantine the rejected rows. Fail when no row was accepted.
     3. De-duplicate the accepted rows, upsert them into the stored bars,
        recompute the averages over the merged history and write the table
        clustered by symbol and sorted by date.
     4. Upsert a universe snapshot of the listing feed into the constituents.
     """
-    parsed_path = f"{work_dir}/parsed"
-    counts = Observation("load_counts")
-    parsed = parse_rows(cells_frame(payload_elements(responses, select_responses(responses))))
-    observed = parsed.observe(
-        counts,
-        F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted_rows"),
-        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected_rows"),
-    )
-    write_table(observed, parsed_path)
-    metrics = dict(counts.get)
+    staged = stage_payloads(spark, responses, work_dir)
+    counts = staged.rows.agg(
+        F.count(F.when(~F.col("short") & F.col("reason").isNull(), 1)).alias("accepted_rows"),
+        F.count(F.when(~F.col("short") & F.col("reason").isNotNull(), 1)).alias("rejected_rows"),
+    ).first()
+    metrics = counts.asDict()
     if metrics.get("accepted_rows", 0) == 0:
         raise EmptyLoadError("the load accepted no bars")
-    staged = spark.read.parquet(parsed_path)
-    accepted, rejects = split_parsed(staged)
+    accepted, rejects = staged.split()
     rejects_path = write_table(rejects, f"{work_dir}/rejects")
     source = dedup_bars(accepted).select(*BAR_COLUMNS)
     merged = with_averages(upsert_prices(stored.select(*BAR_COLUMNS, "trend"), source))
