@@ -147,7 +147,12 @@ def lagged_sides(bars: DataFrame, require_trend: bool = False) -> DataFrame:
 
 def rule1_breakout(bars: DataFrame, symbols: Iterable[str] | None = None) -> DataFrame:
     """Rule 1 buys. Eligible rows need ma20 only; a NULL trend never matches."""
-    frame = with_lookbacks(stored_trend_bars(bars), require_trend=False, lags=0)
+    return detect_rule1(stored_trend_bars(bars), symbols)
+
+
+def detect_rule1(series: DataFrame, symbols: Iterable[str] | None = None) -> DataFrame:
+    """Rule 1 buys over a series frame carrying symbol, trade_date, close, ma20 and trend."""
+    frame = with_lookbacks(series, require_trend=False, lags=0)
     hits = frame.where(rule1_condition())
     return _restrict(hits, symbols).select(
         "symbol",
@@ -167,7 +172,12 @@ def label_rule1_and_5(frame: DataFrame) -> DataFrame:
 
 def rule1_and_5(bars: DataFrame, symbols: Iterable[str] | None = None) -> DataFrame:
     """Rule 1 buys and rule 5 sells over bars with a defined ma20 and stored trend."""
-    frame = with_lookbacks(stored_trend_bars(bars), require_trend=True, lags=0)
+    return detect_rule1_and_5(stored_trend_bars(bars), symbols)
+
+
+def detect_rule1_and_5(series: DataFrame, symbols: Iterable[str] | None = None) -> DataFrame:
+    """Rule 1 and rule 5 over a series frame carrying symbol, trade_date, close, ma20 and trend."""
+    frame = with_lookbacks(series, require_trend=True, lags=0)
     return _restrict(label_rule1_and_5(frame), symbols).select(
         "symbol",
         F.col("trade_date").alias("signal_date"),
@@ -182,7 +192,13 @@ def rule1_and_5(bars: DataFrame, symbols: Iterable[str] | None = None) -> DataFr
 def rule2_false_breakdown(bars: DataFrame, tolerance: int, symbols: Iterable[str] | None = None) -> DataFrame:
     """Rule 2 buys for an exact dip of T rows (T from 1 to 6; 6 is accepted and matches nothing)."""
     _check_tolerance(tolerance, 6)
-    frame = with_lookbacks(stored_trend_bars(bars), require_trend=False, lags=MAX_LAG, prior=False)
+    return detect_rule2(stored_trend_bars(bars), tolerance, symbols)
+
+
+def detect_rule2(series: DataFrame, tolerance: int, symbols: Iterable[str] | None = None) -> DataFrame:
+    """Rule 2 buys over a series frame carrying symbol, trade_date, close, ma20 and trend."""
+    _check_tolerance(tolerance, 6)
+    frame = with_lookbacks(series, require_trend=False, lags=MAX_LAG, prior=False)
     cond = dip_condition(tolerance, 1, UP) if tolerance <= 5 else F.lit(False)
     return _restrict(frame.where(cond), symbols).select(
         "symbol",
@@ -197,7 +213,13 @@ def rule2_false_breakdown(bars: DataFrame, tolerance: int, symbols: Iterable[str
 def rule2_and_6(bars: DataFrame, tolerance: int, symbols: Iterable[str] | None = None) -> DataFrame:
     """Rule 2 buys and rule 6 sells (T from 1 to 5) over bars with a defined ma20 and stored trend."""
     _check_tolerance(tolerance, 5)
-    frame = with_lookbacks(stored_trend_bars(bars), require_trend=True, lags=MAX_LAG, prior=False)
+    return detect_rule2_and_6(stored_trend_bars(bars), tolerance, symbols)
+
+
+def detect_rule2_and_6(series: DataFrame, tolerance: int, symbols: Iterable[str] | None = None) -> DataFrame:
+    """Rule 2 and rule 6 over a series frame carrying symbol, trade_date, close, ma20 and trend."""
+    _check_tolerance(tolerance, 5)
+    frame = with_lookbacks(series, require_trend=True, lags=MAX_LAG, prior=False)
     signal = F.when(dip_condition(tolerance, 1, UP), F.lit(BUY_RULE2)).when(
         dip_condition(tolerance, -1, DOWN), F.lit(SELL_RULE6)
     )

@@ -164,6 +164,12 @@ def trend_summary(bars: DataFrame, ma: str = "ma20", lookback: int = 5, decision
     check_ma(ma)
     check_trend_parameters(lookback, decision)
     with_ma = moving_averages(bars.select("symbol", "trade_date", "close", "trend"), windows=(int(ma[2:]),))
+    return summarise_trend(with_ma, ma, lookback, decision)
+
+
+def summarise_trend(with_ma: DataFrame, ma: str = "ma20", lookback: int = 5, decision: int = 3) -> DataFrame:
+    """Trend summary over bars that already carry the average ``ma`` and a stored ``trend``."""
+    check_trend_parameters(lookback, decision)
     defined = with_ma.where(F.col(ma).isNotNull()).withColumn("_stored", normalize_trend("trend"))
     defined = defined.withColumn("_dir", _direction(ma, series_window()))
     latest = defined.withColumn(
