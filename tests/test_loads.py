@@ -17,7 +17,7 @@ T0 = dt.datetime(2024, 3, 5, 1, 0, tzinfo=dt.timezone.utc)
 
 def rows_of(df, cols=None):
     cols = cols or df.columns
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+    return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=repr)
 
 
 def test_upsert_overwrites_with_nulls_and_keeps_trend(spark):
