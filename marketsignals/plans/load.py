@@ -63,16 +63,16 @@ class Staged:
         return split_parsed(self.rows)
 
 
-def stage_payloads(spark: SparkSession, responses: DataFrame, work_dir: str) -> Staged:
+def stage_payloads(spark: SparkSession, responses: DataFrame, work_dir: str, mode: str = "errorifexists") -> Staged:
     """Parse every body once into light rows, and the chosen bodies once into typed payload rows.
 
     Both are written under ``work_dir``; the written tables cut lineage, so a
     lost executor recomputes from them and later consumers never re-parse.
     """
-    light_path = write_table(landed(responses), f"{work_dir}/landed")
+    light_path = write_table(landed(responses), f"{work_dir}/landed", mode)
     light = spark.read.parquet(light_path)
     elements = payload_elements(responses, select_from_landed(light))
-    rows_path = write_table(parse_elements(elements), f"{work_dir}/payload_rows")
+    rows_path = write_table(parse_elements(elements), f"{work_dir}/payload_rows", mode)
     return Staged(light, spark.read.parquet(rows_path))
 
 
@@ -222,56 +222,110 @@ def _completed_steps(spark: SparkSession, progress_path: str) -> list[dt.date]:
 
 
 def monthly_backfill_replay(
-    spark: SparkSession, stored: DataFrame, responses: DataFrame, state_dir: str
+    spark: SparkSession, stored: DataFrame, responses: DataFrame, state_dir: str, months_per_job: int = 12
 ) -> DataFrame:
-    """Rebuild the bar table by loading months one at a time in calendar order.
-
-    Each step reloads one requested month (selection, cleaning and
-    de-duplication restricted to it), merges it into the previous step's table
-    and recomputes the averages; the step's table is written to
-    ``state_dir/step=<month>`` and the month is appended to a progress table.
-    A restart reads the progress table and continues after the last completed
-    month.
-
-    Rows remember the requested month they were loaded from, and a later
-    month never overrides a row loaded from an earlier month. That is the
-    same arrival order the one-shot load uses for de-duplication, so the final
-    table equals loading everything at once.
+    """Rebuild the bar table by loading requested months one at a time in calendar order.
+
+    The step for month m merges m's bars (selection, cleaning and
+    de-duplication restricted to m) into the previous step's table and
+    recomputes the averages; every step's table is written, partitioned by
+    ``step``, under ``state_dir``. Rows remember the requested month they were
+    loaded from, and a later month never overrides a row loaded from an
+    earlier one, which is the arrival order the one-shot load uses, so the
+    final table equals loading everything at once.
+
+    Bodies are parsed once into a staged table. Steps then run
+    ``months_per_job`` at a time: one distributed job replicates the previous
+    state and the chunk's source rows to the chunk's steps (a bounded
+    ``explode``, no join), merges per (step, key) and computes the averages
+    per (step, symbol). A progress table records each finished chunk; a
+    restart reads it and continues after the last completed month.
     """
+    if months_per_job < 1:
+        raise ValueError("months_per_job must be >= 1")
     progress_path = f"{state_dir}/progress"
     done = _completed_steps(spark, progress_path)
+    staged = stage_payloads(spark, responses, f"{state_dir}/staged", mode="overwrite")
+    accepted, _ = staged.split()
     # The distinct requested months: one row per calendar month, a small list.
-    months = [r["month"] for r in responses.select("month").distinct().orderBy("month").collect()]
+    months = [r["month"] for r in staged.light.select("month").distinct().orderBy("month").collect()]
     if done:
-        table = spark.read.parquet(f"{state_dir}/step={done[-1].isoformat()}")
+        table = _step_table(spark, state_dir, done[-1])
         todo = [m for m in months if m > done[-1]]
     else:
         table = stored.select(*BAR_COLUMNS, "trend", F.lit(None).cast("date").alias("loaded_month"))
         todo = months
-    for month in todo:
-        source, _ = landed_bars(responses_in_range(responses, month, month))
-        table = _merge_month(table, source, month)
-        step_path = f"{state_dir}/step={month.isoformat()}"
-        write_series(table, step_path, mode="overwrite")
-        table = spark.read.parquet(step_path)
-        spark.createDataFrame([(month,)], "month date").write.mode("append").parquet(progress_path)
+    for i in range(0, len(todo), months_per_job):
+        chunk = todo[i : i + months_per_job]
+        path = f"{state_dir}/chunk={chunk[0].isoformat()}"
+        states = _replay_chunk(table, accepted, chunk)
+        (
+            states.repartition("step", "symbol")
+            .sortWithinPartitions("step", "symbol", "trade_date")
+            .write.mode("overwrite")
+            .partitionBy("step")
+            .parquet(path)
+        )
+        spark.createDataFrame([(m,) for m in chunk], "month date").write.mode("append").parquet(progress_path)
+        table = _step_table(spark, state_dir, chunk[-1], chunk[0])
     return table.select(*STORED_COLUMNS)
 
 
-def _merge_month(table: DataFrame, source: DataFrame, month) -> DataFrame:
-    """Merge one month's bars: they replace rows unless a row came from an earlier requested month."""
-    m = F.lit(month).cast("date")
-    t = table.select(*BAR_COLUMNS, "trend", "loaded_month", F.lit(0).alias("_src"))
-    s = source.select(*BAR_COLUMNS, F.lit(None).cast("string").alias("trend"), m.alias("loaded_month"), F.lit(1).alias("_src"))
-    keep_target = F.col("loaded_month").isNotNull() & (F.col("loaded_month") < m)
-    # Precedence: a target row loaded from an earlier month, then the source, then the target.
-    prec = F.when(F.col("_src") == 0, F.when(keep_target, 2).otherwise(0)).otherwise(1)
-    values = F.struct(*[c for c in BAR_COLUMNS if c not in ("trade_date", "symbol")], "loaded_month")
+def _step_table(spark: SparkSession, state_dir: str, step, chunk_start=None) -> DataFrame:
+    """The table written for one step (found through the progress table when the chunk is unknown)."""
+    if chunk_start is None:
+        for path in _chunk_paths(spark, state_dir):
+            try:
+                return spark.read.parquet(f"{path}/step={step.isoformat()}")
+            except AnalysisException:
+                continue
+        raise RuntimeError(f"no state written for step {step}")
+    return spark.read.parquet(f"{state_dir}/chunk={chunk_start.isoformat()}/step={step.isoformat()}")
+
+
+def _chunk_paths(spark: SparkSession, state_dir: str) -> list[str]:
+    months = _completed_steps(spark, f"{state_dir}/progress")
+    return [f"{state_dir}/chunk={m.isoformat()}" for m in sorted(months, reverse=True)]
+
+
+def _replay_chunk(table: DataFrame, accepted: DataFrame, chunk) -> DataFrame:
+    """States after each month of ``chunk``, with a ``step`` column, from the state before it."""
+    steps = F.array(*[F.lit(m).cast("date") for m in chunk])
+    lo, hi = F.lit(chunk[0]).cast("date"), F.lit(chunk[-1]).cast("date")
+    values = [c for c in BAR_COLUMNS if c not in ("trade_date", "symbol")]
+    target = table.select(
+        *BAR_COLUMNS, "trend", "loaded_month", F.explode(steps).alias("step"),
+        F.when(F.col("loaded_month").isNotNull(), 2).otherwise(0).alias("_tier"),
+        F.lit(None).cast("int").alias("_m"), F.lit(None).cast("int").alias("_p"), F.lit(None).cast("bigint").alias("_r"),
+    )
+    source = accepted.where(F.col("month").between(lo, hi)).select(
+        *BAR_COLUMNS,
+        F.lit(None).cast("string").alias("trend"),
+        F.col("month").alias("loaded_month"),
+        F.explode(F.filter(steps, lambda s: s >= F.col("month"))).alias("step"),
+        F.lit(1).alias("_tier"),
+        (-F.unix_date("month")).alias("_m"),
+        (-F.col("position")).alias("_p"),
+        (-F.col("response_id")).alias("_r"),
+    )
+    # Precedence per key: a row loaded from an earlier month, then the earliest
+    # arriving source row, then a stored row that no load has touched.
+    prec = F.struct("_tier", "_m", "_p", "_r")
     merged = (
-        t.unionByName(s)
-        .withColumn("_prec", prec)
-        .groupBy("trade_date", "symbol")
-        .agg(F.max_by(values, "_prec").alias("v"), F.max(F.when(F.col("_src") == 0, F.col("trend"))).alias("trend"))
-        .select("trade_date", "symbol", "v.*", "trend")
+        target.unionByName(source)
+        .groupBy("step", "trade_date", "symbol")
+        .agg(
+            F.max_by(F.struct(*values, "loaded_month"), prec).alias("v"),
+            F.max(F.when(F.col("_tier") != 1, F.col("trend"))).alias("trend"),
+        )
+        .select("step", "trade_date", "symbol", "v.*", "trend")
     )
-    return moving_averages(merged).select(*STORED_COLUMNS, "loaded_month")
+    return _averages_per_step(merged)
+
+
+def _averages_per_step(merged: DataFrame) -> DataFrame:
+    """Moving averages per (step, symbol) series: the step is part of the series key."""
+    keyed = merged.withColumn("_series", F.concat_ws("\u0000", F.col("step").cast("string"), F.col("symbol")))
+    renamed = keyed.withColumnRenamed("symbol", "_symbol").withColumnRenamed("_series", "symbol")
+    with_ma = moving_averages(renamed)
+    return with_ma.drop("symbol").withColumnRenamed("_symbol", "symbol").select("step", *STORED_COLUMNS, "loaded_month")
