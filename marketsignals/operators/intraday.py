@@ -26,7 +26,7 @@ TRACKED = ("shares", "turnover", "open", "high", "low", "close", "change", "trad
 def intraday_restatement_log(responses: DataFrame, load_runs: DataFrame) -> DataFrame:
     """One row per (symbol, trade_date, version) of polled symbols, with changes against the previous version."""
     runs = load_runs.select("run_id", "run_kind")
-    light = landed(responses).join(F.broadcast(runs), "run_id")
+    light = landed(responses).join(runs, "run_id")
     polled = light.where(F.col("run_kind") == "poll").select("symbol").distinct()
     chosen = light.where(F.col("usable")).join(polled, "symbol", "left_semi").dropDuplicates(["response_id"])
     carry = ("fetched_at", "run_kind")

@@ -104,11 +104,11 @@ def incremental_refresh(stored: DataFrame, load_runs: DataFrame, responses: Data
     winner.
     """
     runs = load_runs.where(F.col("run_kind") == "incremental").select("run_id", "started_at")
-    own = responses.join(F.broadcast(runs.select("run_id")), "run_id", "left_semi")
+    own = responses.join(runs.select("run_id"), "run_id", "left_semi")
     choices = run_choices(landed(own))
     elements = payload_elements(own, choices, carry=("run_id",))
     accepted, _ = split_parsed(parse_rows(cells_frame(elements, carry=("run_id",))), carry=("run_id",))
-    ranked = accepted.join(F.broadcast(runs), "run_id").withColumn(
+    ranked = accepted.join(runs, "run_id").withColumn(
         "_rank",
         F.struct(
             "started_at",

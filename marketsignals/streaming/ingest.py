@@ -118,7 +118,7 @@ def latest_polls(stream: DataFrame, poll_runs: DataFrame) -> DataFrame:
     responses containing the date. Both aggregates are idempotent under exact
     repeats, so no de-duplication state is kept.
     """
-    polls = stream.join(F.broadcast(poll_runs.select("run_id")), "run_id", "left_semi")
+    polls = stream.join(poll_runs.select("run_id"), "run_id", "left_semi")
     ok = polls.where(usable("http_status", "body") & (stat_of(parsed("body")) == "OK"))
     exploded = ok.select(
         "symbol", "month", "response_id", "fetched_at",
