@@ -41,8 +41,11 @@ def merge_ranked(target: DataFrame, ranked_source: DataFrame) -> DataFrame:
     )
     s = ranked_source.select(*BAR_COLUMNS, F.lit(None).cast("string").alias("trend"), F.lit(True).alias("_from_source"), "_rank")
     values = F.struct(*_VALUE_COLUMNS)
+    # Hash-partitioning by symbol satisfies the per-key merge and every per-symbol
+    # window after it, so merge and averages share one exchange of the table.
     merged = (
         t.unionByName(s)
+        .repartition("symbol")
         .groupBy("trade_date", "symbol")
         .agg(
             F.max_by(values, F.struct("_from_source", "_rank")).alias("v"),

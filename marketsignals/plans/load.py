@@ -313,6 +313,7 @@ def _replay_chunk(table: DataFrame, accepted: DataFrame, chunk) -> DataFrame:
     prec = F.struct("_tier", "_m", "_p", "_r")
     merged = (
         target.unionByName(source)
+        .repartition("step", "symbol")
         .groupBy("step", "trade_date", "symbol")
         .agg(
             F.max_by(F.struct(*values, "loaded_month"), prec).alias("v"),
