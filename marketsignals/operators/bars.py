@@ -109,9 +109,22 @@ def dedup_bars(accepted: DataFrame) -> DataFrame:
     )
 
 
-def clean_bars(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed bars (one per trade_date, symbol) and the rejected payload rows with their reason."""
+class RejectedRowsError(ValueError):
+    """Strict cleaning met payload rows that cannot be stored."""
+
+
+def clean_bars(cells: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Typed bars (one per trade_date, symbol) and the rejected payload rows with their reason.
+
+    With ``strict`` any rejected row raises ``RejectedRowsError`` instead of
+    being quarantined (one small job checks for a first reject).
+    """
     accepted, rejects = split_rows(cells)
+    if strict:
+        first = rejects.select("symbol", "month", "position", "reason").limit(1).collect()
+        if first:
+            r = first[0]
+            raise RejectedRowsError(f"row {r['position']} of {r['symbol']} {r['month']} rejected: {r['reason']}")
     bars = dedup_bars(accepted).select(*BAR_COLUMNS)
     return bars, rejects
 

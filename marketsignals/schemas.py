@@ -59,6 +59,13 @@ DAILY_BARS = T.StructType(
 )
 
 BAR_COLUMNS = tuple(f.name for f in DAILY_BARS.fields if f.name != "trend")
+
+# The stored price table: bars, their six averages and the trend label.
+DAILY_PRICES = T.StructType(
+    [f for f in DAILY_BARS.fields if f.name != "trend"]
+    + [T.StructField(m, PRICE) for m in MA_COLUMNS]
+    + [T.StructField("trend", T.StringType())]
+)
 STORED_COLUMNS = BAR_COLUMNS + MA_COLUMNS + ("trend",)
 
 CONSTITUENTS = T.StructType(
@@ -107,6 +114,7 @@ LISTING_FEED = T.StructType(
 
 TABLE_SCHEMAS = {
     "daily_bars": DAILY_BARS,
+    "daily_prices": DAILY_PRICES,
     "constituents": CONSTITUENTS,
     "exchange_responses": EXCHANGE_RESPONSES,
     "load_runs": LOAD_RUNS,

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..schemas import DAILY_BARS
+from ..schemas import CONSTITUENTS, DAILY_BARS, DAILY_PRICES
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,6 +26,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_source(spark: SparkSession, fmt: str, path: str | None = None, **options) -> DataFrame:
+    """Read a table through any DataFrameReader source (parquet, orc, json, csv, jdbc, ...)."""
+    reader = spark.read.format(fmt).options(**options)
+    return reader.load(path) if path is not None else reader.load()
+
+
+def create_tables(spark: SparkSession, root: str, reset: bool = False) -> dict[str, str]:
+    """Create the two typed storage tables (prices and constituents) as empty Parquet tables.
+
+    With ``reset`` an existing table at the same place is replaced, which
+    drops its rows; otherwise creating over an existing table fails.
+    """
+    mode = "overwrite" if reset else "errorifexists"
+    paths = {}
+    for name, schema in (("daily_prices", DAILY_PRICES), ("constituents", CONSTITUENTS)):
+        path = f"{root.rstrip('/')}/{name}"
+        spark.createDataFrame([], schema).write.mode(mode).parquet(path)
+        paths[name] = path
+    return paths
+
+
 def read_bars(spark: SparkSession, data_dir: str, columns: Iterable[str] | None = None) -> DataFrame:
     """Read the stored daily bars, optionally only some columns."""
     df = read_table(spark, data_dir, "daily_bars")
