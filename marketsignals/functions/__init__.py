@@ -10,7 +10,7 @@ from .numbers import (
     rounded,
     truncated,
 )
-from .payload import cells_of, data_of, is_json_object, is_object, parsed, stat_of, usable, usable_variant
+from .payload import cells_of, data_of, is_json_object, is_object, parsed, rows_of, stat_of, usable, usable_variant
 from .text import blank_to_null, clean_symbol, normalize_trend, strip_space
 
 __all__ = [
@@ -29,6 +29,7 @@ __all__ = [
     "number_value",
     "parsed",
     "roc_date",
+    "rows_of",
     "rounded",
     "stat_of",
     "strip_space",

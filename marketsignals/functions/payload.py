@@ -60,3 +60,16 @@ def cells_of(element: Column) -> Column:
     """
     arr = F.try_variant_get(element, "$", "array<variant>")
     return F.transform(arr, lambda x: F.try_variant_get(x, "$", "string"))
+
+
+def rows_of(body="body") -> Column:
+    """``data`` of a body as an array of cell-text arrays (an element that is not an array is NULL).
+
+    Typed JSON parsing straight into ``array<array<string>>`` is the fast
+    path; when a body cannot be typed that way as a whole, the VARIANT parse
+    gives the same rows element by element.
+    """
+    c = F.col(body) if isinstance(body, str) else body
+    fast = F.from_json(c, "struct<data: array<array<string>>>").getField("data")
+    slow = F.transform(data_of(parsed(c)), cells_of)
+    return F.when(fast.isNotNull(), fast).otherwise(slow)

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import cells_of, data_of, is_object, parsed, stat_of, usable_variant, utc_day
+from ..functions import data_of, is_object, parsed, rows_of, stat_of, usable_variant, utc_day
 
 LIGHT_COLUMNS = ("response_id", "run_id", "symbol", "month", "attempt", "http_status", "fetched_at")
 CELL_COLUMNS = tuple(f"c{i}" for i in range(9))
@@ -92,9 +92,9 @@ def payload_elements(responses: DataFrame, chosen: DataFrame, carry=()) -> DataF
         .dropDuplicates(["response_id"])
     )
     exploded = bodies.select(
-        "symbol", "month", "response_id", *carry, F.posexplode(data_of(parsed("body"))).alias("position", "element")
+        "symbol", "month", "response_id", *carry, F.posexplode(rows_of("body")).alias("position", "cells")
     )
-    cells = cells_of(F.col("element"))
+    cells = F.col("cells")
     return exploded.select(
         "symbol",
         "month",

@@ -34,13 +34,8 @@ NUMBER_SENTINELS = ("", "--", "---", "----", "X0.00", "除權息", "除息", "
 # Spellings of a missing value before storage (compared case-insensitively).
 MISSING_SPELLINGS = ("nan", "none", "null")
 
-# Storage limits of the bar table: symbol width and the exclusive magnitude
-# bounds of decimal(10,2) prices and decimal(20,2) money.
+# Widest symbol the bar table stores.
 SYMBOL_MAX_LENGTH = 10
-PRICE_LIMIT = 10**8
-MONEY_LIMIT = 10**18
-
-BAR_VALUE_COLUMNS = ("shares", "turnover", "open", "high", "low", "close", "change", "trades")
 
 DAILY_BARS = T.StructType(
     [

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import cells_of, clean_symbol, data_of, is_json_object, parsed, stat_of, usable
+from ..functions import clean_symbol, is_json_object, parsed, rows_of, stat_of, usable
 from ..operators.bars import parse_rows, split_parsed
 from ..operators.merge import upsert_prices
 from ..operators.responses import cells_frame
@@ -122,9 +122,9 @@ def latest_polls(stream: DataFrame, poll_runs: DataFrame) -> DataFrame:
     ok = polls.where(usable("http_status", "body") & (stat_of(parsed("body")) == "OK"))
     exploded = ok.select(
         "symbol", "month", "response_id", "fetched_at",
-        F.posexplode(data_of(parsed("body"))).alias("position", "element"),
+        F.posexplode(rows_of("body")).alias("position", "cells"),
     )
-    cells = cells_of(F.col("element"))
+    cells = F.col("cells")
     elements = exploded.select(
         "symbol", "month", "response_id", "fetched_at", F.col("position").cast("int").alias("position"),
         cells.alias("cells"), (cells.isNull() | (F.size(cells) < 9)).alias("short"),
