@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import data_of, is_object, parsed, rows_of, stat_of, usable_variant, utc_day
+from ..functions import data_of, is_object, parsed, rows_of, stat_of, strip_space, usable_variant, utc_day
 
 LIGHT_COLUMNS = ("response_id", "run_id", "symbol", "month", "attempt", "http_status", "fetched_at")
 CELL_COLUMNS = tuple(f"c{i}" for i in range(9))
@@ -129,7 +129,7 @@ def month_manifest(load_runs: DataFrame) -> DataFrame:
         F.col("end_month") >= F.col("start_month"),
         F.sequence(F.col("start_month"), F.col("end_month"), F.expr("INTERVAL 1 MONTH")),
     )
-    symbols = F.array_distinct(F.filter(F.col("symbols"), lambda s: s.isNotNull() & (F.trim(s) != "")))
+    symbols = F.array_distinct(F.filter(F.col("symbols"), lambda s: s.isNotNull() & (strip_space(s) != "")))
     return (
         load_runs.select("run_id", F.explode(symbols).alias("symbol"), months.alias("_months"))
         .select("run_id", "symbol", F.explode("_months").alias("month"))
