@@ -17,7 +17,7 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.bars import dedup_bars, parse_elements, parse_rows, split_parsed
@@ -63,16 +63,26 @@ class Staged:
         return split_parsed(self.rows)
 
 
-def stage_payloads(spark: SparkSession, responses: DataFrame, work_dir: str, mode: str = "errorifexists") -> Staged:
+def stage_payloads(
+    spark: SparkSession, responses: DataFrame, work_dir: str, mode: str = "errorifexists", counts: Observation | None = None
+) -> Staged:
     """Parse every body once into light rows, and the chosen bodies once into typed payload rows.
 
     Both are written under ``work_dir``; the written tables cut lineage, so a
     lost executor recomputes from them and later consumers never re-parse.
+    With ``counts`` the accepted and rejected payload rows are counted while
+    the rows are written, without another pass.
     """
     light_path = write_table(landed(responses), f"{work_dir}/landed", mode)
     light = spark.read.parquet(light_path)
-    elements = payload_elements(responses, select_from_landed(light))
-    rows_path = write_table(parse_elements(elements), f"{work_dir}/payload_rows", mode)
+    rows = parse_elements(payload_elements(responses, select_from_landed(light)))
+    if counts is not None:
+        rows = rows.observe(
+            counts,
+            F.count(F.when(~F.col("short") & F.col("reason").isNull(), 1)).alias("accepted_rows"),
+            F.count(F.when(~F.col("short") & F.col("reason").isNotNull(), 1)).alias("rejected_rows"),
+        )
+    rows_path = write_table(rows, f"{work_dir}/payload_rows", mode)
     return Staged(light, spark.read.parquet(rows_path))
 
 
@@ -177,31 +187,28 @@ def ingest_history(
     """Load landed responses into the bar table and refresh the universe.
 
     1. Parse the bodies once and write the light rows and the chosen payload
-       rows (with reject reasons) to the work folder; count accepted and
-       rejected rows from the written table.
+       rows (with reject reasons) to the work folder, counting accepted and
+       rejected rows while writing.
     2. Quarantine the rejected rows. Fail when no row was accepted.
     3. De-duplicate the accepted rows, upsert them into the stored bars,
        recompute the averages over the merged history and write the table
        clustered by symbol and sorted by date.
     4. Upsert a universe snapshot of the listing feed into the constituents.
     """
-    staged = stage_payloads(spark, responses, work_dir)
-    counts = staged.rows.agg(
-        F.count(F.when(~F.col("short") & F.col("reason").isNull(), 1)).alias("accepted_rows"),
-        F.count(F.when(~F.col("short") & F.col("reason").isNotNull(), 1)).alias("rejected_rows"),
-    ).first()
-    metrics = counts.asDict()
+    counts = Observation("payload_rows")
+    staged = stage_payloads(spark, responses, work_dir, counts=counts)
+    metrics = dict(counts.get)
     if metrics.get("accepted_rows", 0) == 0:
         raise EmptyLoadError("the load accepted no bars")
     accepted, rejects = staged.split()
     rejects_path = write_table(rejects, f"{work_dir}/rejects")
     source = dedup_bars(accepted).select(*BAR_COLUMNS)
+    stored_rows = Observation("stored_rows")
     merged = with_averages(upsert_prices(stored.select(*BAR_COLUMNS, "trend"), source))
-    bars_path = write_series(merged, f"{work_dir}/daily_bars")
+    bars_path = write_series(merged.observe(stored_rows, F.count(F.lit(1)).alias("bars")), f"{work_dir}/daily_bars")
     snapshot = universe_snapshot(listing_feed, snapshot_date, "exchange_list")
     constituents_path = write_table(upsert_constituents(constituents, snapshot), f"{work_dir}/constituents")
-    table = spark.read.parquet(bars_path)
-    metrics["bars"] = table.count()
+    metrics.update(stored_rows.get)
     return LoadResult(bars_path, constituents_path, rejects_path, metrics)
 
 

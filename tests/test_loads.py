@@ -93,3 +93,19 @@ def test_ingest_fails_without_bars(spark):
     except L.EmptyLoadError:
         return
     raise AssertionError("an empty load must fail")
+
+
+def test_ingest_reports_counts_and_writes_sorted_tables(spark, data_root):
+    from marketsignals.sources.tables import read_table
+
+    d = f"{data_root}/sf0.001"
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    result = L.ingest_history(
+        spark, read_table(spark, d, "exchange_responses"), read_table(spark, d, "daily_bars"),
+        read_table(spark, d, "listing_feed"), read_table(spark, d, "constituents"), work + "/load", "2026-03-31",
+    )
+    table = spark.read.parquet(result.bars_path)
+    assert result.counts["bars"] == table.count() > 0
+    assert result.counts["accepted_rows"] > 0
+    assert spark.read.parquet(result.rejects_path).count() == result.counts["rejected_rows"]
+    assert spark.read.parquet(result.constituents_path).count() >= read_table(spark, d, "constituents").count()
