@@ -6,7 +6,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketsignals.functions import clean_symbol, missing_to_null, number_text, number_value, roc_date, rounded, truncated
 
@@ -75,4 +74,3 @@ def test_leap_day_needs_the_year_offset_first(spark, text, expected):
 def test_number_text_is_jvm_side(spark):
     plan = one_col(spark, ["1"]).select(number_text("raw"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "BatchEval" not in plan
-    assert F is not None

@@ -8,7 +8,7 @@ import pytest
 
 from marketsignals.operators import trend as T
 
-from .series import START, bars_frame, day
+from .series import bars_frame, day
 
 
 def ma_frame(spark, values, stored=None):
@@ -86,4 +86,3 @@ def test_classify_matches_a_row_by_row_recount(spark):
     for i, m in enumerate(ma):
         if m is None:
             assert got[day(i)]["trend"] is None
-    assert START == day(0)
