@@ -61,6 +61,20 @@ def signal_report(signals: DataFrame) -> DataFrame:
     return signals.select("symbol", "signal_date", relation.alias("relation"), transition.alias("transition"), line.alias("line"))
 
 
+def trend_rows_report(rows: DataFrame) -> DataFrame:
+    """Console lines for recent trend rows: date, symbol, the average with two places, trend or NULL."""
+    ma = F.coalesce(F.format_number(F.col("ma_value"), 2), F.lit("NULL"))
+    ma = F.regexp_replace(ma, ",", "")
+    line = F.format_string(
+        "%s | %s | MA: %s | 趨勢: %s",
+        F.date_format("trade_date", "yyyy-MM-dd"),
+        F.col("symbol"),
+        ma,
+        F.coalesce(F.col("trend"), F.lit("NULL")),
+    )
+    return rows.select("symbol", "trade_date", "rank", line.alias("line"))
+
+
 _JSON_OPTIONS = {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"}
 
 

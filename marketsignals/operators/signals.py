@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions import normalize_trend
 from ..schemas import BUY_RULE1, BUY_RULE2, DOWN, SELL_RULE5, SELL_RULE6, SIDEWAYS, UP
+from ..sources.tables import restrict_symbols
 from .indicators import moving_averages, side
 from .trend import add_trend
 
@@ -39,11 +40,8 @@ def _check_tolerance(tolerance, highest: int) -> int:
     return tolerance
 
 
-def _restrict(df: DataFrame, symbols: Iterable[str] | None) -> DataFrame:
-    if symbols is None:
-        return df
-    codes = sorted({s for s in symbols if s is not None})
-    return df.where(F.col("symbol").isin(*codes)) if codes else df.limit(0)
+def _restrict(df: DataFrame, symbols) -> DataFrame:
+    return restrict_symbols(df, symbols)
 
 
 def stored_trend_bars(bars: DataFrame) -> DataFrame:

@@ -54,18 +54,27 @@ def read_bars(spark: SparkSession, data_dir: str, columns: Iterable[str] | None
     return df.select(*cols)
 
 
-def scan_prices(bars: DataFrame, symbols: Iterable[str] | None = None) -> DataFrame:
+def scan_prices(bars: DataFrame, symbols: Iterable[str] | DataFrame | None = None) -> DataFrame:
     """Stored bars, optionally restricted to an exact list of symbols.
 
-    Codes are compared exactly (case and leading zeros matter). The list is
-    turned into an ``IN`` predicate, which Parquet receives as a pushed filter.
+    Codes are compared exactly (case and leading zeros matter). A Python list
+    becomes an ``IN`` predicate, which Parquet receives as a pushed filter; a
+    DataFrame with a ``symbol`` column (a list too large for a literal)
+    becomes a left-semi join.
     """
+    return restrict_symbols(bars, symbols)
+
+
+def restrict_symbols(df: DataFrame, symbols: Iterable[str] | DataFrame | None) -> DataFrame:
+    """Rows of ``df`` whose symbol is in ``symbols`` (all rows when it is None)."""
     if symbols is None:
-        return bars
+        return df
+    if isinstance(symbols, DataFrame):
+        return df.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
     codes = sorted({s for s in symbols if s is not None})
     if not codes:
-        return bars.limit(0)
-    return bars.where(F.col("symbol").isin(*codes))
+        return df.limit(0)
+    return df.where(F.col("symbol").isin(*codes))
 
 
 def write_series(df: DataFrame, path: str, mode: str = "errorifexists") -> str:

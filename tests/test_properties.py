@@ -6,6 +6,8 @@ import datetime as dt
 import json
 import tempfile
 
+from decimal import Decimal
+
 import pytest
 
 from marketsignals.operators import bars as B
@@ -54,3 +56,22 @@ def test_strict_cleaning_raises(spark):
     assert bars.count() == 0 and rejects.count() == 1
     with pytest.raises(B.RejectedRowsError):
         B.clean_bars(RS.flatten_payloads(r), strict=True)
+
+
+def test_symbol_list_as_dataframe(spark, data_root):
+    bars = read_bars(spark, f"{data_root}/sf0.01")
+    wanted = spark.createDataFrame([("0088",), ("1101",), ("0088",), ("9999",)], "symbol string")
+    by_list = S.rule1_and_5(bars, symbols=["0088", "1101", "9999"])
+    by_frame = S.rule1_and_5(bars, symbols=wanted)
+    assert rows_of(by_list) == rows_of(by_frame)
+
+
+def test_trend_rows_report(spark):
+    from marketsignals.operators.reports import trend_rows_report
+
+    rows = spark.createDataFrame(
+        [("2330", dt.date(2024, 1, 2), Decimal("1234.5"), None, 1), ("2330", dt.date(2024, 1, 1), None, "UP", 2)],
+        "symbol string, trade_date date, ma_value decimal(10,2), trend string, rank int",
+    )
+    lines = sorted(r["line"] for r in trend_rows_report(rows).collect())
+    assert lines == ["2024-01-01 | 2330 | MA: NULL | 趨勢: UP", "2024-01-02 | 2330 | MA: 1234.50 | 趨勢: NULL"]
