@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import month_start
 from .indicators import moving_averages, series_window
+from .signals import detect_rule1_and_5, stored_trend_bars
 
 
 def signals_newest_first(signals: DataFrame) -> DataFrame:
@@ -157,17 +158,20 @@ def forward_closes(bars: DataFrame, horizons=(5, 20)) -> DataFrame:
     return out
 
 
-def signal_outcomes(signals: DataFrame, bars: DataFrame) -> DataFrame:
-    """For each signal, the close 5 and 20 stored rows later and the return since the signal."""
-    ahead = forward_closes(bars.select("symbol", "trade_date", "close")).select(
-        "symbol", F.col("trade_date").alias("signal_date"), "close_5", "close_20"
-    )
-    joined = signals.join(ahead, ["symbol", "signal_date"], "left")
+def signal_outcomes(bars: DataFrame) -> DataFrame:
+    """For each rule 1/5 signal, the close 5 and 20 stored rows later and the return since the signal.
+
+    The forward closes are read in the same per-symbol window pass that
+    computes the averages (counting every stored row), so the signals need no
+    join back to the bars.
+    """
+    series = forward_closes(stored_trend_bars(bars))
+    signals = detect_rule1_and_5(series, carry=("close_5", "close_20"))
 
     def ret(c: str) -> Column:
         return (F.col(c) / F.col("close") - 1).cast("double")
 
-    return joined.select(
+    return signals.select(
         "symbol", "signal_date", "buy_or_sell", "close", "close_5", "close_20",
         ret("close_5").alias("return_5"), ret("close_20").alias("return_20"),
     )

@@ -173,8 +173,11 @@ def rule1_and_5(bars: DataFrame, symbols: Iterable[str] | None = None) -> DataFr
     return detect_rule1_and_5(stored_trend_bars(bars), symbols)
 
 
-def detect_rule1_and_5(series: DataFrame, symbols: Iterable[str] | None = None) -> DataFrame:
-    """Rule 1 and rule 5 over a series frame carrying symbol, trade_date, close, ma20 and trend."""
+def detect_rule1_and_5(series: DataFrame, symbols: Iterable[str] | None = None, carry=()) -> DataFrame:
+    """Rule 1 and rule 5 over a series frame carrying symbol, trade_date, close, ma20 and trend.
+
+    ``carry`` names further columns of ``series`` to keep on the signal rows.
+    """
     frame = with_lookbacks(series, require_trend=True, lags=0)
     return _restrict(label_rule1_and_5(frame), symbols).select(
         "symbol",
@@ -184,6 +187,7 @@ def detect_rule1_and_5(series: DataFrame, symbols: Iterable[str] | None = None)
         "previous_trend",
         F.col("trend").alias("current_trend"),
         "buy_or_sell",
+        *carry,
     )
 
 

@@ -439,8 +439,7 @@ def market_breadth(spark, data_dir):
 
 def signal_outcomes(spark, data_dir):
     """Closes 5 and 20 rows after each rule 1/5 signal."""
-    bars = _bars(spark, data_dir)
-    return R.signal_outcomes(S.rule1_and_5(bars), bars)
+    return R.signal_outcomes(_bars(spark, data_dir))
 
 
 def latest_bar(spark, data_dir):
