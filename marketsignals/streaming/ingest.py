@@ -10,9 +10,12 @@ earlier choice, a late response for an old month re-merges that month and
 every later average it affects, and signals no longer supported by restated
 bars disappear. The result after the whole stream equals the one-shot load.
 
-Progress lives in the streaming checkpoint; the tables are versioned per
-batch id with a commit log (``VersionedTable``), so a restart that replays a
-batch rewrites the same version and never duplicates rows.
+The tables are split into hash buckets of symbol (``BucketedTable``): a
+micro-batch rewrites only the buckets its symbols fall in, so its cost follows
+the batch, not the table. Progress lives in the streaming checkpoint; bucket
+versions are keyed by batch id and listed in a manifest and a commit log, so a
+restart that replays a batch rewrites the same version and never duplicates
+rows.
 """
 
 from __future__ import annotations
@@ -27,18 +30,27 @@ from ..operators.responses import cells_frame
 from ..operators.signals import full_signal_scan
 from ..plans.load import landed_bars, with_averages
 from ..schemas import BAR_COLUMNS, EXCHANGE_RESPONSES
-from .sources import VersionedTable
+from .sources import BucketedTable, VersionedTable
 
 
 class BarTableUpdater:
-    """``foreachBatch`` handler that upserts each micro-batch into a versioned bar table."""
+    """``foreachBatch`` handler that upserts each micro-batch into bucketed, versioned tables.
 
-    def __init__(self, spark: SparkSession, base_bars: DataFrame, work_dir: str, with_signals: bool = False):
+    Only the symbol buckets a batch touches are rewritten; inside them, only
+    the touched symbols are recomputed and the other symbols' rows are copied.
+    """
+
+    def __init__(
+        self, spark: SparkSession, base_bars: DataFrame, work_dir: str, with_signals: bool = False, buckets: int = 64
+    ):
         self.spark = spark
         self.base = base_bars.select(*BAR_COLUMNS, "trend")
         self.landed_path = f"{work_dir}/landed"
-        self.bars = VersionedTable(spark, f"{work_dir}/daily_bars")
-        self.signals = VersionedTable(spark, f"{work_dir}/signals") if with_signals else None
+        initial = with_averages(self.base)
+        self.bars = BucketedTable(spark, f"{work_dir}/daily_bars", initial, buckets)
+        self.signals = (
+            BucketedTable(spark, f"{work_dir}/signals", full_signal_scan(initial), buckets) if with_signals else None
+        )
         self.rejects = VersionedTable(spark, f"{work_dir}/rejects")
 
     def _landed(self) -> DataFrame:
@@ -52,26 +64,21 @@ class BarTableUpdater:
             .select(clean_symbol("symbol").alias("symbol"))
             .distinct()
         )
+        # The touched bucket numbers: at most ``buckets`` small integers.
+        buckets = [r["b"] for r in touched.select(self.bars.bucket_of().alias("b")).distinct().collect()]
         landed = self._landed().withColumn("_clean", clean_symbol("symbol"))
         responses = landed.join(touched.withColumnRenamed("symbol", "_clean"), "_clean", "left_semi").drop("_clean")
         source, rejects = landed_bars(responses)
         base = self.base.join(touched, "symbol", "left_semi")
         fresh = with_averages(upsert_prices(base, source))
-
-        previous = self.bars.latest()
-        if previous is None:
-            previous = with_averages(self.base)
-        kept = previous.join(touched, "symbol", "left_anti")
-        self.bars.write(kept.unionByName(fresh), batch_id, sort_cols=["symbol", "trade_date"])
+        kept = self.bars.read(buckets).join(touched, "symbol", "left_anti")
+        self.bars.write(kept.unionByName(fresh), batch_id, buckets, sort_cols=["symbol", "trade_date"])
         self.rejects.write(rejects, batch_id)
         if self.signals is not None:
-            table = self.spark.read.parquet(self.bars.path(batch_id))
+            table = self.spark.read.parquet(f"{self.bars.root}/batch={batch_id:012d}")
             fresh_signals = full_signal_scan(table.join(touched, "symbol", "left_semi"))
-            prev_signals = self.signals.latest()
-            if prev_signals is None:
-                prev_signals = full_signal_scan(with_averages(self.base))
-            kept_signals = prev_signals.join(touched, "symbol", "left_anti")
-            self.signals.write(kept_signals.unionByName(fresh_signals), batch_id)
+            kept_signals = self.signals.read(buckets).join(touched, "symbol", "left_anti")
+            self.signals.write(kept_signals.unionByName(fresh_signals), batch_id, buckets)
             self.signals.commit(batch_id)
         self.rejects.commit(batch_id)
         self.bars.commit(batch_id)
@@ -84,13 +91,14 @@ def run_streaming_ingest(
     work_dir: str,
     with_signals: bool = False,
     timeout_seconds: int | None = None,
+    buckets: int = 64,
 ):
     """Run the ingest stream until the available input is consumed; return (bars, signals or None).
 
     The checkpoint under ``work_dir`` makes the run restartable: starting it
     again with the same ``work_dir`` resumes after the last committed batch.
     """
-    updater = BarTableUpdater(spark, base_bars, work_dir, with_signals)
+    updater = BarTableUpdater(spark, base_bars, work_dir, with_signals, buckets)
     query = (
         stream.writeStream.foreachBatch(updater)
         .option("checkpointLocation", f"{work_dir}/_checkpoint")
@@ -98,14 +106,8 @@ def run_streaming_ingest(
         .start()
     )
     query.awaitTermination(timeout_seconds)
-    bars = updater.bars.latest()
-    if bars is None:
-        bars = with_averages(updater.base)
-    signals = None
-    if with_signals:
-        signals = updater.signals.latest()
-        if signals is None:
-            signals = full_signal_scan(bars)
+    bars = updater.bars.read()
+    signals = updater.signals.read() if with_signals else None
     return bars, signals
 
 

@@ -61,3 +61,88 @@ class VersionedTable:
     def latest(self) -> DataFrame | None:
         last = self.last_committed()
         return None if last is None else self.spark.read.parquet(self.path(last))
+
+
+class BucketedTable:
+    """A table split into hash buckets of ``symbol``, each bucket versioned on its own.
+
+    A micro-batch rewrites only the buckets its symbols fall in, under
+    ``root/batch=<id>/_bucket=<b>``; a manifest records the newest committed
+    version of each bucket. Buckets that no batch has touched yet come from
+    ``initial``. Readers see only batches listed in the commit log, and a
+    replayed batch id overwrites its own folder, so replays are idempotent.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, initial: DataFrame, buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.initial = initial
+        self.buckets = buckets
+        self.manifest_path = f"{self.root}/_manifest"
+        self.commits = VersionedTable(spark, self.root)
+
+    def bucket_of(self, symbol="symbol"):
+        c = F.col(symbol) if isinstance(symbol, str) else symbol
+        return F.pmod(F.xxhash64(c), F.lit(self.buckets)).cast("int")
+
+    def _versions(self) -> dict[int, tuple[int, bool]]:
+        """Newest committed (batch id, has rows) per bucket."""
+        last = self.commits.last_committed()
+        if last is None:
+            return {}
+        try:
+            manifest = self.spark.read.parquet(self.manifest_path)
+        except AnalysisException:
+            return {}
+        committed = self.spark.read.parquet(self.commits.commits).select("batch_id").distinct()
+        rows = (
+            manifest.join(committed, "batch_id", "left_semi")
+            .groupBy("bucket")
+            .agg(F.max("batch_id").alias("batch_id"), F.max_by("has_rows", "batch_id").alias("has_rows"))
+            .collect()
+        )
+        # One row per bucket: at most ``buckets`` rows.
+        return {r["bucket"]: (r["batch_id"], r["has_rows"]) for r in rows}
+
+    def read(self, buckets=None) -> DataFrame:
+        """Current rows of the given buckets (all buckets when None)."""
+        wanted = set(range(self.buckets)) if buckets is None else set(buckets)
+        versions = self._versions()
+        paths = [
+            f"{self.root}/batch={versions[b][0]:012d}/_bucket={b}"
+            for b in sorted(wanted)
+            if b in versions and versions[b][1]
+        ]
+        fresh = [b for b in sorted(wanted) if b not in versions]
+        parts = []
+        if paths:
+            parts.append(self.spark.read.schema(self.initial.schema).parquet(*paths))
+        if fresh:
+            parts.append(self.initial.where(self.bucket_of().isin(*fresh)))
+        if not parts:
+            return self.initial.limit(0)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def write(self, df: DataFrame, batch_id: int, buckets, sort_cols=None) -> None:
+        """Write the full new contents of ``buckets`` as version ``batch_id`` and record them."""
+        out = df.withColumn("_bucket", self.bucket_of())
+        if sort_cols:
+            out = out.repartition("_bucket").sortWithinPartitions(*sort_cols)
+        path = f"{self.root}/batch={batch_id:012d}"
+        out.write.mode("overwrite").partitionBy("_bucket").parquet(path)
+        # A touched bucket may end up empty (for signals, after a retraction):
+        # the manifest says so, rather than falling back to an older version.
+        try:
+            present = {r["_bucket"] for r in self.spark.read.parquet(path).select("_bucket").distinct().collect()}
+        except AnalysisException:
+            present = set()
+        entries = [(int(b), int(batch_id), int(b) in present) for b in sorted(buckets)]
+        self.spark.createDataFrame(entries, "bucket int, batch_id bigint, has_rows boolean").write.mode("append").parquet(
+            self.manifest_path
+        )
+
+    def commit(self, batch_id: int) -> None:
+        self.commits.commit(batch_id)
