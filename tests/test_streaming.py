@@ -82,3 +82,24 @@ def test_hourly_health_counts_late_rows_once(spark):
     assert total == 5
     early = [r for r in result.collect() if r["window_start"] == dt.datetime(2024, 3, 5, 1, 0)]
     assert early and early[0]["responses"] == 3 and early[0]["failed"] == 1
+
+
+def test_bucketed_table_versions_and_empty_buckets(spark):
+    from marketsignals.streaming.sources import BucketedTable
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    initial = spark.createDataFrame([("A", 1), ("B", 2), ("C", 3)], "symbol string, v int")
+    table = BucketedTable(spark, root, initial, buckets=4)
+    assert sorted(tuple(r) for r in table.read().collect()) == [("A", 1), ("B", 2), ("C", 3)]
+    bucket_a = table.bucket_of().alias("b")
+    a = initial.where("symbol = 'A'").select(bucket_a).first()["b"]
+    # Batch 0 rewrites A's bucket with a new value; other buckets still come from the initial rows.
+    others = table.read([a]).where("symbol <> 'A'")
+    table.write(others.unionByName(spark.createDataFrame([("A", 10)], "symbol string, v int")), 0, [a])
+    table.commit(0)
+    assert dict(tuple(r) for r in table.read().collect())["A"] == 10
+    # Batch 1 empties A's bucket: the bucket now reads as empty, not as an older version.
+    table.write(table.read([a]).where("symbol <> 'A'"), 1, [a])
+    assert dict(tuple(r) for r in table.read().collect()).get("A") == 10  # not committed yet
+    table.commit(1)
+    assert "A" not in dict(tuple(r) for r in table.read().collect())
