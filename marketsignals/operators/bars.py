@@ -14,7 +14,7 @@ next month's body loses to the row from its own month). De-duplication is a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import (
@@ -142,15 +142,10 @@ def audit_constraints(cells: DataFrame) -> DataFrame:
     duplicate_key (every row of a (trade_date, symbol) parsed more than once).
     """
     parsed = parse_rows(cells)
-    dup_counts = (
-        parsed.where(F.col("trade_date").isNotNull())
-        .groupBy("trade_date", "symbol")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > 1)
-        .withColumn("_dup", F.lit(True))
-        .drop("_rows")
-    )
-    flagged = parsed.join(dup_counts, ["trade_date", "symbol"], "left")
+    # Rows sharing a parsed (trade_date, symbol) key, counted in one window pass
+    # (no aggregate joined back); a row without a date has no key.
+    copies = F.count(F.lit(1)).over(Window.partitionBy("trade_date", "symbol"))
+    flagged = parsed.withColumn("_dup", F.col("trade_date").isNotNull() & (copies > 1))
     reasons = F.array(
         F.when(F.col("trade_date").isNull(), F.lit("bad_date")),
         F.when(F.col("symbol") == "", F.lit("null_key")),
