@@ -286,6 +286,11 @@ def latest_trend_rows(spark, data_dir, ma="ma20"):
     return T.latest_trend_rows(_bars(spark, data_dir), ma)
 
 
+def latest_trend_report(spark, data_dir, ma="ma20"):
+    """Console lines of each symbol's ten newest bars with a defined average and their stored trend."""
+    return R.trend_rows_report(T.latest_trend_rows(_bars(spark, data_dir), ma))
+
+
 def trend_summary(spark, data_dir, ma="ma20", lookback=5, decision=3):
     """Per-symbol trend summary."""
     return T.trend_summary(_bars(spark, data_dir), ma, lookback, decision)

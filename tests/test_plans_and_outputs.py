@@ -93,3 +93,14 @@ def test_learned_labels_beat_the_majority_baseline(spark, data_root):
     acc = sum(r["label"] == r["predicted"] for r in rows) / len(rows)
     base = sum(r["label"] == majority for r in rows) / len(rows)
     assert acc >= base
+
+
+def test_latest_trend_report_lines_match_rows(spark, data_root):
+    rows = {(r["symbol"], r["trade_date"]): r for r in jobs.latest_trend_rows(spark, f"{data_root}/odd").collect()}
+    lines = jobs.latest_trend_report(spark, f"{data_root}/odd").collect()
+    assert len(lines) == len(rows)
+    for r in lines:
+        src = rows[(r["symbol"], r["trade_date"])]
+        ma = "NULL" if src["ma_value"] is None else f"{src['ma_value']:.2f}"
+        trend = src["trend"] if src["trend"] is not None else "NULL"
+        assert r["line"] == f"{r['trade_date'].isoformat()} | {r['symbol']} | MA: {ma} | 趨勢: {trend}"
