@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontaminate, language, line_dedup, packing, quality, sharding, simhash
+from . import decontaminate, language, line_dedup, neighbours, packing, quality, sharding, simhash, warc
+from .common import Workspace
 
 
 def _remainder(divisor: int):
@@ -74,3 +75,25 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "item_ids").cast("binary"), 256).alias("items_sha256"),
         ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
     )
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to WARC archives, read them back and list the records."""
+    folder = Workspace(spark, "page-archive").path("warc")
+    warc.write_archive(read_table(spark, data_dir, "pages"), folder)
+    records = warc.read_archive(spark, folder)
+    revisit = F.col("record_type") == "revisit"
+    length = F.regexp_extract(F.col("http_header").cast("string"), r"Content-Length: (\d+)", 1).cast("long")
+    number = [F.regexp_extract(name, r"(-?\d+)$", 1).cast("long") for name in ("record_id", "refers_to")]
+    return records.select(
+        number[0].alias("page_id"),
+        F.when(revisit, length).otherwise(F.length("payload")).cast("long").alias("payload_bytes"),
+        F.when(revisit, F.substring_index("digest", ":", -1)).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
+        "record_type",
+        number[1].alias("refers_to"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return neighbours.nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
