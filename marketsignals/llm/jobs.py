@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontaminate, language, line_dedup, neighbours, packing, quality, sharding, simhash, warc
+from . import decontaminate, language, line_dedup, neighbours, packing, quality, sharding, simhash, warc, wrappers
 from .common import Workspace
 
 
@@ -97,3 +97,8 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     return neighbours.nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return wrappers.page_texts(read_table(spark, data_dir, "pages"))
