@@ -173,7 +173,8 @@ def _with_spans(docs: DataFrame, id_col: str, text_col: str, min_words: int) ->
         lambda line, i: ~F.exists("spans", lambda span: i.between(span["first"], span["last"])),
     )
     text = F.when(F.col("spans").isNull(), row[text_col]).otherwise(F.array_join(kept, "\n"))
-    return keyed.join(spans, _TEXT, "left").select("row", "spans", text.alias("text"))
+    # The spans grow with the corpus, so the join never relies on their fitting into a broadcast.
+    return keyed.join(spans.hint("merge"), _TEXT, "left").select("row", "spans", text.alias("text"))
 
 
 def line_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
