@@ -100,3 +100,32 @@ def ma_direction(df: DataFrame, ma: str = "ma20") -> DataFrame:
         "direction",
         F.when(F.col("ma_value") > prev, 1).when(F.col("ma_value") < prev, -1).when(F.col("ma_value") == prev, 0),
     )
+
+
+def ma_crossovers(bars: DataFrame, pairs=(("ma5", "ma20"), ("ma20", "ma60"))) -> DataFrame:
+    """Rows on which a short average has passed to the other side of a longer one.
+
+    Each pair is judged over a symbol's rows where both averages are defined
+    and differ: rows where they are equal are passed over, so averages that
+    meet and part on the same side do not cross.
+    """
+    with_ma = moving_averages(bars.select("symbol", "trade_date", "close"))
+    sides = F.array(
+        *(
+            F.struct(
+                F.lit(short).alias("short_ma"),
+                F.lit(long).alias("long_ma"),
+                F.col(short).alias("short_value"),
+                F.col(long).alias("long_value"),
+                F.signum(F.col(short) - F.col(long)).cast("int").alias("direction"),
+            )
+            for short, long in pairs
+        )
+    )
+    apart = with_ma.select("symbol", "trade_date", "close", F.inline(sides)).where(F.col("direction") != 0)
+    before = F.lag("direction").over(Window.partitionBy("symbol", "short_ma", "long_ma").orderBy("trade_date"))
+    return (
+        apart.withColumn("_before", before)
+        .where(F.col("_before") == -F.col("direction"))
+        .select("symbol", "trade_date", "short_ma", "long_ma", "direction", "close", "short_value", "long_value")
+    )

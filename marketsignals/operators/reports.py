@@ -122,11 +122,14 @@ QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 
 def approx_ma_distance_quantiles(bars: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate quantiles of (close - ma20) / ma20 over all bars (rank error about N / accuracy)."""
+    """Approximate quantiles of (close - ma20) / ma20 over all bars (rank error about N / accuracy).
+
+    Bars whose average is zero have no distance and do not count.
+    """
     with_ma = moving_averages(bars.select("symbol", "trade_date", "close"), windows=(20,))
     dist = with_ma.where(F.col("close").isNotNull() & F.col("ma20").isNotNull()).select(
-        ((F.col("close") - F.col("ma20")) / F.col("ma20")).cast("double").alias("d")
-    )
+        F.try_divide((F.col("close") - F.col("ma20")).cast("double"), F.col("ma20").cast("double")).alias("d")
+    ).where(F.col("d").isNotNull())
     qs = dist.agg(F.percentile_approx("d", list(QUANTILES), accuracy).alias("q"))
     ps = F.array(*[F.lit(p) for p in QUANTILES])
     return qs.select(F.explode(F.arrays_zip(ps.alias("p"), F.col("q").alias("value"))).alias("z")).select(
@@ -163,13 +166,13 @@ def signal_outcomes(bars: DataFrame) -> DataFrame:
 
     The forward closes are read in the same per-symbol window pass that
     computes the averages (counting every stored row), so the signals need no
-    join back to the bars.
+    join back to the bars. A return on a close of zero is NULL.
     """
     series = forward_closes(stored_trend_bars(bars))
     signals = detect_rule1_and_5(series, carry=("close_5", "close_20"))
 
     def ret(c: str) -> Column:
-        return (F.col(c) / F.col("close") - 1).cast("double")
+        return F.try_divide(F.col(c).cast("double"), F.col("close").cast("double")) - 1
 
     return signals.select(
         "symbol", "signal_date", "buy_or_sell", "close", "close_5", "close_20",

@@ -16,7 +16,7 @@ choices are idempotent under copies, and counts use distinct ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import data_of, is_object, parsed, rows_of, stat_of, strip_space, usable_variant, utc_day
@@ -238,3 +238,37 @@ def duplicate_landings(responses: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("int").alias("copies"))
         .where(F.col("copies") > 1)
     )
+
+
+def symbol_gap_report(load_runs: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per symbol, stretches of consecutive requested months for which no run got a usable response.
+
+    ``attempts`` counts the distinct responses landed for these months and
+    ``last_fetched_at`` is the newest of them.
+    """
+    requested = month_manifest(load_runs).select("symbol", "month").distinct()
+    tried = (
+        landed(responses)
+        .groupBy("symbol", "month")
+        .agg(
+            F.countDistinct("response_id").alias("attempts"),
+            F.max("fetched_at").alias("last_fetched_at"),
+            F.max(F.col("usable").cast("int")).alias("_usable"),
+        )
+    )
+    number = F.year("month") * 12 + F.month("month")
+    order = Window.partitionBy("symbol").orderBy("month")
+    return (
+        requested.join(tried, ["symbol", "month"], "left")
+        .where(F.coalesce(F.col("_usable"), F.lit(0)) == 0)
+        .withColumn("_gap", number - F.row_number().over(order))
+        .groupBy("symbol", "_gap")
+        .agg(
+            F.min("month").alias("first_month"),
+            F.max("month").alias("last_month"),
+            F.count(F.lit(1)).cast("int").alias("months"),
+            F.sum(F.coalesce(F.col("attempts"), F.lit(0))).cast("bigint").alias("attempts"),
+            F.max("last_fetched_at").alias("last_fetched_at"),
+        )
+        .drop("_gap")
+    )

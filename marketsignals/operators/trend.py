@@ -293,10 +293,16 @@ def trend_parameter_sweep(bars: DataFrame, lookbacks=(3, 5, 10)) -> DataFrame:
     expanded = hist.withColumn("decision", F.explode(F.sequence(F.lit(1), F.col("lookback"))))
     lab = F.when(F.col("ups") >= F.col("decision"), UP).when(F.col("downs") >= F.col("decision"), DOWN).otherwise(SIDEWAYS)
     expanded = expanded.withColumn("_label", lab)
-    return expanded.groupBy(F.col("moving_average").alias("ma"), F.col("lookback").cast("int").alias("lookback"), F.col("decision").cast("int").alias("decision")).agg(
-        F.sum(F.when(F.col("_label") == UP, F.col("n")).otherwise(0)).cast("bigint").alias("up_rows"),
-        F.sum(F.when(F.col("_label") == DOWN, F.col("n")).otherwise(0)).cast("bigint").alias("down_rows"),
-        F.sum(F.when(F.col("_label") == SIDEWAYS, F.col("n")).otherwise(0)).cast("bigint").alias("sideways_rows"),
+    # Settings that no bar has are listed with zeros, too.
+    settings = [(ma, lookback, decision, 0) for ma in MA_COLUMNS for lookback in lookbacks for decision in range(1, lookback + 1)]
+    grid = bars.sparkSession.createDataFrame(settings, "moving_average string, lookback int, decision int, n bigint")
+    counted = expanded.select("moving_average", F.col("lookback").cast("int"), F.col("decision").cast("int"), "n", "_label")
+    counted = counted.unionByName(grid, allowMissingColumns=True)
+    return counted.groupBy(F.col("moving_average").alias("ma"), "lookback", "decision").agg(
+        *(
+            F.sum(F.when(F.col("_label") == label, F.col("n")).otherwise(0)).cast("bigint").alias(name)
+            for label, name in ((UP, "up_rows"), (DOWN, "down_rows"), (SIDEWAYS, "sideways_rows"))
+        )
     )
 
 

@@ -27,7 +27,7 @@ from ..operators.merge import upsert_prices as _upsert_prices
 from ..schemas import BAR_COLUMNS, check_ma
 from ..functions import clean_symbol
 from ..session import new_work_dir
-from ..sources.tables import read_bars, read_table, write_series, write_table
+from ..sources.tables import read_bars, read_table, table_path, write_series, write_table
 from ..sources.tables import scan_prices as scan_bars
 from ..streaming.ingest import (
     fetch_health_stream,
@@ -181,6 +181,11 @@ def restatements(spark, data_dir):
     return Q.restatements(_bars(spark, data_dir), _landed_bars(spark, data_dir))
 
 
+def symbol_gap_report(spark, data_dir):
+    """Per symbol, stretches of requested months without a usable response."""
+    return RS.symbol_gap_report(read_table(spark, data_dir, "load_runs"), _responses(spark, data_dir))
+
+
 def symbol_coverage(spark, data_dir):
     """Stored versus landed history per symbol."""
     return Q.symbol_coverage(_bars(spark, data_dir), _landed_bars(spark, data_dir))
@@ -452,6 +457,11 @@ def latest_bar(spark, data_dir):
     return R.latest_bar(_bars(spark, data_dir))
 
 
+def ma_crossovers(spark, data_dir):
+    """Dates on which a short average crosses a longer one."""
+    return I.ma_crossovers(_bars(spark, data_dir))
+
+
 # --- merges and loads -------------------------------------------------------
 
 def upsert_prices(spark, data_dir, work_dir=None):
@@ -462,6 +472,17 @@ def upsert_prices(spark, data_dir, work_dir=None):
     return spark.read.parquet(out)
 
 
+def table_roundtrip(spark, data_dir, root=None):
+    """Create or reset the stored tables, fill them and read both back."""
+    tables = L.fill_tables(
+        spark,
+        _bars(spark, data_dir),
+        read_table(spark, data_dir, "constituents"),
+        root or new_work_dir(spark, "table_roundtrip"),
+    )
+    return L.stored_rows(spark, tables)
+
+
 def ingest_history(spark, data_dir, snapshot_date=DEFAULT_SNAPSHOT_DATE, work_dir=None):
     """End-to-end load of the landed responses into the bar table."""
     result = L.ingest_history(
@@ -497,7 +518,8 @@ def monthly_backfill_replay(spark, data_dir, state_dir=None):
 def _stream(spark, data_dir, landing_dir=None):
     if landing_dir:
         return response_stream(spark, landing_dir, max_files_per_trigger=1)
-    return response_stream(spark, data_dir, file_glob="exchange_responses.parquet")
+    # As a pattern the path finds the table whether it is one file or a folder of part files.
+    return response_stream(spark, table_path(data_dir, "exchange_responses").removesuffix("t") + "[t]")
 
 
 def streaming_ingest(spark, data_dir, landing_dir=None, work_dir=None):

@@ -33,8 +33,8 @@ from ..operators.responses import (
     select_responses,
 )
 from ..operators.universe import universe_snapshot
-from ..schemas import BAR_COLUMNS, STORED_COLUMNS
-from ..sources.tables import write_series, write_table
+from ..schemas import BAR_COLUMNS, CONSTITUENTS, DAILY_PRICES, NAME_MAX_LENGTH, STORED_COLUMNS, SYMBOL_MAX_LENGTH
+from ..sources.tables import create_tables, write_series, write_table
 
 
 def with_averages(merged: DataFrame) -> DataFrame:
@@ -161,6 +161,46 @@ def load_summary(load_runs: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def fill_tables(spark: SparkSession, bars: DataFrame, constituents: DataFrame, root: str) -> dict[str, str]:
+    """Create or reset the stored tables under ``root`` and fill them; returns their paths by name.
+
+    Values are stored as given. A row with a text longer than its column goes
+    to ``rejects`` instead, with the limit it breaks.
+    """
+    tables = create_tables(spark, root, reset=True)
+    rejects = []
+    for name, rows, limits in (
+        ("daily_prices", with_averages(bars.select(*BAR_COLUMNS, "trend")), {"symbol": SYMBOL_MAX_LENGTH}),
+        ("constituents", constituents, {"symbol": SYMBOL_MAX_LENGTH, "name": NAME_MAX_LENGTH, "source": NAME_MAX_LENGTH}),
+    ):
+        schema = DAILY_PRICES if name == "daily_prices" else CONSTITUENTS
+        typed = rows.select(*(F.col(f.name).cast(f.dataType) for f in schema))
+        broken = F.filter(
+            F.array(*(F.when(F.length(c) > n, F.lit(f"{c}_length")) for c, n in limits.items())), lambda x: x.isNotNull()
+        )
+        judged = typed.withColumn("_broken", broken)
+        judged.where(F.size("_broken") == 0).drop("_broken").write.mode("append").parquet(tables[name])
+        rejects.append(
+            judged.where(F.size("_broken") > 0).select(
+                F.lit(name).alias("table_name"), F.to_json(F.struct(*schema.names)).alias("row"), F.col("_broken").alias("limits")
+            )
+        )
+    tables["rejects"] = f"{root.rstrip('/')}/rejects"
+    rejects[0].unionByName(rejects[1]).write.mode("overwrite").parquet(tables["rejects"])
+    return tables
+
+
+def stored_rows(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+    """The rows of both stored tables as one, with NULL in columns that a row's table lacks."""
+    prices = spark.read.schema(DAILY_PRICES).parquet(tables["daily_prices"])
+    members = spark.read.schema(CONSTITUENTS).parquet(tables["constituents"])
+    both = prices.withColumnRenamed("trade_date", "row_date").withColumn("table_name", F.lit("prices")).unionByName(
+        members.withColumnRenamed("snapshot_date", "row_date").withColumn("table_name", F.lit("constituents")),
+        allowMissingColumns=True,
+    )
+    return both.select("table_name", "row_date", *(c for c in both.columns if c not in ("table_name", "row_date")))
+
+
 @dataclass
 class LoadResult:
     """Where an ingest run wrote its tables, and what it counted."""
@@ -194,6 +234,8 @@ def ingest_history(
        recompute the averages over the merged history and write the table
        clustered by symbol and sorted by date.
     4. Upsert a universe snapshot of the listing feed into the constituents.
+
+    What was counted is returned and written to ``load_counts``.
     """
     counts = Observation("payload_rows")
     staged = stage_payloads(spark, responses, work_dir, counts=counts)
@@ -209,6 +251,7 @@ def ingest_history(
     snapshot = universe_snapshot(listing_feed, snapshot_date, "exchange_list")
     constituents_path = write_table(upsert_constituents(constituents, snapshot), f"{work_dir}/constituents")
     metrics.update(stored_rows.get)
+    spark.createDataFrame([metrics], ", ".join(f"{name} bigint" for name in metrics)).write.parquet(f"{work_dir}/load_counts")
     return LoadResult(bars_path, constituents_path, rejects_path, metrics)
 
 

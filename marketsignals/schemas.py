@@ -34,8 +34,9 @@ NUMBER_SENTINELS = ("", "--", "---", "----", "X0.00", "除權息", "除息", "
 # Spellings of a missing value before storage (compared case-insensitively).
 MISSING_SPELLINGS = ("nan", "none", "null")
 
-# Widest symbol the bar table stores.
+# Widest symbol, and widest name or source, that the stored tables hold.
 SYMBOL_MAX_LENGTH = 10
+NAME_MAX_LENGTH = 100
 
 DAILY_BARS = T.StructType(
     [
@@ -107,16 +108,6 @@ LISTING_FEED = T.StructType(
     ]
 )
 
-TABLE_SCHEMAS = {
-    "daily_bars": DAILY_BARS,
-    "daily_prices": DAILY_PRICES,
-    "constituents": CONSTITUENTS,
-    "exchange_responses": EXCHANGE_RESPONSES,
-    "load_runs": LOAD_RUNS,
-    "listing_feed": LISTING_FEED,
-}
-
-
 def check_ma(ma: str) -> str:
     """Validate a moving-average column name."""
     if ma not in MA_COLUMNS:

@@ -26,12 +26,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_source(spark: SparkSession, fmt: str, path: str | None = None, **options) -> DataFrame:
-    """Read a table through any DataFrameReader source (parquet, orc, json, csv, jdbc, ...)."""
-    reader = spark.read.format(fmt).options(**options)
-    return reader.load(path) if path is not None else reader.load()
-
-
 def create_tables(spark: SparkSession, root: str, reset: bool = False) -> dict[str, str]:
     """Create the two typed storage tables (prices and constituents) as empty Parquet tables.
 

@@ -13,9 +13,9 @@ bars disappear. The result after the whole stream equals the one-shot load.
 The tables are split into hash buckets of symbol (``BucketedTable``): a
 micro-batch rewrites only the buckets its symbols fall in, so its cost follows
 the batch, not the table. Progress lives in the streaming checkpoint; bucket
-versions are keyed by batch id and listed in a manifest and a commit log, so a
-restart that replays a batch rewrites the same version and never duplicates
-rows.
+versions are keyed by batch id and listed in a manifest and a commit log. A
+replayed batch that was committed is left alone; one that stopped half way is
+written again from the versions before it.
 """
 
 from __future__ import annotations
@@ -51,14 +51,21 @@ class BarTableUpdater:
         self.signals = (
             BucketedTable(spark, f"{work_dir}/signals", full_signal_scan(initial), buckets) if with_signals else None
         )
-        self.rejects = VersionedTable(spark, f"{work_dir}/rejects")
+        _, no_rejects = landed_bars(spark.createDataFrame([], EXCHANGE_RESPONSES))
+        self.rejects = BucketedTable(spark, f"{work_dir}/rejects", no_rejects, buckets)
 
-    def _landed(self) -> DataFrame:
-        return self.spark.read.schema(EXCHANGE_RESPONSES).parquet(self.landed_path)
+    def _landed(self, buckets: list[int]) -> DataFrame:
+        """Everything landed for the symbols of some buckets; other buckets' files are not read."""
+        landed = self.spark.read.schema(EXCHANGE_RESPONSES).parquet(self.landed_path)
+        return landed.where(F.col("_bucket").isin(*buckets)).select(*EXCHANGE_RESPONSES.fieldNames())
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        last = self.bars.commits.last_committed()
+        if last is not None and batch_id <= last:
+            return  # the bars are committed last, so every table has this batch
         new = batch.select(*EXCHANGE_RESPONSES.fieldNames()).dropDuplicates(["response_id"])
-        new.write.mode("overwrite").parquet(f"{self.landed_path}/batch={batch_id:012d}")
+        new = new.withColumn("_bucket", self.bars.bucket_of(clean_symbol("symbol")))
+        new.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.landed_path}/batch={batch_id:012d}")
         touched = (
             self.spark.read.parquet(f"{self.landed_path}/batch={batch_id:012d}")
             .select(clean_symbol("symbol").alias("symbol"))
@@ -66,18 +73,22 @@ class BarTableUpdater:
         )
         # The touched bucket numbers: at most ``buckets`` small integers.
         buckets = [r["b"] for r in touched.select(self.bars.bucket_of().alias("b")).distinct().collect()]
-        landed = self._landed().withColumn("_clean", clean_symbol("symbol"))
+        if not buckets:
+            return
+        landed = self._landed(buckets).withColumn("_clean", clean_symbol("symbol"))
         responses = landed.join(touched.withColumnRenamed("symbol", "_clean"), "_clean", "left_semi").drop("_clean")
         source, rejects = landed_bars(responses)
         base = self.base.join(touched, "symbol", "left_semi")
         fresh = with_averages(upsert_prices(base, source))
-        kept = self.bars.read(buckets).join(touched, "symbol", "left_anti")
+        kept = self.bars.read(buckets, before=batch_id).join(touched, "symbol", "left_anti")
         self.bars.write(kept.unionByName(fresh), batch_id, buckets, sort_cols=["symbol", "trade_date"])
-        self.rejects.write(rejects, batch_id)
+        rejects = rejects.withColumn("symbol", clean_symbol("symbol"))
+        kept_rejects = self.rejects.read(buckets, before=batch_id).join(touched, "symbol", "left_anti")
+        self.rejects.write(kept_rejects.unionByName(rejects), batch_id, buckets)
         if self.signals is not None:
             table = self.spark.read.parquet(f"{self.bars.root}/batch={batch_id:012d}")
             fresh_signals = full_signal_scan(table.join(touched, "symbol", "left_semi"))
-            kept_signals = self.signals.read(buckets).join(touched, "symbol", "left_anti")
+            kept_signals = self.signals.read(buckets, before=batch_id).join(touched, "symbol", "left_anti")
             self.signals.write(kept_signals.unionByName(fresh_signals), batch_id, buckets)
             self.signals.commit(batch_id)
         self.rejects.commit(batch_id)

@@ -10,16 +10,14 @@ from ..schemas import EXCHANGE_RESPONSES
 
 
 def response_stream(
-    spark: SparkSession, landing_dir: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Landed exchange responses as a stream of Parquet files arriving in ``landing_dir``.
 
-    Files are picked up oldest first; ``max_files_per_trigger`` bounds the
+    ``landing_dir`` may be a pattern, which may also match single files. Files are picked up oldest first; ``max_files_per_trigger`` bounds the
     size of a micro-batch.
     """
     reader = spark.readStream.schema(EXCHANGE_RESPONSES)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing_dir)
@@ -85,8 +83,8 @@ class BucketedTable:
         c = F.col(symbol) if isinstance(symbol, str) else symbol
         return F.pmod(F.xxhash64(c), F.lit(self.buckets)).cast("int")
 
-    def _versions(self) -> dict[int, tuple[int, bool]]:
-        """Newest committed (batch id, has rows) per bucket."""
+    def _versions(self, before: int | None = None) -> dict[int, tuple[int, bool]]:
+        """Newest committed (batch id, has rows) per bucket, of batches before ``before`` if given."""
         last = self.commits.last_committed()
         if last is None:
             return {}
@@ -95,6 +93,8 @@ class BucketedTable:
         except AnalysisException:
             return {}
         committed = self.spark.read.parquet(self.commits.commits).select("batch_id").distinct()
+        if before is not None:
+            manifest = manifest.where(F.col("batch_id") < before)
         rows = (
             manifest.join(committed, "batch_id", "left_semi")
             .groupBy("bucket")
@@ -104,10 +104,10 @@ class BucketedTable:
         # One row per bucket: at most ``buckets`` rows.
         return {r["bucket"]: (r["batch_id"], r["has_rows"]) for r in rows}
 
-    def read(self, buckets=None) -> DataFrame:
-        """Current rows of the given buckets (all buckets when None)."""
+    def read(self, buckets=None, before: int | None = None) -> DataFrame:
+        """Current rows of the given buckets (all buckets when None), or those before batch ``before``."""
         wanted = set(range(self.buckets)) if buckets is None else set(buckets)
-        versions = self._versions()
+        versions = self._versions(before)
         paths = [
             f"{self.root}/batch={versions[b][0]:012d}/_bucket={b}"
             for b in sorted(wanted)
@@ -130,7 +130,7 @@ class BucketedTable:
         """Write the full new contents of ``buckets`` as version ``batch_id`` and record them."""
         out = df.withColumn("_bucket", self.bucket_of())
         if sort_cols:
-            out = out.repartition("_bucket").sortWithinPartitions(*sort_cols)
+            out = out.repartition("_bucket", "symbol").sortWithinPartitions(*sort_cols)
         path = f"{self.root}/batch={batch_id:012d}"
         out.write.mode("overwrite").partitionBy("_bucket").parquet(path)
         # A touched bucket may end up empty (for signals, after a retraction):
