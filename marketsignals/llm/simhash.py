@@ -147,7 +147,8 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     found = near_duplicates(docs, id_col, text_col, **options)
     extra = found.where(F.col(quoted(id_col)) != F.col("component_id")).select(F.col(quoted(id_col)).alias("copy_id"))
     extra = Workspace(docs.sparkSession, "near-duplicates").stage(extra, "copies")
-    return docs.join(extra, docs[quoted(id_col)] == extra["copy_id"], "left_anti")
+    # The copies grow with the corpus, so the join never relies on their fitting into a broadcast.
+    return docs.join(extra.hint("merge"), docs[quoted(id_col)] == extra["copy_id"], "left_anti")
 
 
 def _signed(value: int) -> int:
