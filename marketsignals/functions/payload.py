@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: A number that is a cell of its own: it follows a bracket, or a comma after a cell that is no number.
+_NUMBER_CELL = r'(\[|["el\]}]\s*,)\s*-?[0-9]'
 
 
 def parsed(body="body") -> Column:
@@ -63,13 +65,30 @@ def cells_of(element: Column) -> Column:
 
 
 def rows_of(body="body") -> Column:
-    """``data`` of a body as an array of cell-text arrays (an element that is not an array is NULL).
+    """``data`` of a valid body as an array of cell-text arrays (an element that is not an array is NULL).
+
+    A number keeps its literal text (``1.50``, ``1e3``).
 
     Typed JSON parsing straight into ``array<array<string>>`` is the fast
     path; when a body cannot be typed that way as a whole, the VARIANT parse
     gives the same rows element by element.
     """
     c = F.col(body) if isinstance(body, str) else body
+    c = F.when(c.rlike(_NUMBER_CELL), _numbers_as_strings(c)).otherwise(c)
     fast = F.from_json(c, "struct<data: array<array<string>>>").getField("data")
     slow = F.transform(data_of(parsed(c)), cells_of)
     return F.when(fast.isNotNull(), fast).otherwise(slow)
+
+
+def _numbers_as_strings(body: Column) -> Column:
+    """The same JSON with its numbers quoted, since parsers write numbers anew.
+
+    Escaped backslashes and quotes become code points first, so that every
+    quote left delimits a string and each second part lies outside strings.
+    """
+    plain = F.replace(F.replace(body, F.lit("\\\\"), F.lit("\\u005c")), F.lit('\\"'), F.lit("\\u0022"))
+    parts = F.transform(
+        F.split(plain, '"', -1),
+        lambda part, i: F.when(i % 2 == 0, F.regexp_replace(part, r"-?[0-9][0-9.eE+-]*", '"$0"')).otherwise(part),
+    )
+    return F.array_join(parts, '"')

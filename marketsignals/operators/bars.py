@@ -99,6 +99,13 @@ def arrival_order() -> Column:
     return F.struct("month", "position", "response_id")
 
 
+def arrival_rank() -> Column:
+    """``arrival_order`` turned round: the first row to arrive has the largest rank."""
+    return F.struct(
+        (-F.unix_date("month")).alias("m"), (-F.col("position")).alias("p"), (-F.col("response_id")).alias("r")
+    )
+
+
 def dedup_bars(accepted: DataFrame) -> DataFrame:
     """Keep the first-arriving row per (trade_date, symbol); ``dropped`` counts the discarded ones."""
     values = F.struct(*[c for c in BAR_COLUMNS if c not in ("trade_date", "symbol")], "month", "position")

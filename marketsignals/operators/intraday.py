@@ -26,11 +26,12 @@ TRACKED = ("shares", "turnover", "open", "high", "low", "close", "change", "trad
 def intraday_restatement_log(responses: DataFrame, load_runs: DataFrame) -> DataFrame:
     """One row per (symbol, trade_date, version) of polled symbols, with changes against the previous version."""
     runs = load_runs.select("run_id", "run_kind")
-    light = landed(responses).join(runs, "run_id")
-    polled = light.where(F.col("run_kind") == "poll").select("symbol").distinct()
+    polls = runs.where(F.col("run_kind") == "poll").select("run_id")
+    polled = responses.select("run_id", "symbol").join(polls, "run_id").select("symbol").distinct()
+    light = landed(responses, with_rows=True).join(runs, "run_id")
     chosen = light.where(F.col("usable")).join(polled, "symbol", "left_semi").dropDuplicates(["response_id"])
     carry = ("fetched_at", "run_kind")
-    elements = payload_elements(responses, chosen, carry=carry)
+    elements = payload_elements(chosen, carry=carry)
     accepted, _ = split_parsed(parse_rows(cells_frame(elements, carry=carry)), carry=carry)
     # Within one body the first position of a date counts.
     first = F.row_number().over(Window.partitionBy("response_id", "trade_date").orderBy("position"))

@@ -33,23 +33,26 @@ def upsert_prices(target: DataFrame, source: DataFrame) -> DataFrame:
 def merge_ranked(target: DataFrame, ranked_source: DataFrame) -> DataFrame:
     """Upsert where several source rows may share a key; the one with the largest ``_rank`` wins.
 
-    ``_rank`` may be any orderable column (a number or a struct); target rows
-    always lose to source rows.
+    ``_rank`` may be any orderable column (a number or a struct). Source rows
+    win over target rows, except those whose optional ``_yields`` is true:
+    they only fill keys that the target lacks.
     """
-    t = target.select(
-        *BAR_COLUMNS, "trend", F.lit(False).alias("_from_source"), F.lit(None).cast(ranked_source.schema["_rank"].dataType).alias("_rank")
+    no_rank = F.lit(None).cast(ranked_source.schema["_rank"].dataType)
+    yields = F.col("_yields") if "_yields" in ranked_source.columns else F.lit(False)
+    t = target.select(*BAR_COLUMNS, "trend", F.lit(1).alias("_tier"), no_rank.alias("_rank"))
+    s = ranked_source.select(
+        *BAR_COLUMNS, F.lit(None).cast("string").alias("trend"), F.when(yields, 0).otherwise(2).alias("_tier"), "_rank"
     )
-    s = ranked_source.select(*BAR_COLUMNS, F.lit(None).cast("string").alias("trend"), F.lit(True).alias("_from_source"), "_rank")
     values = F.struct(*_VALUE_COLUMNS)
-    # Hash-partitioning by symbol satisfies the per-key merge and every per-symbol
-    # window after it, so merge and averages share one exchange of the table.
+    # Hash-partitioning by symbol and sorting by symbol and date serve the merge
+    # and every series window after it: one exchange and one sort of the table.
     merged = (
         t.unionByName(s)
         .repartition("symbol")
-        .groupBy("trade_date", "symbol")
+        .groupBy("symbol", "trade_date")
         .agg(
-            F.max_by(values, F.struct("_from_source", "_rank")).alias("v"),
-            F.max(F.when(~F.col("_from_source"), F.col("trend"))).alias("trend"),
+            F.max_by(values, F.struct("_tier", "_rank")).alias("v"),
+            F.max("trend").alias("trend"),
         )
     )
     return merged.select("trade_date", "symbol", "v.*", "trend")

@@ -6,12 +6,12 @@ a run uses its first usable endpoint (smallest attempt); across runs the
 choice with the latest fetch wins. A usable body whose ``stat`` is not ``OK``
 is an empty month, not a missing one.
 
-Bodies are the heavy column. Choices are made on light per-response columns
-(ids, status, parsed ``stat`` and row count), with partial aggregation before
-each shuffle; only the chosen bodies are fetched back with a join on
-``response_id`` (broadcast at run time by AQE when the chosen set is small,
-sort-merge otherwise). Exact copies of a landed row share ``response_id``;
-choices are idempotent under copies, and counts use distinct ids.
+Bodies are the heavy column. One scan parses each of them into light columns
+(ids, status, ``stat``, row count) and, where payload rows are wanted, their
+cells. Choices are aggregations that carry the cells along, so a body is read
+once and never shuffled, and partial aggregation leaves one candidate per task
+and month. Exact copies of a landed row share ``response_id``; choices are
+idempotent under copies, and counts use distinct ids.
 """
 
 from __future__ import annotations
@@ -25,20 +25,24 @@ LIGHT_COLUMNS = ("response_id", "run_id", "symbol", "month", "attempt", "http_st
 CELL_COLUMNS = tuple(f"c{i}" for i in range(9))
 
 
-def landed(responses: DataFrame) -> DataFrame:
+def landed(responses: DataFrame, with_rows: bool = False) -> DataFrame:
     """One light row per landed row: ids, status, usability, ``stat`` and the number of data elements.
 
-    The body is parsed once into a VARIANT column that every flag reads.
+    The body is parsed once into a VARIANT column that every flag reads. With
+    ``with_rows`` the data elements of usable ``OK`` bodies follow as ``rows``,
+    an array of cell texts each.
     """
     v = F.col("_v")
     data = data_of(v)
     ok = usable_variant(F.col("http_status"), v)
-    return responses.select(*LIGHT_COLUMNS, parsed("body").alias("_v")).select(
+    rows = [F.when(ok & (stat_of(v) == "OK"), rows_of("body")).alias("rows")] if with_rows else []
+    return responses.select(*LIGHT_COLUMNS, parsed("body").alias("_v"), *(["body"] if with_rows else [])).select(
         *LIGHT_COLUMNS,
         ok.alias("usable"),
         is_object(v).alias("json_object"),
         F.when(ok, stat_of(v)).alias("stat"),
         F.when(ok, F.when(data.isNotNull(), F.size(data)).otherwise(0)).cast("int").alias("data_rows"),
+        *rows,
     )
 
 
@@ -47,9 +51,13 @@ def distinct_landed(responses: DataFrame) -> DataFrame:
     return landed(responses).dropDuplicates(["response_id"])
 
 
+def _carried(light: DataFrame) -> list[str]:
+    return ["stat", "data_rows", *(c for c in light.columns if c == "rows")]
+
+
 def run_choices(light: DataFrame) -> DataFrame:
     """Per (run_id, symbol, month): the usable response with the smallest attempt (ties: smallest id)."""
-    pick = F.struct("response_id", "attempt", "fetched_at", "stat", "data_rows")
+    pick = F.struct("response_id", "attempt", "fetched_at", *_carried(light))
     return (
         light.where(F.col("usable"))
         .groupBy("run_id", "symbol", "month")
@@ -67,9 +75,9 @@ def select_responses(responses: DataFrame) -> DataFrame:
 
 
 def select_from_landed(light: DataFrame) -> DataFrame:
-    """``select_responses`` over already computed light rows (see ``landed``)."""
+    """``select_responses`` over the output of ``landed``, with its ``rows`` if it has them."""
     choices = run_choices(light)
-    pick = F.struct("response_id", "run_id", "attempt", "fetched_at", "stat", "data_rows")
+    pick = F.struct("response_id", "run_id", "attempt", "fetched_at", *_carried(light))
     return (
         choices.groupBy("symbol", "month")
         .agg(F.max_by(pick, F.struct("fetched_at", "response_id")).alias("c"))
@@ -77,22 +85,16 @@ def select_from_landed(light: DataFrame) -> DataFrame:
     )
 
 
-def payload_elements(responses: DataFrame, chosen: DataFrame, carry=()) -> DataFrame:
+def payload_elements(chosen: DataFrame, carry=()) -> DataFrame:
     """Every ``data`` element of the chosen responses whose ``stat`` is exactly ``OK``.
 
-    ``chosen`` holds (symbol, month, response_id, stat) rows, one per response,
-    plus any ``carry`` columns passed through. Returns symbol, month,
+    ``chosen`` holds (symbol, month, response_id, rows), one per response (see
+    ``landed``), plus any ``carry`` columns passed through. Returns symbol, month,
     response_id, position, cells (NULL when the element is not an array) and
     ``short`` (fewer than 9 cells or not an array).
     """
-    keys = chosen.where(F.col("stat") == "OK").select("response_id", "symbol", "month", *carry)
-    bodies = (
-        responses.select("response_id", "body")
-        .join(keys, "response_id", "inner")
-        .dropDuplicates(["response_id"])
-    )
-    exploded = bodies.select(
-        "symbol", "month", "response_id", *carry, F.posexplode(rows_of("body")).alias("position", "cells")
+    exploded = chosen.select(
+        "symbol", "month", "response_id", *carry, F.posexplode("rows").alias("position", "cells")
     )
     cells = F.col("cells")
     return exploded.select(
@@ -113,10 +115,14 @@ def cells_frame(elements: DataFrame, carry=()) -> DataFrame:
     )
 
 
-def flatten_payloads(responses: DataFrame, selected: DataFrame | None = None) -> DataFrame:
+def selected_elements(responses: DataFrame) -> DataFrame:
+    """``payload_elements`` of the responses that the load uses."""
+    return payload_elements(select_from_landed(landed(responses, with_rows=True)))
+
+
+def flatten_payloads(responses: DataFrame) -> DataFrame:
     """One row per data row (>= 9 cells) of every selected response whose stat is ``OK``."""
-    chosen = select_responses(responses) if selected is None else selected
-    return cells_frame(payload_elements(responses, chosen))
+    return cells_frame(selected_elements(responses))
 
 
 def month_manifest(load_runs: DataFrame) -> DataFrame:

@@ -118,8 +118,8 @@ def flatten_payloads(spark, data_dir):
 def clean_bars(spark, data_dir, work_dir: str | None = None):
     """Typed, de-duplicated bars from the landed responses; rejects are quarantined in the work folder."""
     out = work_dir or new_work_dir(spark, "clean_bars")
-    staged = L.stage_payloads(spark, _responses(spark, data_dir), out)
-    accepted, rejects = staged.split()
+    rows = L.stage_rows(spark, RS.selected_elements(_responses(spark, data_dir)), out)
+    accepted, rejects = B.split_parsed(rows)
     write_table(rejects, f"{out}/rejects")
     return B.dedup_bars(accepted).select(*BAR_COLUMNS)
 
@@ -172,8 +172,10 @@ def duplicate_landings(spark, data_dir):
 
 def data_quality_report(spark, data_dir, work_dir: str | None = None):
     """Dirt counts per requested month."""
-    staged = L.stage_payloads(spark, _responses(spark, data_dir), work_dir or new_work_dir(spark, "data_quality_report"))
-    return Q.data_quality_report(staged.light, staged.rows)
+    out = work_dir or new_work_dir(spark, "data_quality_report")
+    light = L.stage_landed(spark, _responses(spark, data_dir), out)
+    rows = L.stage_rows(spark, RS.payload_elements(RS.select_from_landed(light)), out)
+    return Q.data_quality_report(light.drop("rows"), rows)
 
 
 def restatements(spark, data_dir):

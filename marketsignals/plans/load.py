@@ -14,23 +14,25 @@ bodies, and each stage is parsed once.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.bars import dedup_bars, parse_elements, parse_rows, split_parsed
+from ..operators.bars import arrival_rank, dedup_bars, parse_elements, parse_rows, split_parsed
 from ..operators.indicators import moving_averages
-from ..operators.merge import merge_ranked, upsert_constituents, upsert_prices
+from ..operators.merge import merge_ranked, upsert_constituents
 from ..operators.responses import (
     cells_frame,
     landed,
     month_manifest,
     payload_elements,
+    resume_stopped_run,
     run_choices,
     select_from_landed,
-    select_responses,
+    selected_elements,
 )
 from ..operators.universe import universe_snapshot
 from ..schemas import BAR_COLUMNS, CONSTITUENTS, DAILY_PRICES, NAME_MAX_LENGTH, STORED_COLUMNS, SYMBOL_MAX_LENGTH
@@ -42,6 +44,16 @@ def with_averages(merged: DataFrame) -> DataFrame:
     return moving_averages(merged).select(*STORED_COLUMNS)
 
 
+def merge_landed(stored: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Stored bars with accepted payload rows merged in and the averages recomputed.
+
+    Of several rows for a key the first to arrive counts; the merge picks it,
+    so the rows need no de-duplication of their own.
+    """
+    ranked = accepted.withColumn("_rank", arrival_rank())
+    return with_averages(merge_ranked(stored.select(*BAR_COLUMNS, "trend"), ranked))
+
+
 def responses_in_range(responses: DataFrame, start_month=None, end_month=None) -> DataFrame:
     """Responses whose requested month lies in [start_month, end_month] (pushed to the scan)."""
     out = responses
@@ -52,44 +64,38 @@ def responses_in_range(responses: DataFrame, start_month=None, end_month=None) -
     return out
 
 
-@dataclass
-class Staged:
-    """Payload stages written once to a work folder and read back by every consumer."""
-
-    light: DataFrame
-    rows: DataFrame
-
-    def split(self) -> tuple[DataFrame, DataFrame]:
-        return split_parsed(self.rows)
+def stage_landed(spark: SparkSession, responses: DataFrame, work_dir: str) -> DataFrame:
+    """Parse every body once and write what ``landed`` gives, payload cells included, under ``work_dir``."""
+    return spark.read.parquet(write_table(landed(responses, with_rows=True), f"{work_dir}/landed"))
 
 
-def stage_payloads(
-    spark: SparkSession, responses: DataFrame, work_dir: str, mode: str = "errorifexists", counts: Observation | None = None
-) -> Staged:
-    """Parse every body once into light rows, and the chosen bodies once into typed payload rows.
+def stage_rows(
+    spark: SparkSession, elements: DataFrame, work_dir: str, counts: Observation | None = None
+) -> DataFrame:
+    """Write the typed payload rows of ``elements`` under ``work_dir`` and read them back.
 
-    Both are written under ``work_dir``; the written tables cut lineage, so a
-    lost executor recomputes from them and later consumers never re-parse.
-    With ``counts`` the accepted and rejected payload rows are counted while
-    the rows are written, without another pass.
+    The written table cuts lineage, so a lost executor recomputes from it and
+    later consumers never parse again. With ``counts`` the accepted and
+    rejected rows are counted while they are written, without another pass.
     """
-    light_path = write_table(landed(responses), f"{work_dir}/landed", mode)
-    light = spark.read.parquet(light_path)
-    rows = parse_elements(payload_elements(responses, select_from_landed(light)))
+    rows = parse_elements(elements)
     if counts is not None:
         rows = rows.observe(
             counts,
             F.count(F.when(~F.col("short") & F.col("reason").isNull(), 1)).alias("accepted_rows"),
             F.count(F.when(~F.col("short") & F.col("reason").isNotNull(), 1)).alias("rejected_rows"),
         )
-    rows_path = write_table(rows, f"{work_dir}/payload_rows", mode)
-    return Staged(light, spark.read.parquet(rows_path))
+    return spark.read.parquet(write_table(rows, f"{work_dir}/payload_rows"))
+
+
+def landed_rows(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejects): the typed payload rows of the selected responses."""
+    return split_parsed(parse_rows(cells_frame(selected_elements(responses))))
 
 
 def landed_bars(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(bars, rejects): clean bars from the selected responses and the rejected payload rows."""
-    parsed = parse_rows(cells_frame(payload_elements(responses, select_responses(responses))))
-    accepted, rejects = split_parsed(parsed)
+    accepted, rejects = landed_rows(responses)
     return dedup_bars(accepted).select(*BAR_COLUMNS), rejects
 
 
@@ -100,8 +106,21 @@ def reload_range(stored: DataFrame, responses: DataFrame, start_month, end_month
     """
     if start_month is not None and end_month is not None and _as_date(end_month) < _as_date(start_month):
         return with_averages(stored.select(*BAR_COLUMNS, "trend"))
-    source, _ = landed_bars(responses_in_range(responses, start_month, end_month))
-    return with_averages(upsert_prices(stored, source))
+    accepted, _ = landed_rows(responses_in_range(responses, start_month, end_month))
+    return merge_landed(stored, accepted)
+
+
+def load_remaining(stored: DataFrame, load_runs: DataFrame, responses: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Continue stopped runs: merge newly ``fetched`` responses for the symbol-months they still lacked.
+
+    ``responses`` are those landed up to the stop; what was fetched for other
+    symbol-months is left out. A row that a body holds for a day of another
+    month only fills a gap, so bars already stored from their own month stay,
+    and loading the same responses again changes nothing.
+    """
+    remaining = resume_stopped_run(load_runs, responses).select("symbol", "month").distinct()
+    accepted, _ = landed_rows(fetched.join(remaining, ["symbol", "month"], "left_semi"))
+    return merge_landed(stored, accepted.withColumn("_yields", F.trunc("trade_date", "month") != F.col("month")))
 
 
 def incremental_refresh(stored: DataFrame, load_runs: DataFrame, responses: DataFrame) -> DataFrame:
@@ -115,18 +134,10 @@ def incremental_refresh(stored: DataFrame, load_runs: DataFrame, responses: Data
     """
     runs = load_runs.where(F.col("run_kind") == "incremental").select("run_id", "started_at")
     own = responses.join(runs.select("run_id"), "run_id", "left_semi")
-    choices = run_choices(landed(own))
-    elements = payload_elements(own, choices, carry=("run_id",))
+    elements = payload_elements(run_choices(landed(own, with_rows=True)), carry=("run_id",))
     accepted, _ = split_parsed(parse_rows(cells_frame(elements, carry=("run_id",))), carry=("run_id",))
     ranked = accepted.join(runs, "run_id").withColumn(
-        "_rank",
-        F.struct(
-            "started_at",
-            "run_id",
-            (-F.unix_date("month")).alias("m"),
-            (-F.col("position")).alias("p"),
-            (-F.col("response_id")).alias("r"),
-        ),
+        "_rank", F.struct("started_at", "run_id", arrival_rank().alias("arrival"))
     )
     return with_averages(merge_ranked(stored.select(*BAR_COLUMNS, "trend"), ranked))
 
@@ -134,8 +145,8 @@ def incremental_refresh(stored: DataFrame, load_runs: DataFrame, responses: Data
 def load_summary(load_runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Per run: requested, usable, empty and missing months, bars accepted, and an ok/no_bars status."""
     pairs = month_manifest(load_runs).select("run_id", "symbol", "month")
-    choices = run_choices(landed(responses)).join(pairs, ["run_id", "symbol", "month"], "left_semi")
-    elements = payload_elements(responses, choices, carry=("run_id",))
+    choices = run_choices(landed(responses, with_rows=True)).join(pairs, ["run_id", "symbol", "month"], "left_semi")
+    elements = payload_elements(choices, carry=("run_id",))
     accepted, _ = split_parsed(parse_rows(cells_frame(elements, carry=("run_id",))), carry=("run_id",))
     bars = accepted.select("run_id", "trade_date", "symbol").distinct().groupBy("run_id").agg(
         F.count(F.lit(1)).alias("bars")
@@ -226,27 +237,26 @@ def ingest_history(
 ) -> LoadResult:
     """Load landed responses into the bar table and refresh the universe.
 
-    1. Parse the bodies once and write the light rows and the chosen payload
-       rows (with reject reasons) to the work folder, counting accepted and
-       rejected rows while writing.
+    1. Parse the bodies once and write the chosen payload rows (with reject
+       reasons) to the work folder, counting accepted and rejected rows while
+       writing.
     2. Quarantine the rejected rows. Fail when no row was accepted.
-    3. De-duplicate the accepted rows, upsert them into the stored bars,
-       recompute the averages over the merged history and write the table
-       clustered by symbol and sorted by date.
+    3. Merge the accepted rows into the stored bars, recompute the averages
+       over the merged history and write the table clustered by symbol and
+       sorted by date.
     4. Upsert a universe snapshot of the listing feed into the constituents.
 
     What was counted is returned and written to ``load_counts``.
     """
     counts = Observation("payload_rows")
-    staged = stage_payloads(spark, responses, work_dir, counts=counts)
+    rows = stage_rows(spark, selected_elements(responses), work_dir, counts=counts)
     metrics = dict(counts.get)
     if metrics.get("accepted_rows", 0) == 0:
         raise EmptyLoadError("the load accepted no bars")
-    accepted, rejects = staged.split()
+    accepted, rejects = split_parsed(rows)
     rejects_path = write_table(rejects, f"{work_dir}/rejects")
-    source = dedup_bars(accepted).select(*BAR_COLUMNS)
     stored_rows = Observation("stored_rows")
-    merged = with_averages(upsert_prices(stored.select(*BAR_COLUMNS, "trend"), source))
+    merged = merge_landed(stored, accepted)
     bars_path = write_series(merged.observe(stored_rows, F.count(F.lit(1)).alias("bars")), f"{work_dir}/daily_bars")
     snapshot = universe_snapshot(listing_feed, snapshot_date, "exchange_list")
     constituents_path = write_table(upsert_constituents(constituents, snapshot), f"{work_dir}/constituents")
@@ -263,120 +273,59 @@ def _as_date(value) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
-def _completed_steps(spark: SparkSession, progress_path: str) -> list[dt.date]:
-    try:
-        rows = spark.read.parquet(progress_path).select("month").distinct().orderBy("month").collect()
-    except AnalysisException:
-        return []
-    return [r["month"] for r in rows]
-
-
-def monthly_backfill_replay(
-    spark: SparkSession, stored: DataFrame, responses: DataFrame, state_dir: str, months_per_job: int = 12
-) -> DataFrame:
+def monthly_backfill_replay(spark: SparkSession, stored: DataFrame, responses: DataFrame, state_dir: str) -> DataFrame:
     """Rebuild the bar table by loading requested months one at a time in calendar order.
 
-    The step for month m merges m's bars (selection, cleaning and
-    de-duplication restricted to m) into the previous step's table and
-    recomputes the averages; every step's table is written, partitioned by
-    ``step``, under ``state_dir``. Rows remember the requested month they were
-    loaded from, and a later month never overrides a row loaded from an
-    earlier one, which is the arrival order the one-shot load uses, so the
-    final table equals loading everything at once.
-
-    Bodies are parsed once into a staged table. Steps then run
-    ``months_per_job`` at a time: one distributed job replicates the previous
-    state and the chunk's source rows to the chunk's steps (a bounded
-    ``explode``, no join), merges per (step, key) and computes the averages
-    per (step, symbol). A progress table records each finished chunk; a
-    restart reads it and continues after the last completed month.
-    """
-    if months_per_job < 1:
-        raise ValueError("months_per_job must be >= 1")
-    progress_path = f"{state_dir}/progress"
-    done = _completed_steps(spark, progress_path)
-    staged = stage_payloads(spark, responses, f"{state_dir}/staged", mode="overwrite")
-    accepted, _ = staged.split()
-    # The distinct requested months: one row per calendar month, a small list.
-    months = [r["month"] for r in staged.light.select("month").distinct().orderBy("month").collect()]
-    if done:
-        table = _step_table(spark, state_dir, done[-1])
-        todo = [m for m in months if m > done[-1]]
-    else:
-        table = stored.select(*BAR_COLUMNS, "trend", F.lit(None).cast("date").alias("loaded_month"))
-        todo = months
-    for i in range(0, len(todo), months_per_job):
-        chunk = todo[i : i + months_per_job]
-        path = f"{state_dir}/chunk={chunk[0].isoformat()}"
-        states = _replay_chunk(table, accepted, chunk)
-        (
-            states.repartition("step", "symbol")
-            .sortWithinPartitions("step", "symbol", "trade_date")
-            .write.mode("overwrite")
-            .partitionBy("step")
-            .parquet(path)
-        )
-        spark.createDataFrame([(m,) for m in chunk], "month date").write.mode("append").parquet(progress_path)
-        table = _step_table(spark, state_dir, chunk[-1], chunk[0])
-    return table.select(*STORED_COLUMNS)
-
-
-def _step_table(spark: SparkSession, state_dir: str, step, chunk_start=None) -> DataFrame:
-    """The table written for one step (found through the progress table when the chunk is unknown)."""
-    if chunk_start is None:
-        for path in _chunk_paths(spark, state_dir):
-            try:
-                return spark.read.parquet(f"{path}/step={step.isoformat()}")
-            except AnalysisException:
-                continue
-        raise RuntimeError(f"no state written for step {step}")
-    return spark.read.parquet(f"{state_dir}/chunk={chunk_start.isoformat()}/step={step.isoformat()}")
-
-
-def _chunk_paths(spark: SparkSession, state_dir: str) -> list[str]:
-    months = _completed_steps(spark, f"{state_dir}/progress")
-    return [f"{state_dir}/chunk={m.isoformat()}" for m in sorted(months, reverse=True)]
-
-
-def _replay_chunk(table: DataFrame, accepted: DataFrame, chunk) -> DataFrame:
-    """States after each month of ``chunk``, with a ``step`` column, from the state before it."""
-    steps = F.array(*[F.lit(m).cast("date") for m in chunk])
-    lo, hi = F.lit(chunk[0]).cast("date"), F.lit(chunk[-1]).cast("date")
-    values = [c for c in BAR_COLUMNS if c not in ("trade_date", "symbol")]
-    target = table.select(
-        *BAR_COLUMNS, "trend", "loaded_month", F.explode(steps).alias("step"),
-        F.when(F.col("loaded_month").isNotNull(), 2).otherwise(0).alias("_tier"),
-        F.lit(None).cast("int").alias("_m"), F.lit(None).cast("int").alias("_p"), F.lit(None).cast("bigint").alias("_r"),
-    )
-    source = accepted.where(F.col("month").between(lo, hi)).select(
-        *BAR_COLUMNS,
-        F.lit(None).cast("string").alias("trend"),
-        F.col("month").alias("loaded_month"),
-        F.explode(F.filter(steps, lambda s: s >= F.col("month"))).alias("step"),
-        F.lit(1).alias("_tier"),
-        (-F.unix_date("month")).alias("_m"),
-        (-F.col("position")).alias("_p"),
-        (-F.col("response_id")).alias("_r"),
-    )
-    # Precedence per key: a row loaded from an earlier month, then the earliest
-    # arriving source row, then a stored row that no load has touched.
-    prec = F.struct("_tier", "_m", "_p", "_r")
-    merged = (
-        target.unionByName(source)
-        .repartition("step", "symbol")
-        .groupBy("step", "trade_date", "symbol")
-        .agg(
-            F.max_by(F.struct(*values, "loaded_month"), prec).alias("v"),
-            F.max(F.when(F.col("_tier") != 1, F.col("trend"))).alias("trend"),
-        )
-        .select("step", "trade_date", "symbol", "v.*", "trend")
-    )
-    return _averages_per_step(merged)
-
+    The step for a month writes the bars that this month's responses give;
+    ``table_after`` merges the steps up to any month into the stored bars. A
+    later month never overrides a row loaded from an earlier one, which is the
+    arrival order the one-shot load uses, so the final table equals loading
+    everything at once.
 
-def _averages_per_step(merged: DataFrame) -> DataFrame:
-    """Moving averages per (step, symbol) series: the step is part of the series key."""
-    keyed = merged.withColumn("_series", F.concat_ws("\u0000", F.col("step").cast("string"), F.col("symbol")))
-    renamed = keyed.withColumnRenamed("symbol", "_symbol").withColumnRenamed("_series", "symbol")
-    with_ma = moving_averages(renamed)
-    return with_ma.drop("symbol").withColumnRenamed("_symbol", "symbol").select("step", *STORED_COLUMNS, "loaded_month")
+    Bodies are parsed once, before the first step, into rows partitioned by
+    month. A replay that stopped goes on after its last completed month without
+    parsing again; a ``state_dir`` therefore belongs to one set of responses.
+    What a stopped step left half written is never read.
+    """
+    rows = parse_elements(selected_elements(responses))
+    parsed = _finished(spark, f"{state_dir}/parsed")
+    if not parsed:
+        path = f"{state_dir}/rows-{uuid.uuid4().hex[:8]}"
+        rows.repartition("month", "symbol").write.partitionBy("month").parquet(path)
+        parsed = [_finish(spark, f"{state_dir}/parsed", None, path)]
+    accepted, _ = split_parsed(spark.read.schema(rows.schema).parquet(parsed[0][1]))
+    done = {month for month, _ in _finished(spark, f"{state_dir}/steps")}
+    # One row per calendar month.
+    months = sorted(row["month"] for row in accepted.select("month").distinct().collect())
+    for month in months:
+        if month not in done:
+            path = f"{state_dir}/{month.isoformat()}-{uuid.uuid4().hex[:8]}"
+            bars = dedup_bars(accepted.where(F.col("month") == F.lit(month)))
+            bars.select(*BAR_COLUMNS, "month").write.parquet(path)
+            _finish(spark, f"{state_dir}/steps", month, path)
+    return table_after(spark, stored, state_dir)
+
+
+def table_after(spark: SparkSession, stored: DataFrame, state_dir: str, month: dt.date | None = None) -> DataFrame:
+    """The bar table as the replay in ``state_dir`` had it after ``month`` (after its last step, if None)."""
+    table = stored.select(*BAR_COLUMNS, "trend")
+    paths = [path for step, path in _finished(spark, f"{state_dir}/steps") if month is None or step <= month]
+    if not paths:
+        return with_averages(table)
+    steps = spark.read.parquet(*paths)
+    return with_averages(merge_ranked(table, steps.withColumn("_rank", -F.unix_date("month"))))
+
+
+def _finish(spark: SparkSession, log: str, month: dt.date | None, path: str) -> tuple[dt.date | None, str]:
+    """Note in ``log`` that ``path`` is written completely."""
+    note = spark.range(1, numPartitions=1).select(F.lit(month).cast("date").alias("month"), F.lit(path).alias("path"))
+    note.write.mode("append").parquet(log)
+    return month, path
+
+
+def _finished(spark: SparkSession, log: str) -> list[tuple[dt.date | None, str]]:
+    """What ``log`` notes: one row for each finished step; nothing when it was never written."""
+    try:
+        return [tuple(row) for row in spark.read.schema("month date, path string").parquet(log).collect()]
+    except AnalysisException:
+        return []

@@ -23,12 +23,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import clean_symbol, is_json_object, parsed, rows_of, stat_of, usable
+from ..functions import clean_symbol, is_json_object, usable
 from ..operators.bars import parse_rows, split_parsed
-from ..operators.merge import upsert_prices
-from ..operators.responses import cells_frame
+from ..operators.responses import cells_frame, landed, payload_elements
 from ..operators.signals import full_signal_scan
-from ..plans.load import landed_bars, with_averages
+from ..plans.load import landed_rows, merge_landed, with_averages
 from ..schemas import BAR_COLUMNS, EXCHANGE_RESPONSES
 from .sources import BucketedTable, VersionedTable
 
@@ -51,7 +50,7 @@ class BarTableUpdater:
         self.signals = (
             BucketedTable(spark, f"{work_dir}/signals", full_signal_scan(initial), buckets) if with_signals else None
         )
-        _, no_rejects = landed_bars(spark.createDataFrame([], EXCHANGE_RESPONSES))
+        _, no_rejects = landed_rows(spark.createDataFrame([], EXCHANGE_RESPONSES))
         self.rejects = BucketedTable(spark, f"{work_dir}/rejects", no_rejects, buckets)
 
     def _landed(self, buckets: list[int]) -> DataFrame:
@@ -77,9 +76,9 @@ class BarTableUpdater:
             return
         landed = self._landed(buckets).withColumn("_clean", clean_symbol("symbol"))
         responses = landed.join(touched.withColumnRenamed("symbol", "_clean"), "_clean", "left_semi").drop("_clean")
-        source, rejects = landed_bars(responses)
+        accepted, rejects = landed_rows(responses)
         base = self.base.join(touched, "symbol", "left_semi")
-        fresh = with_averages(upsert_prices(base, source))
+        fresh = merge_landed(base, accepted)
         kept = self.bars.read(buckets, before=batch_id).join(touched, "symbol", "left_anti")
         self.bars.write(kept.unionByName(fresh), batch_id, buckets, sort_cols=["symbol", "trade_date"])
         rejects = rejects.withColumn("symbol", clean_symbol("symbol"))
@@ -132,16 +131,7 @@ def latest_polls(stream: DataFrame, poll_runs: DataFrame) -> DataFrame:
     repeats, so no de-duplication state is kept.
     """
     polls = stream.join(poll_runs.select("run_id"), "run_id", "left_semi")
-    ok = polls.where(usable("http_status", "body") & (stat_of(parsed("body")) == "OK"))
-    exploded = ok.select(
-        "symbol", "month", "response_id", "fetched_at",
-        F.posexplode(rows_of("body")).alias("position", "cells"),
-    )
-    cells = F.col("cells")
-    elements = exploded.select(
-        "symbol", "month", "response_id", "fetched_at", F.col("position").cast("int").alias("position"),
-        cells.alias("cells"), (cells.isNull() | (F.size(cells) < 9)).alias("short"),
-    )
+    elements = payload_elements(landed(polls, with_rows=True), carry=("fetched_at",))
     accepted, _ = split_parsed(parse_rows(cells_frame(elements, carry=("fetched_at",))), carry=("fetched_at",))
     order = F.struct("fetched_at", "response_id", (-F.col("position")).alias("p"))
     return accepted.groupBy("symbol", "trade_date").agg(

@@ -6,6 +6,9 @@ import datetime as dt
 import json
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from marketsignals.operators.merge import upsert_constituents, upsert_prices
 from marketsignals.plans import load as L
 from marketsignals.schemas import BAR_COLUMNS, EXCHANGE_RESPONSES
@@ -71,17 +74,52 @@ def test_months_loaded_one_by_one_equal_one_load(spark):
     once = L.reload_range(stored, responses, None, None)
     step1 = L.reload_range(stored, responses, "2024-01-01", "2024-01-01")
     cols = list(BAR_COLUMNS) + ["ma5", "ma20", "trend"]
-    replay_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    replay = L.monthly_backfill_replay(spark, stored, responses, replay_dir)
-    assert rows_of(replay, cols) == rows_of(once, cols)
-    # Restarting after the last completed month changes nothing.
-    again = L.monthly_backfill_replay(spark, stored, responses, replay_dir)
-    assert rows_of(again, cols) == rows_of(once, cols)
     assert step1.count() <= once.count()
     jan_last = [r for r in once.collect() if r["trade_date"] == dt.date(2024, 1, 31)][0]
     assert float(jan_last["close"]) < 200  # January's own row beats the late copy in February's body
 
 
+def test_replay_goes_on_after_its_last_month_without_parsing(spark, monkeypatch):
+    responses = landing(spark)
+    stored = bars_frame(spark, [50 + i for i in range(30)], "2330", trends=["UP"] * 30)
+    jan, feb = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    finish = L._finish
+
+    def stop_in_february(spark, log, month, path):
+        if month == feb:
+            raise KeyboardInterrupt
+        return finish(spark, log, month, path)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(L, "_finish", stop_in_february)
+        with pytest.raises(KeyboardInterrupt):
+            L.monthly_backfill_replay(spark, stored, responses, state)
+    after_january = L.reload_range(stored, responses, jan, jan)
+    assert rows_of(L.table_after(spark, stored, state)) == rows_of(after_january)
+    # The restart gets no bodies at all, so it can only use what was parsed before.
+    replay = L.monthly_backfill_replay(spark, stored, responses.limit(0), state)
+    assert rows_of(replay) == rows_of(L.reload_range(stored, responses, None, None))
+    assert rows_of(L.table_after(spark, stored, state, jan)) == rows_of(after_january)
+
+
+def test_stopped_load_continues_with_what_it_lacked(spark):
+    everything = landing(spark)
+    before, fetched = everything.where("response_id = 1"), everything
+    runs = spark.createDataFrame(
+        [(1, "backfill", T0, None, dt.date(2024, 1, 1), dt.date(2024, 2, 1), ["2330"])],
+        "run_id bigint, run_kind string, started_at timestamp, finished_at timestamp, "
+        "start_month date, end_month date, symbols array<string>",
+    )
+    stored = L.reload_range(bars_frame(spark, [50, 51], "2330", trends=["UP"] * 2), before, None, None)
+    # January was loaded: a changed copy of its response must not be merged again.
+    fetched = fetched.withColumn("body", F.when(F.col("response_id") == 1, F.replace("body", F.lit("100.00"), F.lit("999.00"))).otherwise(F.col("body")))
+    once = L.load_remaining(stored, runs, before, fetched)
+    assert rows_of(once) == rows_of(L.reload_range(stored, everything, None, None))
+    assert rows_of(L.load_remaining(once, runs, before, fetched)) == rows_of(once)
+    assert rows_of(L.load_remaining(once, runs, everything, fetched)) == rows_of(once)
+
+
 def test_ingest_fails_without_bars(spark):
     empty = spark.createDataFrame([], EXCHANGE_RESPONSES)
     stored = bars_frame(spark, [1, 2, 3])

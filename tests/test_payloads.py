@@ -122,3 +122,29 @@ def test_copies_count_once(spark):
     assert RS.flatten_payloads(r).count() == 1
     assert [x["copies"] for x in RS.duplicate_landings(r).collect()] == [3]
     assert RS.fetch_health(r).first()["responses"] == 1
+
+
+def test_number_cells_keep_their_text(spark):
+    raw = (
+        '{"stat": "OK", "total": 3, "data": ['
+        '["a \\"1, 2\\" \\\\", 1.50, 1e3, -0, null, 2.0, "1,200", true, 7],'
+        ' [1.0, "[5, 6]", 2, 3, 4, 5, 6, 7, 8], {"not": "a row"}]}'
+    )
+    elements = {r["position"]: r["cells"] for r in RS.selected_elements(responses(spark, [(1, 1, "2330", FEB, 1, 200, raw)])).collect()}
+    assert elements == {
+        0: ['a "1, 2" \\', "1.50", "1e3", "-0", None, "2.0", "1,200", "true", "7"],
+        1: ["1.0", "[5, 6]", "2", "3", "4", "5", "6", "7", "8"],
+        2: None,
+    }
+
+
+def test_bodies_are_read_once_and_never_shuffled(spark, data_root):
+    from marketsignals.plans import jobs
+
+    bars, _ = L.landed_rows(jobs._responses(spark, f"{data_root}/sf0.01"))
+    plan = L.merge_landed(jobs._bars(spark, f"{data_root}/sf0.01"), bars)._jdf.queryExecution()
+    text = plan.executedPlan().toString()
+    assert text.count("FileScan") == 2 and "Join" not in text
+    # Two exchanges choose the responses; the merge and all averages share the third and one sort.
+    assert text.count("Exchange hashpartitioning") == 3
+    assert text.count("Sort [symbol#") == 3
