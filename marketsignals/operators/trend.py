@@ -327,8 +327,11 @@ def update_trend(bars: DataFrame, symbols, ma: str = "ma20", lookback: int = 5,
     codes = sorted({s for s in (symbols or []) if s is not None})
     if not codes:
         raise ValueError("symbols must be a non-empty list")
+    chosen = F.coalesce(F.col("symbol").isin(*codes), F.lit(False))
     value_cols = [c for c in bars.columns if c != "trend"]
-    with_ma = moving_averages(bars, windows=(int(ma[2:]),))
+    with_ma = moving_averages(bars.where(chosen), windows=(int(ma[2:]),))
     labelled = add_trend(with_ma, ma, lookback, decision, out="_computed")
-    chosen = F.col("symbol").isin(*codes)
-    return labelled.select(*value_cols, F.when(chosen, F.col("_computed")).otherwise(F.col("trend")).alias("trend"))
+    # Only the chosen symbols pass through windows; the others are copied as they are.
+    return labelled.select(*value_cols, F.col("_computed").alias("trend")).unionByName(
+        bars.where(~chosen).select(*value_cols, "trend")
+    )

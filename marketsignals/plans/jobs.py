@@ -408,20 +408,25 @@ def signal_report(spark, data_dir):
     return R.signal_report(S.rule1_and_5(_bars(spark, data_dir)))
 
 
+def _written_json(spark, records: DataFrame, out: str) -> DataFrame:
+    """Write ``records`` as JSON lines; return them as read back, with their key columns."""
+    records.select("json").write.text(out)
+    keys = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in records.schema if f.name != "json")
+    return spark.read.text(out).select(F.from_json("value", keys).alias("key"), F.col("value").alias("json")).select("key.*", "json")
+
+
 def export_signals_json(spark, data_dir, work_dir=None):
     """Rule 1/5 signals as JSON records, also written as JSON lines."""
     records = R.export_signals_json(S.rule1_and_5(_bars(spark, data_dir)))
     out = f"{work_dir or new_work_dir(spark, 'export_signals_json')}/signals"
-    records.select("json").write.text(out)
-    return records
+    return _written_json(spark, records, out)
 
 
 def export_trend_json(spark, data_dir, work_dir=None):
     """Trend summaries as JSON records, also written as JSON lines."""
     records = R.export_trend_json(T.trend_summary(_bars(spark, data_dir)))
     out = f"{work_dir or new_work_dir(spark, 'export_trend_json')}/trend_summary"
-    records.select("json").write.text(out)
-    return records
+    return _written_json(spark, records, out)
 
 
 def daily_signal_digest(spark, data_dir):
