@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from marketsignals.operators.universe import listing_history
-from marketsignals.plans.load import load_summary
+from marketsignals.plans.load import incremental_refresh, load_summary
 
+from .series import bars_frame
 from .test_payloads import FEB, MAR, ROW, T0, body, responses
 
 
@@ -57,3 +58,31 @@ def test_load_summary_counts_each_run(spark):
         (2, "backfill", 0, 0, 0, 0, 0, "no_bars"),
         (3, "poll", 1, 0, 1, 0, 0, "no_bars"),
     ]
+
+
+def test_refreshes_apply_in_order_of_their_runs(spark):
+    def at(close):
+        return body([ROW[:6] + [close] + ROW[7:]])
+
+    hour = dt.timedelta(hours=1)
+    # Run 3 started after run 2 but was fetched before it; run 4 ties with run 3; run 1 is no refresh.
+    runs = spark.createDataFrame(
+        [(1, "backfill", T0 + 9 * hour), (2, "incremental", T0), (3, "incremental", T0 + hour), (4, "incremental", T0 + hour)],
+        "run_id bigint, run_kind string, started_at timestamp",
+    )
+    landed = responses(spark, [
+        (1, 1, "2330", FEB, 1, 200, at("999.00")),
+        (2, 3, "2330", FEB, 1, 200, at("--")),
+        (3, 2, "2330", FEB, 1, 200, at("101.50")),
+        (4, 4, "2330", FEB, 1, 200, at("105.00")),
+    ])
+    stored = bars_frame(spark, [50, 51], "2330")
+
+    def refreshed(last_run):
+        rows = incremental_refresh(stored, runs.where(F.col("run_id") <= last_run), landed).orderBy("trade_date").collect()
+        return [None if r["close"] is None else float(r["close"]) for r in rows]
+
+    assert refreshed(1) == [50, 51]
+    assert refreshed(2) == [50, 51, 101.5]
+    assert refreshed(3) == [50, 51, None]
+    assert refreshed(4) == [50, 51, 105]
