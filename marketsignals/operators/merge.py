@@ -34,15 +34,11 @@ def merge_ranked(target: DataFrame, ranked_source: DataFrame) -> DataFrame:
     """Upsert where several source rows may share a key; the one with the largest ``_rank`` wins.
 
     ``_rank`` may be any orderable column (a number or a struct). Source rows
-    win over target rows, except those whose optional ``_yields`` is true:
-    they only fill keys that the target lacks.
+    win over target rows.
     """
     no_rank = F.lit(None).cast(ranked_source.schema["_rank"].dataType)
-    yields = F.col("_yields") if "_yields" in ranked_source.columns else F.lit(False)
-    t = target.select(*BAR_COLUMNS, "trend", F.lit(1).alias("_tier"), no_rank.alias("_rank"))
-    s = ranked_source.select(
-        *BAR_COLUMNS, F.lit(None).cast("string").alias("trend"), F.when(yields, 0).otherwise(2).alias("_tier"), "_rank"
-    )
+    t = target.select(*BAR_COLUMNS, "trend", F.lit(0).alias("_tier"), no_rank.alias("_rank"))
+    s = ranked_source.select(*BAR_COLUMNS, F.lit(None).cast("string").alias("trend"), F.lit(1).alias("_tier"), "_rank")
     values = F.struct(*_VALUE_COLUMNS)
     # Hash-partitioning by symbol and sorting by symbol and date serve the merge
     # and every series window after it: one exchange and one sort of the table.

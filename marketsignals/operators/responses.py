@@ -189,6 +189,38 @@ def resume_stopped_run(load_runs: DataFrame, responses: DataFrame) -> DataFrame:
     return joined.where(~done).select("run_id", "symbol", "month")
 
 
+def stopped_pairs(load_runs: DataFrame) -> DataFrame:
+    """The (symbol, month) pairs that stopped runs requested; ``since`` is the first such run's start."""
+    stopped = load_runs.where(F.col("finished_at").isNull())
+    return (
+        month_manifest(stopped)
+        .join(stopped.select("run_id", "started_at"), "run_id")
+        .groupBy("symbol", "month")
+        .agg(F.min("started_at").alias("since"))
+    )
+
+
+def resumed_choices(load_runs: DataFrame, light: DataFrame) -> DataFrame:
+    """Per pair of ``stopped_pairs``, the response that finishing the stopped runs uses.
+
+    What any stopped run landed is kept. Only a pair without a usable response
+    from them is ``resumed``: it takes the choice of the finished runs that
+    started no earlier than a stopped run requesting it. ``light`` is the output
+    of ``landed``. Pairs that nothing completes are absent.
+    """
+    runs = load_runs.select("run_id", "started_at", F.col("finished_at").isNull().alias("_stopped")).distinct()
+    pick = F.struct("response_id", "run_id", "attempt", "fetched_at", (~F.col("_stopped")).alias("resumed"), *_carried(light))
+    return (
+        run_choices(light)
+        .join(runs, "run_id")
+        .join(stopped_pairs(load_runs), ["symbol", "month"])
+        .where(F.col("_stopped") | (F.col("started_at") >= F.col("since")))
+        .groupBy("symbol", "month")
+        .agg(F.max_by(pick, F.struct("_stopped", "fetched_at", "response_id")).alias("c"))
+        .select("symbol", "month", "c.*")
+    )
+
+
 def run_audit(load_runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Per run: duration, stop state, inverted range, responses landed and those landed after it finished."""
     runs = load_runs.select("run_id", "run_kind", "started_at", "finished_at", "start_month", "end_month")

@@ -17,14 +17,27 @@ after the windows so it never cuts the history a row looks back on.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import normalize_trend
-from ..schemas import BUY_RULE1, BUY_RULE2, DOWN, SELL_RULE5, SELL_RULE6, SIDEWAYS, UP
+from ..schemas import (
+    BUY_RULE1,
+    BUY_RULE2,
+    BUY_RULE3,
+    BUY_RULE4,
+    DOWN,
+    SELL_RULE5,
+    SELL_RULE6,
+    SELL_RULE7,
+    SELL_RULE8,
+    SIDEWAYS,
+    UP,
+)
 from ..sources.tables import restrict_symbols
-from .indicators import moving_averages, side
+from .indicators import moving_averages, series_window, side
 from .trend import add_trend
 
 PRIOR_ROWS = 8
@@ -50,14 +63,22 @@ def stored_trend_bars(bars: DataFrame) -> DataFrame:
     return with_ma.withColumn("trend", normalize_trend("trend"))
 
 
-def computed_trend_bars(bars: DataFrame) -> DataFrame:
-    """Bars with ma20 and the computed ma20 trend (L = 5, D = 3) in place of the stored one."""
-    with_ma = moving_averages(bars.select("symbol", "trade_date", "close"), windows=(20,))
+def computed_trend_bars(bars: DataFrame, carry=()) -> DataFrame:
+    """Bars with ma20 and the computed ma20 trend (L = 5, D = 3) in place of the stored one.
+
+    ``carry`` names further columns of ``bars`` to keep.
+    """
+    with_ma = moving_averages(bars.select("symbol", "trade_date", "close", *carry), windows=(20,))
     return add_trend(with_ma, "ma20", 5, 3, keep_flag=True).drop("up_days", "down_days")
 
 
 def with_lookbacks(
-    df: DataFrame, require_trend: bool, lags: int = MAX_LAG, prior: bool = True, skip_flag: str | None = None
+    df: DataFrame,
+    require_trend: bool,
+    lags: int = MAX_LAG,
+    prior: bool = True,
+    skip_flag: str | None = None,
+    keys=("symbol",),
 ) -> DataFrame:
     """Add look-back columns over eligible rows; ineligible rows are dropped.
 
@@ -65,7 +86,8 @@ def with_lookbacks(
     ``previous_trend``, and, with ``prior``, ``prior_below``/``prior_above``
     (counts over the up to 8 previous eligible rows, NULL on the first).
     ``skip_flag`` names an existing boolean column that is true exactly on
-    ineligible rows; reusing it keeps the sort of an earlier window.
+    ineligible rows; reusing it keeps the sort of an earlier window. Rows with
+    equal ``keys`` are one series.
     """
     if skip_flag is None:
         eligible = F.col("ma20").isNotNull()
@@ -75,7 +97,7 @@ def with_lookbacks(
         skip_flag = "_skip"
     else:
         out = df
-    w = Window.partitionBy("symbol", skip_flag).orderBy("trade_date")
+    w = Window.partitionBy(*keys, skip_flag).orderBy("trade_date")
     out = out.withColumn("side0", side("close", "ma20"))
     out = out.withColumn("seq", F.row_number().over(w))
     out = out.withColumn("previous_trend", F.lag("trend").over(w))
@@ -103,7 +125,12 @@ def rule5_condition() -> Column:
 
 
 def dip_condition(tolerance: int, sign: int, trend: str) -> Column:
-    """Rule 2 (sign 1, UP) or rule 6 (sign -1, DOWN) for an exact dip of ``tolerance`` rows.
+    """Rule 2 (sign 1, UP) or rule 6 (sign -1, DOWN) for an exact dip of ``tolerance`` rows."""
+    return (F.col("trend") == trend) & dip_pattern(tolerance, sign)
+
+
+def dip_pattern(tolerance: int, sign: int) -> Column:
+    """The closes of an exact dip of ``tolerance`` rows, whatever the trend.
 
     Needs side[0], side[1] on the trend side, side[2..T+1] on the other side
     and side[T+2] back on the trend side; every referenced row must exist,
@@ -113,7 +140,7 @@ def dip_condition(tolerance: int, sign: int, trend: str) -> Column:
         c = F.col(f"side{k}")
         return c > 0 if s > 0 else c < 0
 
-    cond = (F.col("trend") == trend) & on_side(0, sign) & on_side(1, sign)
+    cond = on_side(0, sign) & on_side(1, sign)
     for k in range(2, tolerance + 2):
         cond = cond & on_side(k, -sign)
     return cond & on_side(tolerance + 2, sign)
@@ -237,9 +264,11 @@ def detect_rule2_and_6(series: DataFrame, tolerance: int, symbols: Iterable[str]
     )
 
 
-def all_signals(frame: DataFrame, tolerances=(1, 2, 3, 4, 5)) -> DataFrame:
+def all_signals(frame: DataFrame, tolerances=(1, 2, 3, 4, 5), carry=()) -> DataFrame:
     """Every rule on a look-back frame in one pass: one output row per (row, signal, tolerance).
 
+    ``carry`` names further columns of ``frame`` to keep.
+
     Each candidate is a conditional struct; the non-NULL ones are exploded, so
     the frame is scanned once however many rules and tolerances are checked.
     """
@@ -267,16 +296,69 @@ def all_signals(frame: DataFrame, tolerances=(1, 2, 3, 4, 5)) -> DataFrame:
             "close",
             "ma20",
             "trend",
+            *carry,
         )
     )
 
 
-def full_signal_scan(bars: DataFrame, symbols: Iterable[str] | None = None) -> DataFrame:
-    """All symbols in one job: ma20, computed trend, then every rule (rules 2 and 6 for T = 1..5)."""
+def full_signal_scan(bars: DataFrame, symbols: Iterable[str] | None = None, carry=()) -> DataFrame:
+    """All symbols in one job: ma20, computed trend, then every rule (rules 2 and 6 for T = 1..5).
+
+    ``carry`` names further columns of ``bars`` to keep on the signal rows.
+    """
     # The computed trend is defined exactly where ma20 is, so eligibility is
     # the trend's own partition flag and the windows share one sort.
-    frame = with_lookbacks(computed_trend_bars(bars), require_trend=True, lags=MAX_LAG, skip_flag="_undefined")
-    return _restrict(all_signals(frame), symbols)
+    frame = with_lookbacks(computed_trend_bars(bars, carry), require_trend=True, lags=MAX_LAG, skip_flag="_undefined")
+    return _restrict(all_signals(frame, carry=carry), symbols)
+
+
+def other_granville_rules(
+    bars: DataFrame, tolerance: int = 2, distance: Decimal | float = Decimal("0.10"), symbols: Iterable[str] | None = None
+) -> DataFrame:
+    """Rules 3, 4, 7 and 8 over bars with a defined ma20 and stored trend.
+
+    Rule 3 (buy): in an uptrend the close comes down towards the average for
+    ``tolerance`` rows, stays above it and turns up. Rule 7 (sell) mirrors it in
+    a downtrend. Rule 4 (buy): in a downtrend the close is the share ``distance`` or more
+    below the average, and was not on the row before. Rule 8 (sell) mirrors it.
+    """
+    _check_tolerance(tolerance, 5)
+    if isinstance(distance, bool) or not isinstance(distance, (int, float, Decimal)) or not 0 < distance < 1:
+        raise ValueError(f"distance must be above 0 and below 1; got {distance!r}")
+    share = Decimal(str(distance))
+    eligible = stored_trend_bars(bars).where(F.col("ma20").isNotNull() & F.col("trend").isNotNull())
+    w = series_window()
+
+    def turns(sign: int) -> Column:
+        gaps = [F.col(f"_gap{k}") * sign for k in range(tolerance + 2)]
+        cond = gaps[0] > gaps[1]
+        for k in range(1, tolerance + 1):
+            cond = cond & (gaps[k] < gaps[k + 1])
+        for gap in gaps:
+            cond = cond & (gap > 0)
+        return cond
+
+    frame = eligible.withColumn("_gap0", F.col("close") - F.col("ma20"))
+    for k in range(1, tolerance + 2):
+        frame = frame.withColumn(f"_gap{k}", F.lag("_gap0", k).over(w))
+    frame = frame.withColumn("_low", F.col("close") <= F.col("ma20") * (1 - share))
+    frame = frame.withColumn("_high", F.col("close") >= F.col("ma20") * (1 + share))
+    frame = frame.withColumn("_was_low", F.lag("_low").over(w)).withColumn("_was_high", F.lag("_high").over(w))
+    up, down = F.col("trend") == UP, F.col("trend") == DOWN
+    fired = F.array(
+        F.when(up & turns(1), F.lit(BUY_RULE3)),
+        F.when(down & F.col("_low") & ~F.col("_was_low"), F.lit(BUY_RULE4)),
+        F.when(down & turns(-1), F.lit(SELL_RULE7)),
+        F.when(up & F.col("_high") & ~F.col("_was_high"), F.lit(SELL_RULE8)),
+    )
+    return _restrict(frame, symbols).select(
+        "symbol",
+        F.col("trade_date").alias("signal_date"),
+        "close",
+        "ma20",
+        "trend",
+        F.explode(F.filter(fired, lambda x: x.isNotNull())).alias("buy_or_sell"),
+    )
 
 
 def tolerance_sweep(bars: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import backtest
 from ..operators import bars as B
 from ..operators import indicators as I
 from ..operators import quality as Q
@@ -464,6 +465,23 @@ def latest_bar(spark, data_dir):
     return R.latest_bar(_bars(spark, data_dir))
 
 
+def other_granville_rules(spark, data_dir, tolerance=2, distance=0.10):
+    """Rule 3 and 4 buys and rule 7 and 8 sells."""
+    return S.other_granville_rules(_bars(spark, data_dir), tolerance, distance)
+
+
+def backtest_signals(spark, data_dir):
+    """Every trade made by following the signals over the merged history, and its return."""
+    return backtest.backtest_signals(L.reload_range(_bars(spark, data_dir), _responses(spark, data_dir), None, None))
+
+
+def walk_forward_trend_settings(spark, data_dir, work_dir=None):
+    """For each year, the trend setting that had earned most before it, and what it then earned."""
+    work = work_dir or new_work_dir(spark, "walk_forward_trend_settings")
+    merged = L.reload_range(_bars(spark, data_dir), _responses(spark, data_dir), None, None)
+    return backtest.walk_forward_trend_settings(spark.read.parquet(write_series(merged, f"{work}/daily_bars")))
+
+
 def ma_crossovers(spark, data_dir):
     """Dates on which a short average crosses a longer one."""
     return I.ma_crossovers(_bars(spark, data_dir))
@@ -504,6 +522,18 @@ def ingest_history(spark, data_dir, snapshot_date=DEFAULT_SNAPSHOT_DATE, work_di
     return spark.read.parquet(result.bars_path)
 
 
+def resume_load(spark, data_dir, work_dir=None):
+    """The bar table after the loads that stopped part way are finished."""
+    result = L.resume_load(
+        spark,
+        read_table(spark, data_dir, "load_runs"),
+        _responses(spark, data_dir),
+        _bars(spark, data_dir),
+        work_dir or new_work_dir(spark, "resume_load"),
+    )
+    return spark.read.parquet(result.bars_path)
+
+
 def reload_range(spark, data_dir, start_month=DEFAULT_RELOAD[0], end_month=DEFAULT_RELOAD[1]):
     """Bar table after reloading a month range."""
     return L.reload_range(_bars(spark, data_dir), _responses(spark, data_dir), start_month, end_month)

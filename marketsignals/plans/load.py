@@ -29,10 +29,11 @@ from ..operators.responses import (
     landed,
     month_manifest,
     payload_elements,
-    resume_stopped_run,
+    resumed_choices,
     run_choices,
     select_from_landed,
     selected_elements,
+    stopped_pairs,
 )
 from ..operators.universe import universe_snapshot
 from ..schemas import BAR_COLUMNS, CONSTITUENTS, DAILY_PRICES, NAME_MAX_LENGTH, STORED_COLUMNS, SYMBOL_MAX_LENGTH
@@ -110,17 +111,40 @@ def reload_range(stored: DataFrame, responses: DataFrame, start_month, end_month
     return merge_landed(stored, accepted)
 
 
-def load_remaining(stored: DataFrame, load_runs: DataFrame, responses: DataFrame, fetched: DataFrame) -> DataFrame:
-    """Continue stopped runs: merge newly ``fetched`` responses for the symbol-months they still lacked.
+@dataclass
+class ResumeResult:
+    """Where a resumed load wrote its tables."""
+
+    bars_path: str
+    rejects_path: str
+    open_pairs_path: str
 
-    ``responses`` are those landed up to the stop; what was fetched for other
-    symbol-months is left out. A row that a body holds for a day of another
-    month only fills a gap, so bars already stored from their own month stay,
-    and loading the same responses again changes nothing.
+
+def resume_load(
+    spark: SparkSession, load_runs: DataFrame, responses: DataFrame, stored: DataFrame, work_dir: str
+) -> ResumeResult:
+    """Finish the runs that stopped part way, loading only the symbol-months they lack.
+
+    1. Choose a response for every requested pair (``resumed_choices``).
+    2. Write the payload rows of what the stopped runs had landed, then those of
+       the pairs that later runs complete.
+    3. Quarantine rejected rows and list the pairs that are still open.
+    4. Merge both sets of rows into the stored bars at once, so that a day found
+       in two months' bodies comes from the earlier month whichever was loaded
+       first. Resuming again therefore changes nothing.
     """
-    remaining = resume_stopped_run(load_runs, responses).select("symbol", "month").distinct()
-    accepted, _ = landed_rows(fetched.join(remaining, ["symbol", "month"], "left_semi"))
-    return merge_landed(stored, accepted.withColumn("_yields", F.trunc("trade_date", "month") != F.col("month")))
+    pairs = stopped_pairs(load_runs)
+    chosen = write_table(resumed_choices(load_runs, landed(responses, with_rows=True)), f"{work_dir}/choices")
+    choices = spark.read.parquet(chosen)
+    before = stage_rows(spark, payload_elements(choices.where(~F.col("resumed"))), f"{work_dir}/before")
+    resumed = stage_rows(spark, payload_elements(choices.where("resumed")), f"{work_dir}/resumed")
+    accepted, rejects = split_parsed(before.unionByName(resumed))
+    still_open = pairs.select("symbol", "month").join(choices, ["symbol", "month"], "left_anti")
+    return ResumeResult(
+        write_series(merge_landed(stored, accepted), f"{work_dir}/daily_bars"),
+        write_table(rejects, f"{work_dir}/rejects"),
+        write_table(still_open, f"{work_dir}/open_pairs"),
+    )
 
 
 def incremental_refresh(stored: DataFrame, load_runs: DataFrame, responses: DataFrame) -> DataFrame:

@@ -21,11 +21,15 @@ UP, DOWN, SIDEWAYS = "UP", "DOWN", "SIDEWAYS"
 # Legacy trend labels written by the original labelling run (up, down, sideways).
 LEGACY_TREND_LABELS = {"上漲趨勢": UP, "下跌趨勢": DOWN, "盤整整理": SIDEWAYS}
 
-# Signal labels of the four Granville rules.
+# Signal labels of the Granville rules.
 BUY_RULE1 = "Buy_Granville1"
-SELL_RULE5 = "Sell_Granville5"
 BUY_RULE2 = "Buy_Granville2"
+BUY_RULE3 = "Buy_Granville3"
+BUY_RULE4 = "Buy_Granville4"
+SELL_RULE5 = "Sell_Granville5"
 SELL_RULE6 = "Sell_Granville6"
+SELL_RULE7 = "Sell_Granville7"
+SELL_RULE8 = "Sell_Granville8"
 
 # Cell texts the exchange uses for "no value": empty, dash runs, the no-trade
 # change marker, ex-rights/ex-dividend words, and null spellings (exact case).

@@ -7,7 +7,6 @@ import json
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketsignals.operators.merge import upsert_constituents, upsert_prices
 from marketsignals.plans import load as L
@@ -103,21 +102,42 @@ def test_replay_goes_on_after_its_last_month_without_parsing(spark, monkeypatch)
     assert rows_of(L.table_after(spark, stored, state, jan)) == rows_of(after_january)
 
 
-def test_stopped_load_continues_with_what_it_lacked(spark):
-    everything = landing(spark)
-    before, fetched = everything.where("response_id = 1"), everything
+def test_stopped_load_resumes_with_what_it_lacks(spark):
+    jan, feb, mar = (dt.date(2024, month, 1) for month in (1, 2, 3))
+    rows = {row["response_id"]: row for row in landing(spark).collect()}
+    later = T0 + dt.timedelta(days=3)
+
+    def response(number, run, month, fetched, body):
+        return number, run, "2330", month, 1, 200, fetched, body
+
+    january, february = rows[1]["body"], rows[2]["body"]
+    responses = spark.createDataFrame(
+        [
+            response(1, 1, jan, T0, january),
+            # An earlier run's February is too old; a later run's January changes nothing.
+            response(2, 7, feb, T0, february.replace("300.00", "700.00")),
+            response(3, 8, jan, later, january.replace("100.00", "999.00")),
+            response(4, 8, feb, later, february),
+        ],
+        EXCHANGE_RESPONSES,
+    )
     runs = spark.createDataFrame(
-        [(1, "backfill", T0, None, dt.date(2024, 1, 1), dt.date(2024, 2, 1), ["2330"])],
+        [
+            (1, "backfill", T0, None, jan, mar, ["2330"]),
+            (7, "backfill", T0 - dt.timedelta(days=1), T0, feb, feb, ["2330"]),
+            (8, "backfill", later, later, jan, feb, ["2330"]),
+        ],
         "run_id bigint, run_kind string, started_at timestamp, finished_at timestamp, "
         "start_month date, end_month date, symbols array<string>",
     )
-    stored = L.reload_range(bars_frame(spark, [50, 51], "2330", trends=["UP"] * 2), before, None, None)
-    # January was loaded: a changed copy of its response must not be merged again.
-    fetched = fetched.withColumn("body", F.when(F.col("response_id") == 1, F.replace("body", F.lit("100.00"), F.lit("999.00"))).otherwise(F.col("body")))
-    once = L.load_remaining(stored, runs, before, fetched)
-    assert rows_of(once) == rows_of(L.reload_range(stored, everything, None, None))
-    assert rows_of(L.load_remaining(once, runs, before, fetched)) == rows_of(once)
-    assert rows_of(L.load_remaining(once, runs, everything, fetched)) == rows_of(once)
+    stored = bars_frame(spark, [50, 51], "2330", trends=["UP"] * 2)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    result = L.resume_load(spark, runs, responses, stored, f"{work}/first")
+    once = spark.read.parquet(result.bars_path)
+    assert rows_of(once) == rows_of(L.reload_range(stored, responses.where("response_id in (1, 4)"), None, None))
+    assert rows_of(spark.read.parquet(result.open_pairs_path)) == [("2330", mar)]
+    again = L.resume_load(spark, runs, responses, once, f"{work}/again")
+    assert rows_of(spark.read.parquet(again.bars_path)) == rows_of(once)
 
 
 def test_ingest_fails_without_bars(spark):
