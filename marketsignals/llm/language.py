@@ -92,7 +92,10 @@ def fit(grams: np.ndarray, labels: list[str], landmarks: int = LANDMARKS, ridge:
 def train(
     docs: DataFrame, text_col: str = "text", label_col: str = "lang", key_col: str = "doc_id", texts: int = TRAINING_TEXTS
 ) -> LanguageModel:
-    """Fit on at most about ``texts`` labelled rows, as many of each language as there are, chosen by a hash of the key."""
+    """Fit on at most about ``texts`` labelled rows, as many of each language as there are.
+
+    They are chosen by a hash of key and text; repeated rows count once.
+    """
     named = docs.select(
         F.col(quoted(label_col)).cast("string").alias("label"), binary(text_col).alias("text"), F.col(quoted(key_col)).alias("key")
     ).where("label is not null and length(text) > 0")
@@ -101,7 +104,7 @@ def train(
         return fit(np.zeros((0, 1 << SLOT_BITS), np.uint8), [])
     share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, texts / len(counts) / n))))
     sample = named.where(
-        F.pmod(F.xxhash64(F.lit("sample"), "key"), F.lit(1_000_000)) < share[F.col("label")] * 1_000_000
+        F.pmod(F.xxhash64(F.lit("sample"), "key", "text"), F.lit(1_000_000)) < share[F.col("label")] * 1_000_000
     ).select("label", "text")
 
     def rows(batch):
@@ -109,7 +112,7 @@ def train(
             if has_letter(row["text"]):
                 yield row["label"], np.packbits(presence(row["text"])).tobytes()
 
-    found = map_rows(sample, rows, "label string, grams binary").collect()
+    found = sorted(map_rows(sample, rows, "label string, grams binary").distinct().collect())
     packed = np.frombuffer(b"".join(row["grams"] for row in found), np.uint8).reshape(len(found), -1)
     grams = np.unpackbits(packed, axis=1) if found else np.zeros((0, 1 << SLOT_BITS), np.uint8)
     return fit(grams, [row["label"] for row in found])

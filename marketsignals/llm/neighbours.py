@@ -183,14 +183,15 @@ def nearest_vectors(
 
     ``score`` is the cosine in double precision; equal scores are ordered by
     id. Null vectors, zero vectors and those with a null or non-finite
-    component take no part. Ids are unique integers; vectors have one length.
-    Other columns are ignored.
+    component or a null id take no part. Ids are integers; vectors have one
+    length. Repeated rows count once, and an id with several vectors is found
+    by the nearest of them. Other columns are ignored.
     """
     work = Workspace(vectors.sparkSession, "nearest")
     value = F.col(quoted(vector_col)).cast("array<double>")
     finite = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = work.stage(
-        vectors.where(value.isNotNull() & finite & F.exists(value, lambda x: x != 0)).select(
+        vectors.where(F.col(quoted(id_col)).isNotNull() & finite & F.exists(value, lambda x: x != 0)).select(
             F.col(quoted(id_col)).cast("long").alias("id"), value.alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asked")
         ),
         "vectors",
@@ -198,7 +199,12 @@ def nearest_vectors(
     # One more than k, since a query is no answer to itself. The limit holds before the shuffle, too.
     same = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     nodes = work.stage(
-        rows.withColumn("copy", same).where(F.col("copy") <= k + 1).groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")),
+        rows.select("vector", "id")
+        .distinct()
+        .withColumn("copy", same)
+        .where(F.col("copy") <= k + 1)
+        .groupBy("vector")
+        .agg(F.sort_array(F.collect_list("id")).alias("ids")),
         "nodes",
     )
     shards = max(least_shards, -(-nodes.count() // shard_rows))
@@ -214,5 +220,6 @@ def nearest_vectors(
         .sortWithinPartitions("shard", "is_query")
         .mapInArrow(_search_shards(k, beam), "query_id long, vec_id long, score double")
     )
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

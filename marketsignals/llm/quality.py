@@ -139,7 +139,7 @@ def train(
 ) -> Trees:
     """Fit on at most about ``texts`` documents with a label, chosen by a hash of their id.
 
-    Documents without a label and null labels are not used.
+    Documents without a label and null labels are not used; repeated rows count once.
     """
     named = labels.select(F.col(quoted(id_col)).alias("key"), F.col(quoted(label_col)).alias("label")).dropna()
     share = min(1.0, texts / max(1, named.count()))
@@ -159,7 +159,7 @@ def train(
             StructField("features", ArrayType(DoubleType())),
         ]
     )
-    found = sorted(map(tuple, map_rows(sample, rows, schema).collect()))
+    found = sorted(map(tuple, map_rows(sample, rows, schema).distinct().collect()))
     features = np.array([row[2] for row in found]).reshape(len(found), len(statistics(b"")))
     return fit(features, np.array([row[1] for row in found]))
 

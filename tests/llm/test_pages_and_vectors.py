@@ -82,7 +82,8 @@ def test_nearest_vectors_against_all_pairs(spark):
     vectors = rng.normal(size=(1500, 16)).astype(np.float32)
     vectors[100:400] = vectors[50]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
-    odd = [(2000, None), (2050, [0.0] * 16), (2100, [float("nan")] + [1.0] * 15), (2150, [None] + [1.0] * 15)]
+    odd = [(2000, None), (2050, [0.0] * 16), (2100, [float("nan")] + [1.0] * 15), (2150, [None] + [1.0] * 15), (None, [1.0] * 16)]
+    odd += rows[:60]
     table = spark.createDataFrame([*rows, *odd], "vec_id long, embedding array<float>")
     from pyspark.sql import functions as F
 
@@ -93,7 +94,7 @@ def test_nearest_vectors_against_all_pairs(spark):
         scores = unit @ unit[query]
         best = [i for i in np.lexsort((np.arange(1500), -np.round(scores, 12))) if i != query][:5]
         mine = sorted((r["rank"], r["vec_id"], r["score"]) for r in found if r["query_id"] == query)
-        assert [rank for rank, _, _ in mine] == [1, 2, 3, 4, 5]
+        assert [rank for rank, _, _ in mine] == [1, 2, 3, 4, 5] and len({i for _, i, _ in mine}) == 5
         assert all(abs(score - scores[i]) < 1e-9 for _, i, score in mine)
         hits += len({i for _, i, _ in mine} & set(best))
         total += 5
