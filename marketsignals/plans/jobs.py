@@ -31,9 +31,9 @@ from ..session import new_work_dir
 from ..sources.tables import read_bars, read_table, table_path, write_series, write_table
 from ..sources.tables import scan_prices as scan_bars
 from ..streaming.ingest import (
-    fetch_health_stream,
     latest_polls,
     run_complete_aggregation,
+    run_fetch_health,
     run_streaming_ingest,
 )
 from ..streaming.sources import response_stream
@@ -578,7 +578,7 @@ def streaming_signals(spark, data_dir, landing_dir=None, work_dir=None):
 def streaming_fetch_health(spark, data_dir, landing_dir=None, work_dir=None):
     """Hourly fetch health over the response stream (final state)."""
     work = work_dir or new_work_dir(spark, "streaming_fetch_health")
-    return run_complete_aggregation(spark, fetch_health_stream(_stream(spark, data_dir, landing_dir)), work)
+    return run_fetch_health(spark, _stream(spark, data_dir, landing_dir), work)
 
 
 def streaming_latest_polls(spark, data_dir, landing_dir=None, work_dir=None):

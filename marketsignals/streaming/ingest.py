@@ -20,10 +20,11 @@ written again from the versions before it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import clean_symbol, is_json_object, usable
+from ..functions import clean_symbol, is_json_object, usable, utc_day
 from ..operators.bars import parse_rows, split_parsed
 from ..operators.responses import cells_frame, landed, payload_elements
 from ..operators.signals import full_signal_scan
@@ -141,20 +142,75 @@ def latest_polls(stream: DataFrame, poll_runs: DataFrame) -> DataFrame:
     ).select("symbol", "trade_date", "v.shares", "v.close", F.col("versions").cast("int"), "last_fetched_at")
 
 
-def fetch_health_stream(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation: hourly fetch-health counts per endpoint, late rows counted in their own hour."""
-    distinct = stream.dropDuplicates(["response_id"])
-    s = F.col("http_status")
-    flagged = distinct.select(
-        "fetched_at", "attempt", usable("http_status", "body").alias("_usable"),
-        ((s == 200) & ~is_json_object("body")).alias("_bad_body"), s.alias("_status"),
+class FetchHealthUpdater:
+    """``foreachBatch`` handler that keeps hourly fetch-health counts per endpoint current.
+
+    A batch adds its light rows, without bodies, to folders by fetch day and
+    recounts the hours it touches from all rows landed for them. Late rows thus
+    count in their own hour and copies once, while the stream keeps no state.
+    Both tables have a folder for each batch, which a replay writes again.
+    """
+
+    def __init__(self, spark: SparkSession, work_dir: str):
+        self.spark = spark
+        self.landed_path = f"{work_dir}/landed"
+        self.counts_path = f"{work_dir}/counts"
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        status = F.col("http_status")
+        light = batch.where(F.col("fetched_at").isNotNull()).select(
+            "response_id",
+            F.window("fetched_at", "1 hour")["start"].alias("window_start"),
+            "attempt",
+            usable("http_status", "body").alias("is_usable"),
+            (status.isNull() | (status != 200)).alias("has_failed"),
+            ((status == 200) & ~is_json_object("body")).alias("is_bad"),
+            utc_day("fetched_at").alias("fetch_day"),
+        )
+        own = f"{self.landed_path}/batch={batch_id}"
+        light.repartition("fetch_day", "window_start").write.mode("overwrite").partitionBy("fetch_day").parquet(own)
+        written = self.spark.read.schema(light.schema).parquet(own)
+        # One row for each day that the batch has responses of.
+        days = [row["fetch_day"] for row in written.select("fetch_day").distinct().collect()]
+        landed = self.spark.read.schema(light.schema).parquet(self.landed_path).where(F.col("fetch_day").isin(days))
+        counts = (
+            landed.join(written.select("window_start").distinct(), "window_start", "left_semi")
+            .dropDuplicates(["response_id"])
+            .groupBy("window_start", "attempt")
+            .agg(
+                F.count(F.lit(1)).alias("responses"),
+                F.count_if("is_usable").alias("usable"),
+                F.count_if("has_failed").alias("failed"),
+                F.count_if("is_bad").alias("bad_body"),
+            )
+        )
+        counts.withColumn("as_of", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+            f"{self.counts_path}/batch={batch_id}"
+        )
+
+    def counts(self) -> DataFrame:
+        """The newest counts of every hour and endpoint."""
+        names = ["responses", "usable", "failed", "bad_body"]
+        columns = "window_start timestamp, attempt int, " + ", ".join(f"{name} bigint" for name in names)
+        try:
+            written = self.spark.read.schema(f"{columns}, as_of bigint").parquet(self.counts_path)
+        except AnalysisException:  # nothing has arrived yet
+            return self.spark.createDataFrame([], columns)
+        newest = written.groupBy("window_start", "attempt").agg(F.max_by(F.struct(*names), "as_of").alias("c"))
+        return newest.select("window_start", "attempt", "c.*")
+
+
+def run_fetch_health(spark: SparkSession, stream: DataFrame, work_dir: str, timeout_seconds: int | None = None) -> DataFrame:
+    """Count fetch health until the available input is consumed; a restart with ``work_dir`` goes on from there."""
+    updater = FetchHealthUpdater(spark, work_dir)
+    query = (
+        stream.writeStream.foreachBatch(updater)
+        .option("checkpointLocation", f"{work_dir}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
     )
-    return flagged.groupBy(F.window("fetched_at", "1 hour"), "attempt").agg(
-        F.count(F.lit(1)).alias("responses"),
-        F.count(F.when(F.col("_usable"), 1)).alias("usable"),
-        F.count(F.when(F.col("_status").isNull() | (F.col("_status") != 200), 1)).alias("failed"),
-        F.count(F.when(F.col("_bad_body"), 1)).alias("bad_body"),
-    ).select(F.col("window.start").alias("window_start"), "attempt", "responses", "usable", "failed", "bad_body")
+    query.awaitTermination(timeout_seconds)
+    return updater.counts()
 
 
 def run_complete_aggregation(spark: SparkSession, aggregated: DataFrame, work_dir: str, timeout_seconds=None) -> DataFrame:

@@ -11,7 +11,7 @@ import tempfile
 from marketsignals.operators.signals import full_signal_scan
 from marketsignals.plans import load as L
 from marketsignals.schemas import EXCHANGE_RESPONSES
-from marketsignals.streaming.ingest import fetch_health_stream, run_complete_aggregation, run_streaming_ingest
+from marketsignals.streaming.ingest import FetchHealthUpdater, run_fetch_health, run_streaming_ingest
 from marketsignals.streaming.sources import response_stream
 
 from .series import bars_frame
@@ -77,11 +77,24 @@ def test_hourly_health_counts_late_rows_once(spark):
     first, second = batches(spark)
     first.coalesce(1).write.parquet(f"{landing}/part=1")
     second.coalesce(1).write.parquet(f"{landing}/part=2")
-    result = run_complete_aggregation(spark, fetch_health_stream(response_stream(spark, landing, max_files_per_trigger=1)), work)
-    total = sum(r["responses"] for r in result.collect())
-    assert total == 5
-    early = [r for r in result.collect() if r["window_start"] == dt.datetime(2024, 3, 5, 1, 0)]
-    assert early and early[0]["responses"] == 3 and early[0]["failed"] == 1
+    result = run_fetch_health(spark, response_stream(spark, landing, max_files_per_trigger=1), work)
+    before = rows_of(result)
+    counted = {(r["window_start"], r["attempt"]): tuple(r)[2:] for r in result.collect()}
+    later = [dt.datetime(2024, 3, 25, 1), dt.datetime(2024, 3, 26, 1)]
+    assert counted == {(dt.datetime(2024, 3, 5, 1), 1): (3, 2, 1, 0), (later[0], 1): (1, 1, 0, 0), (later[1], 2): (1, 1, 0, 0)}
+    # A replayed batch and one that brings only known rows change nothing.
+    updater = FetchHealthUpdater(spark, work)
+    updater(second, 1)
+    updater(first, 2)
+    assert rows_of(updater.counts()) == before
+
+
+def test_health_of_a_stream_without_rows(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    updater = FetchHealthUpdater(spark, work)
+    assert updater.counts().count() == 0
+    updater(spark.createDataFrame([], EXCHANGE_RESPONSES), 0)
+    assert updater.counts().count() == 0
 
 
 def test_bucketed_table_versions_and_empty_buckets(spark):
