@@ -6,10 +6,12 @@ Spark reaches: a binary column is written as it is, and a reader that takes the
 gzip magic for the line separator gives each task the members that start in
 its byte range.
 
-The magic can also turn up inside compressed data. What follows it is taken
-for a member only if its gzip header and the record in it decode; other pieces
-continue the member before. Where such a member runs on into the next byte
-range, the pieces are joined afterwards.
+The magic can also turn up inside a member. So a task looks only for the first
+member in its range, whose gzip header and record must decode, and from there
+on each member ends where its compressed data does. What lies before the first
+one, and a member that runs on into the next range, are joined afterwards. The
+magic can hide a first member by cutting it short; it is then read from the
+joined pieces, which may hold several members.
 """
 
 from __future__ import annotations
@@ -123,21 +125,30 @@ def write_archive(
     members.select(F.col("member").cast("string")).write.option("lineSep", "\0").text(path)
 
 
-def _inflate(piece: bytes) -> tuple[bytes, bool]:
-    """The contents of a gzip member given without its magic, and whether it is complete."""
-    reader, out = zlib.decompressobj(wbits=31), []
-    data = MAGIC + piece
-    try:
+class _Members:
+    """Decompresses members that follow one another, given in pieces of any size."""
+
+    def __init__(self):
+        self.reader = None
+        self.out: list[bytes] = []
+        self.read: list[bytes] = []
+
+    def feed(self, data: bytes) -> Iterator[bytes]:
+        """The contents of every member that ends in ``data``."""
         while data:
-            out.append(reader.decompress(data))
-            if not reader.eof:
-                return b"".join(out), False
-            data = reader.unused_data.lstrip(b"\0")
-            if data:
-                return b"".join(out), True
-        return b"".join(out), True
-    except zlib.error:
-        return b"".join(out), False
+            if self.reader is None:
+                self.reader, self.out, self.read = zlib.decompressobj(wbits=31), [], []
+            self.out.append(self.reader.decompress(data))
+            self.read.append(data)
+            if not self.reader.eof:
+                return
+            data = self.reader.unused_data.lstrip(b"\0")
+            self.reader = None
+            yield b"".join(self.out)
+
+    def unfinished(self) -> bytes:
+        """What has been read of a member whose end is still to come."""
+        return b"".join(self.read) if self.reader else b""
 
 
 def _starts_record(piece: bytes) -> bool:
@@ -175,7 +186,8 @@ def parse_record(data: bytes) -> tuple | None:
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The records of all archives in ``path``: ids, type, URI, digest, HTTP header and payload.
 
-    A large file is read by as many tasks as its size asks for. Files must not
+    A large file is read by as many tasks as its size asks for. Damaged data
+    and a file that ends within a record end the job with an error. Files must not
     be named ``.gz``: Hadoop would unpack them in one task before the reader
     sees them, so such a file ends the job with an error.
     """
@@ -196,48 +208,50 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
     def join(batch):
         for row in batch:
-            data, _ = _inflate(MAGIC.join(part["loose"] for part in row["parts"]))
-            if fields := parse_record(data):
-                yield fields
+            members = _Members()
+            for part in row["parts"]:
+                yield from filter(None, map(parse_record, members.feed(part["loose"])))
+            if members.unfinished():
+                raise ValueError(f"{row['file']} ends within a record, or is damaged")
 
     names = [field.name for field in _RECORD]
-    return found.where("loose is null").select(*names).unionByName(map_rows(joined.select("parts"), join, _RECORD))
+    return found.where("loose is null").select(*names).unionByName(map_rows(joined.select("file", "parts"), join, _RECORD))
 
 
 def _members(batches: Iterator) -> Iterator:
     """Records of complete members; the rest as loose pieces in order."""
     schema = to_arrow_schema(_FOUND)
     width = len(_RECORD)
-    place, number, parts, begun = None, 0, [], False
+    place, number, begun, members = None, 0, False, _Members()
+
+    def loose(data: bytes, starts: bool) -> tuple:
+        nonlocal number
+        number += 1
+        return *[None] * width, *place, number, data, starts
 
     def close() -> Iterator[tuple]:
-        """What the pieces so far amount to."""
-        nonlocal number, parts, begun
-        if parts:
-            data, complete = _inflate(MAGIC.join(parts)) if begun else (b"", False)
-            if complete:
-                if fields := parse_record(data):
-                    yield *fields, *place, number, None, None
-            else:
-                yield *[None] * width, *place, number, MAGIC.join(parts), begun
-            number += 1
-        parts, begun = [], False
+        """The member that the byte range ends in."""
+        if data := members.unfinished():
+            yield loose(data, True)
 
     def rows(batch) -> Iterator[tuple]:
-        nonlocal place, number, parts, begun
+        nonlocal place, number, begun, members
         for row in batch.to_pylist():
             at = row["file_path"], row["file_block_start"]
             if at != place:
                 yield from close()
-                place, number = at, 0
-                if not at[1]:
+                place, number, begun, members = at, 0, not at[1], _Members()
+                if begun:
                     if row["piece"]:
                         raise ValueError(f"{at[0]} does not start with a gzip member, or is named .gz")
                     continue
-            if _starts_record(row["piece"]):
-                yield from close()
-                begun = True
-            parts.append(row["piece"])
+            begun = begun or _starts_record(row["piece"])
+            if not begun:
+                yield loose(MAGIC + row["piece"], False)
+                continue
+            for data in members.feed(MAGIC + row["piece"]):
+                if fields := parse_record(data):
+                    yield *fields, *place, None, None, None
 
     def batch_of(found: list[tuple]) -> pa.RecordBatch:
         columns = list(zip(*found, strict=True))

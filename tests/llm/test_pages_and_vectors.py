@@ -48,6 +48,25 @@ def test_members_are_found_from_any_byte_range(spark, split):
     assert found == payloads
 
 
+@pytest.mark.parametrize("split", [300, 2000, 1 << 27])
+def test_the_magic_near_the_start_of_a_member_hides_no_record(spark, split):
+    payloads = {f"urn:page:{i}": b"page %d" % i for i in range(60)}
+    members = [warc.record(name, "u", data, None, "d") for name, data in payloads.items()]
+    # Bytes 4 to 7 of a gzip header are a time, which can be any number.
+    members = [m[:4] + warc.MAGIC + m[7:] if i % 5 in (0, 2, 3) else m for i, m in enumerate(members)]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(folder, "pages.warc"), "wb") as file:
+        file.write(b"".join(members))
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        spark.conf.set("spark.sql.files.openCostInBytes", 1)
+        found = [(r["record_id"], bytes(r["payload"])) for r in warc.read_archive(spark, folder).collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert sorted(found) == sorted(payloads.items())
+
+
 def test_main_text_of_articles_and_of_pages_without_one(spark):
     side = '<nav><ul><li><a href="/">Home</a><li>More</ul></nav><div class="ad">Buy</div>'
     rows = [
