@@ -18,6 +18,7 @@ import json
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,6 +41,14 @@ SIDE_WORDS = set(
     " form header login masthead menu modal nav navbar navigation newsletter notice pagination pager popup promo promoted"
     " related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those that also count on a block around an article: it holds comments, or articles other than the page's own.
+OTHERS = set("ad ads advert advertisement comment comments promo promoted related replies sponsor sponsored".split())
+#: Ends of a name that say where a block is or what it is made of, and words of names that tell of another block.
+_PLACES = set(
+    "area bar block bottom box buttons container inner item items left links list outer panel posts right section slot top"
+    " unit wrap wrapper".split()
+)
+_ELSEWHERE = {"has", "no", "with", "without"}
 _CLOSED_BY_NEXT = {"p": set(), "li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr"}, "th": {"tr"}}
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -86,19 +95,39 @@ def blocks(page: str | None) -> Iterator[tuple[str, str]]:
                 del open_tags[depth:]
                 break
         if tag not in VOID:
-            words = {w for m in _NAMES.findall(match["attributes"]) for w in _WORD.findall("".join(m).lower())}
-            open_tags.append(".".join([tag, *sorted(words & SIDE_WORDS or words)[:4]]))
+            open_tags.append(_label(tag, match["attributes"]))
     parts.append(html.unescape(page[at:]))
     yield from text()
 
 
-def is_side(path: str) -> bool:
-    """Whether a block at this path is a menu, an advert or the like; an article's own header is not."""
+def _label(tag: str, attributes: str) -> str:
+    """A tag with the side words that its names end in, or else with some of its other words."""
+    names = [_WORD.findall(name) for m in _NAMES.findall(attributes) for name in "".join(m).lower().split()]
+    side = set()
+    for words in names:
+        last = next((word for word in reversed(words) if word not in _PLACES), None)
+        if last in SIDE_WORDS and not _ELSEWHERE.intersection(words):
+            side.add(last)
+    return ".".join([tag, *(sorted(side) or sorted({w for words in names for w in words} - SIDE_WORDS)[:4])])
+
+
+@lru_cache(1 << 16)
+def is_side(path: str, around: frozenset[str] = frozenset(OTHERS)) -> bool:
+    """Whether a block at this path is a menu, an advert or the like; an article's own header is not.
+
+    The names of whole pages and articles tell nothing of the text in them, and
+    of the names of blocks around an article only the words in ``around`` count.
+    """
+    labels = [label.split(".") for label in path.split(">")]
+    article = max((depth for depth, (tag, *_) in enumerate(labels) if tag in ("article", "main")), default=-1)
     inside = False
-    for label in path.split(">"):
-        tag, *words = label.split(".")
-        if tag in SIDE_TAGS and not (inside and tag == "header") or SIDE_WORDS.intersection(words):
+    for depth, (tag, *words) in enumerate(labels):
+        own_header = {"header"} if inside else set()
+        if tag in SIDE_TAGS - own_header:
             return True
+        if tag not in ("html", "body", "main", "article"):
+            if (around if depth < article else SIDE_WORDS - own_header).intersection(words):
+                return True
         inside |= tag in ("article", "main")
     return False
 
@@ -231,8 +260,13 @@ def _rows(hosts: _Hosts) -> Iterator[pa.RecordBatch]:
 
 
 def main_text(page: str | None, chosen: set[str]) -> str:
-    """The blocks of a page that stand in chosen slots, one a line; those of its article, if it has one."""
-    found = [(path, text) for path, text in blocks(page) if path in chosen]
+    """The blocks of a page that stand in chosen slots, one a line; those of its article, if it has one.
+
+    An article that is all the text of its page counts whatever the blocks around it are called.
+    """
+    every = list(blocks(page))
+    found = [(path, text) for path, text in every if path in chosen]
+    found = found or [(path, text) for path, text in every if in_article(path) and not is_side(path, frozenset())]
     article = [text for path, text in found if in_article(path)]
     return "\n".join(article or [text for _, text in found])
 

@@ -90,6 +90,29 @@ def test_main_text_of_articles_and_of_pages_without_one(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in found)
 
 
+def texts_of(spark, *pages):
+    """The main texts of pages, each of a host of its own unless it comes with a URL."""
+    rows = [(i, *(page if isinstance(page, tuple) else (f"http://h{i}.org/", page))) for i, page in enumerate(pages)]
+    found = wrappers.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r["text"] for r in found.orderBy("page_id").collect()]
+
+
+def test_names_around_an_article_do_not_hide_it(spark):
+    article = "<article><h1>A</h1><p>one</p></article>"
+    assert texts_of(
+        spark,
+        f'<body class="no-sidebar">{article}',
+        '<article class="comments-open"><div class="entry-header"><h1>A</h1></div><p>one</p></article>',
+        f'<p>Hello</p><div class="search-result">{article}</div>',
+        f'<p>Hello</p><div class="search">{article}</div>',
+        f'<div class="related">{article}</div>',
+        '<div class="with-sidebar"><p>A</p><p>one</p></div>',
+        f'{article}<div class="comments-list"><article><p>hey</p></article></div>',
+        '<p>A</p><p>one</p><div id="comments"><article><p>hey</p></article></div>',
+        f'{article[:-10]}<div class="share-buttons">Send</div></article>',
+    ) == ["A\none"] * 9
+
+
 def test_wrappers_generalise_repeats_and_options():
     page = lambda *paths: wrappers.fold([(path, "", "x") for path in paths])
     both = wrappers.align(page("h1", "p", "p", "p"), page("h1", "note", "p"))
