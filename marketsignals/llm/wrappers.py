@@ -5,7 +5,9 @@ are aligned one by one into a wrapper, a regular expression without unions:
 what occurs in a row becomes a repeated group, what only some pages have an
 optional group, and text that differs between pages a free slot. Slots in menus,
 adverts and the like are dropped by the blocks they stand in, and outside an
-article also those whose text never changes.
+article also those whose text never changes from page to page. To tell these
+from text that a single page has, the texts outside articles are kept by path,
+each with two of the different pages that hold it.
 
 Every task folds its pages into one wrapper a host, and wrappers are aligned
 like pages, so no host's pages ever meet in one task.
@@ -59,8 +61,9 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _WORD = re.compile(r"[a-z]+")
-#: Streams of one host held before they are aligned.
+#: Streams of one host held before they are aligned; texts of a path beyond which it counts as changing.
 _HELD = 64
+_TEXTS = 64
 
 
 def blocks(page: str | None) -> Iterator[tuple[str, str]]:
@@ -132,6 +135,7 @@ def is_side(path: str, around: frozenset[str] = frozenset(OTHERS)) -> bool:
     return False
 
 
+@lru_cache(1 << 16)
 def in_article(path: str) -> bool:
     return any(label.partition(".")[0] in ("article", "main") for label in path.split(">"))
 
@@ -189,10 +193,35 @@ def slots(wrapper: list[tuple]) -> Iterator[tuple[str, str | None]]:
             yield from slots(item)
 
 
-def main_slots(wrapper: list[tuple]) -> list[str]:
+def outside_texts(page: list[tuple[str, str]]) -> dict[str, dict[str, list[str]]]:
+    """Of a page's blocks, given as paths and hashes of texts, those outside articles: path, text and the page's own hash."""
+    main = [(path, text) for path, text in page if not is_side(path)]
+    own = xxh64_hexdigest(repr(main))
+    found: dict[str, dict[str, list[str]]] = {}
+    for path, text in main:
+        if not in_article(path):
+            found.setdefault(path, {})[text] = [own]
+    return found
+
+
+def add_texts(known: dict[str, dict | None], more: dict[str, dict | None]) -> None:
+    """Add texts by path to those known of a host; a path with very many has None."""
+    for path, texts in more.items():
+        held = known.setdefault(path, {})
+        if held is None or texts is None:
+            known[path] = None
+            continue
+        for text, pages in texts.items():
+            held[text] = sorted({*held.get(text, ()), *pages})[:2]
+        if len(held) > _TEXTS:
+            known[path] = None
+
+
+def main_slots(wrapper: list[tuple], texts: dict[str, dict | None]) -> list[str]:
     """Paths whose blocks belong to the main text."""
     chosen = [(path, text) for path, text in slots(wrapper) if not is_side(path)]
     free = {path for path, text in chosen if text is None}
+    free |= {path for path, held in texts.items() if held is None or any(len(pages) < 2 for pages in held.values())}
     return sorted({path for path, _ in chosen if in_article(path) or path in free or not free})
 
 
@@ -205,8 +234,10 @@ class _Hosts:
 
     def __init__(self):
         self.held: dict[str, dict[tuple, list[tuple]]] = {}
+        self.texts: dict[str, dict[str, dict | None]] = {}
 
-    def add(self, host: str, nodes: list[tuple]) -> None:
+    def add(self, host: str, nodes: list[tuple], texts: dict[str, dict | None]) -> None:
+        add_texts(self.texts.setdefault(host, {}), texts)
         streams = self.held.setdefault(host, {})
         key = tuple(n[0] for n in nodes)
         streams[key] = align(streams[key], nodes) if key in streams else nodes
@@ -222,30 +253,31 @@ class _Hosts:
 
 def _infer(pages: DataFrame, work: Workspace) -> DataFrame:
     """``host`` and its main ``slots``."""
-    schema = StructType([StructField("host", StringType()), StructField("wrapper", StringType())])
+    schema = StructType([StructField(name, StringType()) for name in ("host", "wrapper", "texts")])
 
     def from_pages(batches):
         hosts = _Hosts()
         for batch in batches:
             for row in batch.to_pylist():
                 # Of a text only its hash is needed, to see whether it changes.
-                hosts.add(row["host"], fold([(path, "", xxh64_hexdigest(text)) for path, text in blocks(row["html"])]))
+                page = [(path, xxh64_hexdigest(text)) for path, text in blocks(row["html"])]
+                hosts.add(row["host"], fold([(path, "", text) for path, text in page]), outside_texts(page))
         yield from _rows(hosts)
 
     def from_wrappers(batches):
         hosts = _Hosts()
         for batch in batches:
             for row in batch.to_pylist():
-                hosts.add(row["host"], _frozen(json.loads(row["wrapper"])))
+                hosts.add(row["host"], _frozen(json.loads(row["wrapper"])), json.loads(row["texts"]))
         yield from _rows(hosts)
 
     partial = work.stage(pages.select("host", "html").mapInArrow(from_pages, schema), "wrappers").distinct()
     # A host of very many pages has a wrapper from every task: align these in parts first.
-    parts = partial.repartition("host", F.pmod(F.xxhash64("wrapper"), F.lit(32))).mapInArrow(from_wrappers, schema)
+    parts = partial.repartition("host", F.pmod(F.xxhash64("wrapper", "texts"), F.lit(32))).mapInArrow(from_wrappers, schema)
     whole = parts.repartition("host").mapInArrow(from_wrappers, schema)
 
     def choose(batch):
-        return [(row["host"], main_slots(_frozen(json.loads(row["wrapper"])))) for row in batch]
+        return [(row["host"], main_slots(_frozen(json.loads(row["wrapper"])), json.loads(row["texts"]))) for row in batch]
 
     return work.stage(map_rows(whole, choose, "host string, slots array<string>"), "slots")
 
@@ -254,8 +286,12 @@ def _rows(hosts: _Hosts) -> Iterator[pa.RecordBatch]:
     names = list(hosts.held)
     if names:
         yield pa.RecordBatch.from_arrays(
-            [pa.array(names, pa.string()), pa.array([json.dumps(hosts.wrapper(name)) for name in names], pa.string())],
-            names=["host", "wrapper"],
+            [
+                pa.array(names, pa.string()),
+                pa.array([json.dumps(hosts.wrapper(name)) for name in names], pa.string()),
+                pa.array([json.dumps(hosts.texts[name]) for name in names], pa.string()),
+            ],
+            names=["host", "wrapper", "texts"],
         )
 
 

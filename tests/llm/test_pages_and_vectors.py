@@ -113,6 +113,20 @@ def test_names_around_an_article_do_not_hide_it(spark):
     ) == ["A\none"] * 9
 
 
+def test_text_that_one_page_has_is_not_taken_for_constant(spark):
+    page = "<div id=top>Join us</div><div id=body><p>text {}</p>{}</div>"
+    host = [("http://b.org/", page.format(i, "<blockquote>said</blockquote>" if i == 2 else "")) for i in range(4)]
+    again = [("http://c.org/", "<h1>Title</h1><p>same</p><p>words</p>")] * 2
+    assert texts_of(spark, "<h1>Title</h1><p>one</p><p>two</p>", *host, *again) == [
+        "Title\none\ntwo",
+        "text 0",
+        "text 1",
+        "text 2\nsaid",
+        "text 3",
+        *["Title\nsame\nwords"] * 2,
+    ]
+
+
 def test_wrappers_generalise_repeats_and_options():
     page = lambda *paths: wrappers.fold([(path, "", "x") for path in paths])
     both = wrappers.align(page("h1", "p", "p", "p"), page("h1", "note", "p"))
