@@ -127,6 +127,11 @@ def test_text_that_one_page_has_is_not_taken_for_constant(spark):
     ]
 
 
+def test_only_the_inside_of_drawings_and_formulas_is_left_out():
+    page = """<p>a<svg/>b<svg class="x" title="1 > 0" />c<math />d<svg width="1"><path d="M0"/><text>no</text></svg>e<p>f"""
+    assert list(wrappers.blocks(page)) == [("p", "abcde"), ("p", "f")]
+
+
 def test_wrappers_generalise_repeats_and_options():
     page = lambda *paths: wrappers.fold([(path, "", "x") for path in paths])
     both = wrappers.align(page("h1", "p", "p", "p"), page("h1", "note", "p"))
