@@ -8,6 +8,8 @@ a beam and the best of all shards are kept.
 
 Equal vectors are one node with the few smallest ids that an answer can name,
 so a vector copied a million times neither fills a shard nor hides others.
+Vectors of one direction but different lengths share a place in their shard's
+graph, since edges among them would lead nowhere else; all of them are scored.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ DEGREE = 32
 BEAM = 64
 RELAX = 1.2
 _BATCH = 256
+#: Unit vectors whose projections lie this close together on all of so many lines have one direction.
+_SAME, _LINES = 1e-5, 8
 
 
 class Graph:
@@ -116,6 +120,44 @@ class Graph:
         return nodes[rows, order], near[rows, order]
 
 
+class Directions:
+    """Unit vectors grouped by direction, up to the rounding of their components."""
+
+    def __init__(self, vectors: np.ndarray):
+        group = np.zeros(len(vectors), np.int64)
+        lines = np.random.default_rng(0).normal(size=(_LINES, vectors.shape[1]))
+        for place in lines @ vectors.T:
+            # Cut where there is a gap, so that rounding never parts two neighbours.
+            order = np.lexsort((place, group))
+            cuts = (np.diff(group[order]) != 0) | (np.diff(place[order]) > _SAME)
+            group[order] = np.concatenate([[0], np.cumsum(cuts)])
+        self.order = np.argsort(group, kind="stable")
+        self.start = np.searchsorted(group[self.order], np.arange(group.max() + 2))
+        #: One vector of each group.
+        self.first = self.order[self.start[:-1]]
+
+    def members(self, groups: np.ndarray) -> np.ndarray:
+        """The vectors of some groups."""
+        sizes = self.start[groups + 1] - self.start[groups]
+        return self.order[np.repeat(self.start[groups] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+
+
+def _best(ids: list[list[int]], scores: np.ndarray, name: int, k: int) -> list[tuple[int, float]]:
+    """The ``k`` ids other than ``name`` with the highest scores; each id has that of its nearest vector."""
+    best: dict[int, float] = {}
+    least = -np.inf
+    for at in np.argsort(-scores):
+        score = float(scores[at])
+        if score < least:
+            break
+        for i in ids[at]:
+            if i != name:
+                best.setdefault(i, score)
+        if len(best) >= k:
+            least = score
+    return sorted(best.items(), key=lambda found: (-found[1], found[0]))[:k]
+
+
 def _search_shards(k: int, beam: int):
     """Build the graph of each shard in a sorted partition and search it for the queries that follow."""
 
@@ -138,18 +180,18 @@ def _search_shards(k: int, beam: int):
                     continue
                 if graph is None:
                     exact = unit(vectors)
-                    graph = Graph(exact, beam=beam)
+                    directions = Directions(exact)
+                    graph = Graph(exact[directions.first], beam=beam)
                 for start in range(0, asked.num_rows, _BATCH):
                     some = asked.slice(start, _BATCH)
                     names = [group[0] for group in some.column("ids").to_pylist()]
                     wanted = unit(some.column("vector").to_pylist())
                     found, _ = graph.search(wanted, beam)
                     answers = []
-                    for name, query, nodes in zip(names, wanted, found, strict=True):
-                        nodes = nodes[nodes >= 0]
-                        scores = exact[nodes] @ query
-                        named = [(-s, i) for s, n in zip(scores.tolist(), nodes, strict=True) for i in ids[n] if i != name]
-                        answers += [(name, i, -s) for s, i in sorted(named)[:k]]
+                    for name, query, groups in zip(names, wanted, found, strict=True):
+                        nodes = directions.members(groups[groups >= 0])
+                        best = _best([ids[n] for n in nodes], exact[nodes] @ query, name, k)
+                        answers += [(name, i, score) for i, score in best]
                     if answers:
                         columns = zip(*answers, strict=True)
                         yield pa.RecordBatch.from_arrays(

@@ -161,3 +161,20 @@ def test_nearest_vectors_against_all_pairs(spark):
         total += 5
     assert hits >= 0.9 * total
     assert {r["query_id"] for r in found} == set(range(0, 1500, 50))
+
+
+def test_vectors_of_one_direction_hide_no_others(spark):
+    from pyspark.sql import functions as F
+
+    rng = np.random.default_rng(0)
+    vectors = rng.normal(size=(1500, 16))
+    vectors[:1000] = vectors[0] * rng.uniform(0.1, 10, size=(1000, 1))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_vectors(table, F.col("vec_id") % 50 == 0, least_shards=2).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    hits = 0
+    for query in range(0, 1500, 50):
+        best = np.sort(np.delete(unit @ unit[query], query))[::-1][:5]
+        mine = sorted((r["score"] for r in found if r["query_id"] == query), reverse=True)
+        hits += np.sum(np.abs(np.array(mine) - best) < 1e-9)
+    assert hits >= 0.95 * 150
