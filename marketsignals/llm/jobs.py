@@ -6,7 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontaminate, language, line_dedup, neighbours, packing, quality, sharding, simhash, warc, wrappers
+from . import (
+    decontaminate,
+    language,
+    line_dedup,
+    neighbours,
+    packing,
+    quality,
+    repetition,
+    sharding,
+    simhash,
+    warc,
+    wrappers,
+)
 from .common import Workspace
 
 
@@ -102,3 +114,10 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return wrappers.page_texts(read_table(spark, data_dir, "pages"))
+
+
+def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document repeats, and whether the quality rules keep it."""
+    judged = repetition.judge_texts(read_table(spark, data_dir, "documents"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "n_run_words", "longest_run")
