@@ -37,7 +37,7 @@ INLINE = set(
 )
 VOID = set("area base col embed hr input link meta param source track".split())
 #: Tags, and words in class, id or role, of blocks that are not part of the main text.
-SIDE_TAGS = set("head nav footer aside form button label fieldset dialog menu header".split())
+SIDE_TAGS = set("head title nav footer aside form button label fieldset dialog menu header".split())
 SIDE_WORDS = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright footer"
     " form header login masthead menu modal nav navbar navigation newsletter notice pagination pager popup promo promoted"
@@ -51,12 +51,17 @@ _PLACES = set(
     " unit wrap wrapper".split()
 )
 _ELSEWHERE = {"has", "no", "with", "without"}
+#: Tags that may stand in a head, whose end tag may be missing, and those that show a form to be around a whole page.
+_IN_HEAD = set("base head html link meta title".split())
+_PAGE_PARTS = set("article aside footer h1 header main nav".split())
 _CLOSED_BY_NEXT = {"p": set(), "li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr"}, "th": {"tr"}}
+#: Attributes: names, and values in quotes or without them; elsewhere a quote is a character like others.
+_ATTRIBUTES = r"(?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>\"'][^\s>]*)?)*+"
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?:svg|math)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    rf"|<(?:svg|math)\b{_ATTRIBUTES}(?<=/)>"
     r"|<(?P<raw>script|style|noscript|template|textarea|select|iframe|svg|math)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})>"
     r"|<[!?/a-z][^>]*>",
     re.S | re.I,
 )
@@ -73,6 +78,8 @@ def blocks(page: str | None) -> Iterator[tuple[str, str]]:
 
     def text() -> Iterator[tuple[str, str]]:
         if found := " ".join("".join(parts).split()):
+            if open_tags and open_tags[-1].partition(".")[0] == "head":
+                open_tags.pop()
             yield ">".join(open_tags), found
         parts.clear()
 
@@ -89,9 +96,11 @@ def blocks(page: str | None) -> Iterator[tuple[str, str]]:
             if tag in names:
                 del open_tags[len(names) - 1 - names[::-1].index(tag) :]
             continue
-        if names and names[-1] == "p":
+        if names and (names[-1] == "p" or names[-1] == "head" and tag not in _IN_HEAD):
             open_tags.pop()
             names.pop()
+        if tag in _PAGE_PARTS and "form" in names:
+            open_tags[:] = ["div" if name == "form" else label for name, label in zip(names, open_tags, strict=True)]
         for depth in range(len(names) - 1, -1, -1):
             if tag not in _CLOSED_BY_NEXT or names[depth] in _CLOSED_BY_NEXT[tag]:
                 break
@@ -145,8 +154,12 @@ def in_article(path: str) -> bool:
 # nodes, the quantifier "", "?", "+" or "*", and the text is what a slot held on every page, or None.
 
 
-def fold(nodes: list[tuple]) -> list[tuple]:
-    """Turn runs of equal neighbours, single or in groups, into repeated groups."""
+def fold(nodes: list[tuple], one_page: bool = False) -> list[tuple]:
+    """Turn runs of equal neighbours, single or in groups, into repeated groups.
+
+    On ``one_page``, a repeated slot keeps a hash of all its texts, so that a menu
+    that every page has counts as constant text.
+    """
     for width in range(1, 5):
         out: list[tuple] = []
         for node in nodes:
@@ -156,7 +169,8 @@ def fold(nodes: list[tuple]) -> list[tuple]:
                 del out[-2 * width :]
                 if width == 1:
                     may_lack = all(n[1] in ("?", "*") for n in (*last, *before))
-                    out.append((node[0], "*" if may_lack else "+", None))
+                    texts = xxh64_hexdigest(repr((before[0][2], node[2]))) if one_page else None
+                    out.append((node[0], "*" if may_lack else "+", texts))
                 else:
                     out.append((tuple(_general(a, b) for a, b in zip(before, last, strict=True)), "+", None))
             elif width > 1 and len(out) > width and out[-width - 1][0] == tuple((n[0], n[1], None) for n in last):
@@ -262,7 +276,7 @@ def _infer(pages: DataFrame, work: Workspace) -> DataFrame:
             for row in batch.to_pylist():
                 # Of a text only its hash is needed, to see whether it changes.
                 page = [(path, xxh64_hexdigest(text)) for path, text in blocks(row["html"])]
-                hosts.add(row["host"], fold([(path, "", text) for path, text in page]), outside_texts(page))
+                hosts.add(row["host"], fold([(path, "", text) for path, text in page], one_page=True), outside_texts(page))
         yield from _rows(hosts)
 
     def from_wrappers(batches):

@@ -178,3 +178,31 @@ def test_vectors_of_one_direction_hide_no_others(spark):
         mine = sorted((r["score"] for r in found if r["query_id"] == query), reverse=True)
         hits += np.sum(np.abs(np.array(mine) - best) < 1e-9)
     assert hits >= 0.95 * 150
+
+
+def test_loosely_written_pages_keep_their_text(spark):
+    pages = {
+        "<html><head><title>Site</title><body><p>One</p><p>two</p>": "One\ntwo",
+        "<form id=page><header>Menu</header><article><p>One</p></article><form><p>Search</p></form></form>": "One",
+        "<form id=page><nav>Menu</nav><div><h1>One</h1><p>two</p></div></form>": "One\ntwo",
+        "<p data-a=it's>One isn't lost</p><p title='a>b' class=\"c'd>\">two</p>": "One isn't lost\ntwo",
+        "<title>Site</title><p>One</p>": "One",
+        "<head><title>Site</title>One<p>two</p>": "One\ntwo",
+    }
+    rows = [(i, f"http://host{i}.example/", page) for i, page in enumerate(pages)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert [r["text"] for r in wrappers.page_texts(table).orderBy("page_id").collect()] == list(pages.values())
+
+
+def test_the_wrapper_tells_main_text_where_no_tag_or_name_does(spark):
+    # A made-up host of plain divs: menu and imprint stay the same, quotes and tables are on some pages only.
+    chance, pages, expected = random.Random(9), [], []
+    for i in range(12):
+        parts = [f"Headline {i}", *(f"Paragraph {i}.{k} {chance.random()}" for k in range(chance.randint(1, 5)))]
+        extra = [f"Said on {i}"] if i % 4 == 0 else []
+        inside = f"<h2>{parts[0]}</h2>" + "".join(f"<p>{p}</p>" for p in parts[1:]) + "".join(f"<blockquote>{q}</blockquote>" for q in extra)
+        pages.append(f"<body><div><ul><li>Start<li>News<li>About</ul></div><div><div>{inside}</div></div><div><div><i>All rights</i></div></div>")
+        expected.append("\n".join([*parts, *extra]))
+    rows = [(i, f"https://plain.example/{i}", page) for i, page in enumerate(pages)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)
+    assert [r["text"] for r in wrappers.page_texts(table).orderBy("page_id").collect()] == expected
