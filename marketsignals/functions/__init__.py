@@ -7,6 +7,7 @@ from .numbers import (
     missing_to_null,
     number_text,
     number_value,
+    plain_digits,
     rounded,
     truncated,
 )
@@ -28,6 +29,7 @@ __all__ = [
     "number_text",
     "number_value",
     "parsed",
+    "plain_digits",
     "roc_date",
     "rows_of",
     "rounded",

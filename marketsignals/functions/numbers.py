@@ -43,9 +43,44 @@ def number_value(c) -> Column:
     return number_text(c).try_cast("double")
 
 
+# Decimals from the 18th on, if any of them is not 0.
+_LONG_TAIL = r"(?<=\.[0-9]{17})[0-9]*[1-9][0-9]*$"
+
+
+def plain_digits(text) -> Column:
+    """Already validated numeric text without an exponent, however many digits that takes.
+
+    Numbers of more than 20 digits before the point give NULL, and of numbers
+    below 1e-18 only the sign and that they are not 0 stay.
+    """
+    t = _col(text)
+    digits = F.regexp_replace(t, r"[eE].*|[^0-9]", "")
+    significant = F.ltrim(digits, F.lit("0"))
+    exponent = F.coalesce(F.regexp_extract(t, r"[eE](.*)", 1).try_cast("double"), F.lit(0.0))
+    whole = F.length(F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)) - F.length(digits) + F.length(significant)
+    point = (F.greatest(F.least(exponent, F.lit(1e9)), F.lit(-1e9)) + whole).cast("int")
+    padded = F.when(point > 0, F.rpad(significant, F.greatest(F.least(point, F.lit(20)), F.length(significant)), F.lit("0")))
+    padded = padded.otherwise(F.concat(F.repeat(F.lit("0"), F.least(-point, F.lit(18))), significant))
+    before = F.greatest(point, F.lit(0))
+    plain = F.concat(
+        F.when(t.startswith("-"), "-").otherwise(""),
+        F.when(point > 0, F.substring(padded, F.lit(1), before)).otherwise("0"),
+        F.lit("."),
+        F.substring(padded, before + 1, F.length(padded)),
+    )
+    return F.when(significant == "", "0").when(point <= 20, plain)
+
+
 def exact_decimal(text) -> Column:
-    """Exact decimal of an already validated numeric text (NULL if too wide)."""
-    return _col(text).try_cast(_EXACT)
+    """Decimal of an already validated numeric text; NULL if too wide.
+
+    Exact up to 18 decimals. Of a longer text the decimals from the 18th on become
+    a single 1 unless all are 0: that keeps the number on its side of every whole
+    number and of every tie between two roundings. Text with an exponent and more
+    decimals than that needs ``plain_digits`` first.
+    """
+    t = _col(text)
+    return F.when(F.octet_length(t) <= 19, t).otherwise(F.regexp_replace(t, _LONG_TAIL, "1")).try_cast(_EXACT)
 
 
 def rounded(text, dtype: T.DecimalType = T.DecimalType(20, 2)) -> Column:

@@ -23,6 +23,7 @@ from ..functions import (
     normalize_trend,
     number_text,
     number_value,
+    plain_digits,
     roc_date,
     rounded,
     strip_space,
@@ -204,20 +205,20 @@ def clean_numbers(cells: DataFrame) -> DataFrame:
 
 def clean_counts(cells: DataFrame) -> DataFrame:
     """Distinct number cells parsed as counts (truncated toward zero)."""
-    return distinct_cells(cells).select("raw", truncated(number_text("raw")).alias("count"))
+    return distinct_cells(cells).select("raw", truncated(plain_digits(number_text("raw"))).alias("count"))
 
 
 def clean_prices(cells: DataFrame) -> DataFrame:
     """Distinct number cells parsed as amounts rounded half-even to two places."""
-    return distinct_cells(cells).select("raw", rounded(number_text("raw"), MONEY).alias("amount"))
+    return distinct_cells(cells).select("raw", rounded(plain_digits(number_text("raw")), MONEY).alias("amount"))
 
 
 def normalize_missing(cells: DataFrame) -> DataFrame:
     """Distinct number cells in their storage forms: decimal(20,2) and bigint, missing spellings as NULL."""
     return distinct_cells(cells).select(
         "raw",
-        rounded(missing_to_null("raw"), MONEY).alias("as_decimal"),
-        truncated(missing_to_null("raw", drop_commas=True)).alias("as_int"),
+        rounded(plain_digits(missing_to_null("raw")), MONEY).alias("as_decimal"),
+        truncated(plain_digits(missing_to_null("raw", drop_commas=True))).alias("as_int"),
     )
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
+import random
+from decimal import ROUND_HALF_EVEN, Decimal, localcontext
 
 import pytest
 
 from marketsignals.functions import clean_symbol, missing_to_null, number_text, number_value, roc_date, rounded, truncated
+from marketsignals.operators import bars as B
 
 
 def one_col(spark, values):
@@ -57,6 +59,56 @@ def test_counts_truncate_and_prices_round_half_even(spark):
     assert prices["1.005"] == Decimal("1.00") and prices["1.015"] == Decimal("1.02")
 
 
+def cells_of(spark, values):
+    """Payload rows that hold each value in one of their eight number cells."""
+    values = [*values, *[None] * (-len(values) % 8)]
+    rows = [tuple(values[i : i + 8]) for i in range(0, len(values), 8)]
+    return spark.createDataFrame(rows, ", ".join(f"c{i} string" for i in range(1, 9)))
+
+
+LONG = {
+    "0.0050000000000000000001": "0.01",
+    "-0.0050000000000000000001": "-0.01",
+    "0.0050000000000000000000": "0.00",
+    "0.0149999999999999999999": "0.01",
+    "5.00000000000000000000001e-3": "0.01",
+    "500000000000000000000.00001E-23": "0.01",
+    "0.00000000000000000000000000005e29": "5.00",
+    "99999999999999999.9949999999999999999999": "99999999999999999.99",
+    "1e18": None,
+    "1e-400": "0.00",
+}
+
+
+def test_long_numbers_round_as_written(spark):
+    cells = cells_of(spark, LONG)
+    expected = {raw: value and Decimal(value) for raw, value in LONG.items()} | {None: None}
+    assert {r["raw"]: r["amount"] for r in B.clean_prices(cells).collect()} == expected
+    assert {r["raw"]: r["as_decimal"] for r in B.normalize_missing(cells).collect()} == expected
+    plain = [raw for raw in LONG if "e" not in raw.lower()]
+    assert mapped(one_col(spark, plain), rounded("raw")) == {raw: expected[raw] for raw in plain}
+
+
+def test_long_counts_are_cut_not_rounded(spark):
+    cells = cells_of(spark, ["0.99999999999999999999999", "-7.99999999999999999999999", "9223372036854775807.99999999999999999999"])
+    assert {r["count"] for r in B.clean_counts(cells).collect()} == {0, -7, 2**63 - 1, None}
+    assert {r["as_int"] for r in B.normalize_missing(cells).collect()} == {0, -7, 2**63 - 1, None}
+
+
+def test_numbers_of_any_length_round_like_exact_decimals(spark):
+    chance = random.Random(1)
+    values = set()
+    for _ in range(1500):
+        digits = "".join(chance.choices("00000559", k=chance.randint(1, 40)))
+        point = chance.randint(0, len(digits))
+        exponent = chance.choice(["", "", f"e{chance.randint(-30, 30)}"])
+        values.add(f"{chance.choice(['', '-', '+'])}{digits[:point]}.{digits[point:]}{exponent}")
+    with localcontext(prec=300):
+        for row in B.clean_prices(cells_of(spark, sorted(values))).where("raw is not null").collect():
+            exact = Decimal(row["raw"].lstrip("+")).quantize(Decimal("0.01"), ROUND_HALF_EVEN)
+            assert row["amount"] == (exact if abs(exact) < 10**18 else None)
+
+
 def test_missing_spellings(spark):
     df = one_col(spark, ["NaN", "NULL", "None", "  ", "1,200", "12.345"])
     dec = mapped(df, rounded(missing_to_null("raw")))
