@@ -7,9 +7,9 @@ from .numbers import (
     missing_to_null,
     number_text,
     number_value,
-    plain_digits,
     rounded,
     truncated,
+    with_plain_digits,
 )
 from .payload import cells_of, data_of, is_json_object, is_object, parsed, rows_of, stat_of, usable, usable_variant
 from .text import blank_to_null, clean_symbol, normalize_trend, strip_space
@@ -29,7 +29,6 @@ __all__ = [
     "number_text",
     "number_value",
     "parsed",
-    "plain_digits",
     "roc_date",
     "rows_of",
     "rounded",
@@ -40,4 +39,5 @@ __all__ = [
     "usable_variant",
     "utc_day",
     "utc_day_end",
+    "with_plain_digits",
 ]

@@ -9,7 +9,7 @@ exponent), then ``try_cast`` does the parsing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,28 +47,33 @@ def number_value(c) -> Column:
 _LONG_TAIL = r"(?<=\.[0-9]{17})[0-9]*[1-9][0-9]*$"
 
 
-def plain_digits(text) -> Column:
-    """Already validated numeric text without an exponent, however many digits that takes.
+def with_plain_digits(df: DataFrame, name: str, text: Column) -> DataFrame:
+    """``df`` with validated numeric ``text`` as column ``name``, without an exponent, however many digits that takes.
 
     Numbers of more than 20 digits before the point give NULL, and of numbers
     below 1e-18 only the sign and that they are not 0 stay.
     """
-    t = _col(text)
-    digits = F.regexp_replace(t, r"[eE].*|[^0-9]", "")
-    significant = F.ltrim(digits, F.lit("0"))
+    # Each step is a column of its own, for the next ones use it several times.
+    t, point, digits, significant = (F.col(c) for c in (name, "_point", "_digits", "_significant"))
     exponent = F.coalesce(F.regexp_extract(t, r"[eE](.*)", 1).try_cast("double"), F.lit(0.0))
     whole = F.length(F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)) - F.length(digits) + F.length(significant)
-    point = (F.greatest(F.least(exponent, F.lit(1e9)), F.lit(-1e9)) + whole).cast("int")
-    padded = F.when(point > 0, F.rpad(significant, F.greatest(F.least(point, F.lit(20)), F.length(significant)), F.lit("0")))
-    padded = padded.otherwise(F.concat(F.repeat(F.lit("0"), F.least(-point, F.lit(18))), significant))
-    before = F.greatest(point, F.lit(0))
+    zeros_after = F.rpad(significant, F.greatest(F.least(point, F.lit(20)), F.length(significant)), F.lit("0"))
+    zeros_before = F.concat(F.repeat(F.lit("0"), F.least(-point, F.lit(18))), significant)
     plain = F.concat(
         F.when(t.startswith("-"), "-").otherwise(""),
-        F.when(point > 0, F.substring(padded, F.lit(1), before)).otherwise("0"),
+        F.when(point > 0, F.substring("_digits", F.lit(1), point)).otherwise("0"),
         F.lit("."),
-        F.substring(padded, before + 1, F.length(padded)),
+        F.substring("_digits", F.greatest(point, F.lit(0)) + 1, F.length(digits)),
+    )
+    return (
+        df.withColumn(name, text)
+        .withColumn("_digits", F.regexp_replace(t, r"[eE].*|[^0-9]", ""))
+        .withColumn("_significant", F.ltrim(digits, F.lit("0")))
+        .withColumn("_point", (F.greatest(F.least(exponent, F.lit(1e9)), F.lit(-1e9)) + whole).cast("int"))
+        .withColumn("_digits", F.when(point > 0, zeros_after).otherwise(zeros_before))
+        .withColumn(name, F.when(significant == "", "0").when(point <= 20, plain))
+        .drop("_digits", "_significant", "_point")
     )
-    return F.when(significant == "", "0").when(point <= 20, plain)
 
 
 def exact_decimal(text) -> Column:
@@ -77,7 +82,7 @@ def exact_decimal(text) -> Column:
     Exact up to 18 decimals. Of a longer text the decimals from the 18th on become
     a single 1 unless all are 0: that keeps the number on its side of every whole
     number and of every tie between two roundings. Text with an exponent and more
-    decimals than that needs ``plain_digits`` first.
+    decimals than that needs ``with_plain_digits`` first.
     """
     t = _col(text)
     return F.when(F.octet_length(t) <= 19, t).otherwise(F.regexp_replace(t, _LONG_TAIL, "1")).try_cast(_EXACT)

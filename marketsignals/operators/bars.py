@@ -23,11 +23,11 @@ from ..functions import (
     normalize_trend,
     number_text,
     number_value,
-    plain_digits,
     roc_date,
     rounded,
     strip_space,
     truncated,
+    with_plain_digits,
 )
 from ..schemas import BAR_COLUMNS, MONEY, PRICE, SYMBOL_MAX_LENGTH
 from .responses import CELL_COLUMNS
@@ -205,21 +205,21 @@ def clean_numbers(cells: DataFrame) -> DataFrame:
 
 def clean_counts(cells: DataFrame) -> DataFrame:
     """Distinct number cells parsed as counts (truncated toward zero)."""
-    return distinct_cells(cells).select("raw", truncated(plain_digits(number_text("raw"))).alias("count"))
+    plain = with_plain_digits(distinct_cells(cells), "text", number_text("raw"))
+    return plain.select("raw", truncated("text").alias("count"))
 
 
 def clean_prices(cells: DataFrame) -> DataFrame:
     """Distinct number cells parsed as amounts rounded half-even to two places."""
-    return distinct_cells(cells).select("raw", rounded(plain_digits(number_text("raw")), MONEY).alias("amount"))
+    plain = with_plain_digits(distinct_cells(cells), "text", number_text("raw"))
+    return plain.select("raw", rounded("text", MONEY).alias("amount"))
 
 
 def normalize_missing(cells: DataFrame) -> DataFrame:
     """Distinct number cells in their storage forms: decimal(20,2) and bigint, missing spellings as NULL."""
-    return distinct_cells(cells).select(
-        "raw",
-        rounded(plain_digits(missing_to_null("raw")), MONEY).alias("as_decimal"),
-        truncated(plain_digits(missing_to_null("raw", drop_commas=True))).alias("as_int"),
-    )
+    plain = with_plain_digits(distinct_cells(cells), "text", missing_to_null("raw"))
+    plain = with_plain_digits(plain, "whole_text", missing_to_null("raw", drop_commas=True))
+    return plain.select("raw", rounded("text", MONEY).alias("as_decimal"), truncated("whole_text").alias("as_int"))
 
 
 def clean_roc_dates(cells: DataFrame) -> DataFrame:

@@ -31,9 +31,8 @@ from ..session import new_work_dir
 from ..sources.tables import read_bars, read_table, table_path, write_series, write_table
 from ..sources.tables import scan_prices as scan_bars
 from ..streaming.ingest import (
-    latest_polls,
-    run_complete_aggregation,
     run_fetch_health,
+    run_latest_polls,
     run_streaming_ingest,
 )
 from ..streaming.sources import response_stream
@@ -585,7 +584,7 @@ def streaming_latest_polls(spark, data_dir, landing_dir=None, work_dir=None):
     """Newest intraday version of each polled day's bar (final state)."""
     work = work_dir or new_work_dir(spark, "streaming_latest_polls")
     runs = read_table(spark, data_dir, "load_runs").where(F.col("run_kind") == "poll")
-    return run_complete_aggregation(spark, latest_polls(_stream(spark, data_dir, landing_dir), runs), work)
+    return run_latest_polls(spark, _stream(spark, data_dir, landing_dir), runs, work)
 
 
 def intraday_restatement_log(spark, data_dir):

@@ -10,12 +10,10 @@ earlier choice, a late response for an old month re-merges that month and
 every later average it affects, and signals no longer supported by restated
 bars disappear. The result after the whole stream equals the one-shot load.
 
-The tables are split into hash buckets of symbol (``BucketedTable``): a
-micro-batch rewrites only the buckets its symbols fall in, so its cost follows
-the batch, not the table. Progress lives in the streaming checkpoint; bucket
-versions are keyed by batch id and listed in a manifest and a commit log. A
-replayed batch that was committed is left alone; one that stopped half way is
-written again from the versions before it.
+Landed responses lie in folders by a hash of their symbol, so a micro-batch reads
+only those its symbols fall in. Results are added batch by batch (``BatchResults``):
+the newest rows of a symbol count. Progress lives in the streaming checkpoint; a
+batch that was stopped half way is simply run again, since landed copies count once.
 """
 
 from __future__ import annotations
@@ -23,6 +21,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions import clean_symbol, is_json_object, usable, utc_day
 from ..operators.bars import parse_rows, split_parsed
@@ -30,69 +29,52 @@ from ..operators.responses import cells_frame, landed, payload_elements
 from ..operators.signals import full_signal_scan
 from ..plans.load import landed_rows, merge_landed, with_averages
 from ..schemas import BAR_COLUMNS, EXCHANGE_RESPONSES
-from .sources import BucketedTable, VersionedTable
+from .sources import BatchResults, batch_folder, with_batch
 
 
 class BarTableUpdater:
-    """``foreachBatch`` handler that upserts each micro-batch into bucketed, versioned tables.
-
-    Only the symbol buckets a batch touches are rewritten; inside them, only
-    the touched symbols are recomputed and the other symbols' rows are copied.
-    """
+    """``foreachBatch`` handler that recomputes the bars, rejects and signals of the symbols in each micro-batch."""
 
     def __init__(
         self, spark: SparkSession, base_bars: DataFrame, work_dir: str, with_signals: bool = False, buckets: int = 64
     ):
         self.spark = spark
         self.base = base_bars.select(*BAR_COLUMNS, "trend")
+        self.buckets = buckets
         self.landed_path = f"{work_dir}/landed"
-        initial = with_averages(self.base)
-        self.bars = BucketedTable(spark, f"{work_dir}/daily_bars", initial, buckets)
-        self.signals = (
-            BucketedTable(spark, f"{work_dir}/signals", full_signal_scan(initial), buckets) if with_signals else None
-        )
+        self.initial_bars = with_averages(self.base)
+        self.initial_signals = full_signal_scan(self.initial_bars)
         _, no_rejects = landed_rows(spark.createDataFrame([], EXCHANGE_RESPONSES))
-        self.rejects = BucketedTable(spark, f"{work_dir}/rejects", no_rejects, buckets)
-
-    def _landed(self, buckets: list[int]) -> DataFrame:
-        """Everything landed for the symbols of some buckets; other buckets' files are not read."""
-        landed = self.spark.read.schema(EXCHANGE_RESPONSES).parquet(self.landed_path)
-        return landed.where(F.col("_bucket").isin(*buckets)).select(*EXCHANGE_RESPONSES.fieldNames())
+        self.bars = BatchResults(spark, f"{work_dir}/daily_bars", self.initial_bars.schema, ["symbol"])
+        self.rejects = BatchResults(spark, f"{work_dir}/rejects", no_rejects.schema, ["symbol"])
+        self.signals = None
+        if with_signals:
+            self.signals = BatchResults(spark, f"{work_dir}/signals", self.initial_signals.schema, ["symbol"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        last = self.bars.commits.last_committed()
-        if last is not None and batch_id <= last:
-            return  # the bars are committed last, so every table has this batch
         new = batch.select(*EXCHANGE_RESPONSES.fieldNames()).dropDuplicates(["response_id"])
-        new = new.withColumn("_bucket", self.bars.bucket_of(clean_symbol("symbol")))
-        new.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.landed_path}/batch={batch_id:012d}")
-        touched = (
-            self.spark.read.parquet(f"{self.landed_path}/batch={batch_id:012d}")
-            .select(clean_symbol("symbol").alias("symbol"))
-            .distinct()
-        )
-        # The touched bucket numbers: at most ``buckets`` small integers.
-        buckets = [r["b"] for r in touched.select(self.bars.bucket_of().alias("b")).distinct().collect()]
+        new = new.withColumn("clean", clean_symbol("symbol"))
+        new = new.withColumn("bucket", F.pmod(F.xxhash64("clean"), F.lit(self.buckets)).cast("int"))
+        own = batch_folder(self.landed_path, batch_id)
+        new.write.partitionBy("bucket").parquet(own)
+        touched = self.spark.read.schema(new.schema).parquet(own).select("clean", "bucket").distinct()
+        # At most ``buckets`` small numbers.
+        buckets = [row["bucket"] for row in touched.select("bucket").distinct().collect()]
         if not buckets:
             return
-        landed = self._landed(buckets).withColumn("_clean", clean_symbol("symbol"))
-        responses = landed.join(touched.withColumnRenamed("symbol", "_clean"), "_clean", "left_semi").drop("_clean")
-        accepted, rejects = landed_rows(responses)
-        base = self.base.join(touched, "symbol", "left_semi")
-        fresh = merge_landed(base, accepted)
-        kept = self.bars.read(buckets, before=batch_id).join(touched, "symbol", "left_anti")
-        self.bars.write(kept.unionByName(fresh), batch_id, buckets, sort_cols=["symbol", "trade_date"])
-        rejects = rejects.withColumn("symbol", clean_symbol("symbol"))
-        kept_rejects = self.rejects.read(buckets, before=batch_id).join(touched, "symbol", "left_anti")
-        self.rejects.write(kept_rejects.unionByName(rejects), batch_id, buckets)
+        landed = self.spark.read.schema(with_batch(new.schema)).parquet(self.landed_path).where(F.col("bucket").isin(*buckets))
+        landed = landed.join(touched, ["clean", "bucket"], "left_semi").select(*EXCHANGE_RESPONSES.fieldNames())
+        symbols = touched.select(F.col("clean").alias("symbol"))
+        accepted, rejects = landed_rows(landed.dropDuplicates(["response_id"]))
+        self.bars.add(merge_landed(self.base.join(symbols, "symbol", "left_semi"), accepted), symbols, batch_id)
+        self.rejects.add(rejects.withColumn("symbol", clean_symbol("symbol")), symbols, batch_id)
         if self.signals is not None:
-            table = self.spark.read.parquet(f"{self.bars.root}/batch={batch_id:012d}")
-            fresh_signals = full_signal_scan(table.join(touched, "symbol", "left_semi"))
-            kept_signals = self.signals.read(buckets, before=batch_id).join(touched, "symbol", "left_anti")
-            self.signals.write(kept_signals.unionByName(fresh_signals), batch_id, buckets)
-            self.signals.commit(batch_id)
-        self.rejects.commit(batch_id)
-        self.bars.commit(batch_id)
+            self.signals.add(full_signal_scan(self.bars.current().join(symbols, "symbol", "left_semi")), symbols, batch_id)
+
+    def results(self) -> tuple[DataFrame, DataFrame | None]:
+        """The current bars and signals, of every symbol."""
+        signals = None if self.signals is None else self.signals.current(self.initial_signals)
+        return self.bars.current(self.initial_bars), signals
 
 
 def run_streaming_ingest(
@@ -107,39 +89,55 @@ def run_streaming_ingest(
     """Run the ingest stream until the available input is consumed; return (bars, signals or None).
 
     The checkpoint under ``work_dir`` makes the run restartable: starting it
-    again with the same ``work_dir`` resumes after the last committed batch.
+    again with the same ``work_dir`` resumes after the last finished batch.
     """
     updater = BarTableUpdater(spark, base_bars, work_dir, with_signals, buckets)
-    query = (
-        stream.writeStream.foreachBatch(updater)
-        .option("checkpointLocation", f"{work_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination(timeout_seconds)
-    bars = updater.bars.read()
-    signals = updater.signals.read() if with_signals else None
-    return bars, signals
+    run_to_end(updater, stream, work_dir, timeout_seconds)
+    return updater.results()
 
 
-def latest_polls(stream: DataFrame, poll_runs: DataFrame) -> DataFrame:
-    """Streaming aggregation: newest intraday version of each (symbol, trade_date) from poll runs.
+class LatestPollsUpdater:
+    """``foreachBatch`` handler that keeps the newest intraday version of each (symbol, trade_date) of poll runs.
 
     Each usable OK response is cleaned on its own; the value comes from the
     latest-fetched response containing the date (ties: larger response id;
     within a body the first position). ``versions`` is the number of distinct
-    responses containing the date. Both aggregates are idempotent under exact
-    repeats, so no de-duplication state is kept.
+    responses containing the date. A batch adds its cleaned rows to folders by
+    trading day and recounts only the days of the symbols it brings, so the
+    stream keeps no state and copies count once.
     """
-    polls = stream.join(poll_runs.select("run_id"), "run_id", "left_semi")
-    elements = payload_elements(landed(polls, with_rows=True), carry=("fetched_at",))
-    accepted, _ = split_parsed(parse_rows(cells_frame(elements, carry=("fetched_at",))), carry=("fetched_at",))
-    order = F.struct("fetched_at", "response_id", (-F.col("position")).alias("p"))
-    return accepted.groupBy("symbol", "trade_date").agg(
-        F.max_by(F.struct("shares", "close"), order).alias("v"),
-        F.size(F.collect_set("response_id")).alias("versions"),
-        F.max("fetched_at").alias("last_fetched_at"),
-    ).select("symbol", "trade_date", "v.shares", "v.close", F.col("versions").cast("int"), "last_fetched_at")
+
+    columns = "symbol string, trade_date date, shares bigint, close decimal(10,2), versions int, last_fetched_at timestamp"
+
+    def __init__(self, spark: SparkSession, poll_runs: DataFrame, work_dir: str):
+        self.spark = spark
+        self.runs = poll_runs.select("run_id")
+        self.versions_path = f"{work_dir}/versions"
+        self.latest = BatchResults(spark, f"{work_dir}/latest", StructType.fromDDL(self.columns), ["symbol", "trade_date"])
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        polls = batch.join(self.runs, "run_id", "left_semi")
+        elements = payload_elements(landed(polls, with_rows=True), carry=("fetched_at",))
+        accepted, _ = split_parsed(parse_rows(cells_frame(elements, carry=("fetched_at",))), carry=("fetched_at",))
+        new = accepted.select("symbol", "shares", "close", "fetched_at", "response_id", "position", "trade_date")
+        own = batch_folder(self.versions_path, batch_id)
+        new.repartition("trade_date").write.partitionBy("trade_date").parquet(own)
+        touched = self.spark.read.schema(new.schema).parquet(own).select("symbol", "trade_date").distinct()
+        # One row for each trading day that the batch has.
+        days = [row["trade_date"] for row in touched.select("trade_date").distinct().collect()]
+        if not days:
+            return
+        versions = self.spark.read.schema(with_batch(new.schema)).parquet(self.versions_path).where(F.col("trade_date").isin(days))
+        order = F.struct("fetched_at", "response_id", (-F.col("position")).alias("p"))
+        found = versions.join(touched, ["symbol", "trade_date"], "left_semi").groupBy("symbol", "trade_date").agg(
+            F.max_by(F.struct("shares", "close"), order).alias("v"),
+            F.countDistinct("response_id").cast("int").alias("versions"),
+            F.max("fetched_at").alias("last_fetched_at"),
+        )
+        self.latest.add(found.select("*", "v.*"), touched, batch_id)
+
+    def results(self) -> DataFrame:
+        return self.latest.current()
 
 
 class FetchHealthUpdater:
@@ -200,9 +198,8 @@ class FetchHealthUpdater:
         return newest.select("window_start", "attempt", "c.*")
 
 
-def run_fetch_health(spark: SparkSession, stream: DataFrame, work_dir: str, timeout_seconds: int | None = None) -> DataFrame:
-    """Count fetch health until the available input is consumed; a restart with ``work_dir`` goes on from there."""
-    updater = FetchHealthUpdater(spark, work_dir)
+def run_to_end(updater, stream: DataFrame, work_dir: str, timeout_seconds: int | None = None) -> None:
+    """Feed the available input to ``updater``; a restart with ``work_dir`` goes on from there."""
     query = (
         stream.writeStream.foreachBatch(updater)
         .option("checkpointLocation", f"{work_dir}/_checkpoint")
@@ -210,26 +207,19 @@ def run_fetch_health(spark: SparkSession, stream: DataFrame, work_dir: str, time
         .start()
     )
     query.awaitTermination(timeout_seconds)
-    return updater.counts()
 
 
-def run_complete_aggregation(spark: SparkSession, aggregated: DataFrame, work_dir: str, timeout_seconds=None) -> DataFrame:
-    """Run a streaming aggregation in complete mode into a versioned table; return the final result."""
-    table = VersionedTable(spark, f"{work_dir}/result")
+def run_fetch_health(spark: SparkSession, stream: DataFrame, work_dir: str, timeout_seconds: int | None = None) -> DataFrame:
+    """Count fetch health until the available input is consumed."""
+    updater = FetchHealthUpdater(spark, work_dir)
+    run_to_end(updater, stream, work_dir, timeout_seconds)
+    return updater.counts()
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, batch_id)
-        table.commit(batch_id)
 
-    query = (
-        aggregated.writeStream.outputMode("complete")
-        .foreachBatch(sink)
-        .option("checkpointLocation", f"{work_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination(timeout_seconds)
-    result = table.latest()
-    if result is None:
-        return spark.createDataFrame([], aggregated.schema)
-    return result
+def run_latest_polls(
+    spark: SparkSession, stream: DataFrame, poll_runs: DataFrame, work_dir: str, timeout_seconds: int | None = None
+) -> DataFrame:
+    """Follow the poll runs until the available input is consumed."""
+    updater = LatestPollsUpdater(spark, poll_runs, work_dir)
+    run_to_end(updater, stream, work_dir, timeout_seconds)
+    return updater.results()

@@ -1,10 +1,14 @@
-"""Streaming sources and a small versioned-table sink for ``foreachBatch`` jobs."""
+"""The response stream, and where ``foreachBatch`` jobs put their results."""
 
 from __future__ import annotations
 
+import time
+from collections.abc import Iterable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from ..schemas import EXCHANGE_RESPONSES
 
@@ -23,126 +27,49 @@ def response_stream(
     return reader.parquet(landing_dir)
 
 
-class VersionedTable:
-    """A table written once per micro-batch under ``root/batch=<id>``, with a commit log.
+def batch_folder(path: str, batch_id: int) -> str:
+    """A new folder under ``path`` for what a micro-batch writes; a batch that is run again gets another."""
+    return f"{path}/batch={batch_id}/written={time.time_ns()}"
 
-    A version becomes visible only after its id is appended to the commit
-    log, so readers never see a half-written batch; a replayed batch id after
-    a restart overwrites its own version, so replays are idempotent.
-    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.commits = f"{self.root}/_commits"
+def with_batch(fields: Iterable[StructField]) -> StructType:
+    """A nullable schema of ``fields`` and the columns that the names of batch folders hold."""
+    known = [StructField(f.name, f.dataType) for f in fields]
+    return StructType([*known, StructField("batch", LongType()), StructField("written", LongType())])
 
-    def path(self, batch_id: int) -> str:
-        return f"{self.root}/batch={batch_id:012d}"
 
-    def last_committed(self) -> int | None:
-        try:
-            row = self.spark.read.parquet(self.commits).agg(F.max("batch_id")).first()
-        except AnalysisException:
-            return None
-        return None if row is None else row[0]
-
-    def write(self, df: DataFrame, batch_id: int, sort_cols=None) -> str:
-        out = df
-        if sort_cols:
-            out = out.repartition(sort_cols[0]).sortWithinPartitions(*sort_cols)
-        out.write.mode("overwrite").parquet(self.path(batch_id))
-        return self.path(batch_id)
-
-    def commit(self, batch_id: int) -> None:
-        self.spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(self.commits)
-
-    def latest(self) -> DataFrame | None:
-        last = self.last_committed()
-        return None if last is None else self.spark.read.parquet(self.path(last))
-
-
-class BucketedTable:
-    """A table split into hash buckets of ``symbol``, each bucket versioned on its own.
-
-    A micro-batch rewrites only the buckets its symbols fall in, under
-    ``root/batch=<id>/_bucket=<b>``; a manifest records the newest committed
-    version of each bucket. Buckets that no batch has touched yet come from
-    ``initial``. Readers see only batches listed in the commit log, and a
-    replayed batch id overwrites its own folder, so replays are idempotent.
+class BatchResults:
+    """What every micro-batch has recomputed, in a plain Parquet folder for each.
+
+    A batch writes all rows of the keys that it touches, and a row without values
+    for each key, so that a key which has lost its rows is known to be empty. Of
+    each key the rows of the newest batch count. A batch that is run again after
+    a stop writes a folder of its own, which counts instead of its first attempt;
+    nothing is ever overwritten or deleted.
     """
 
-    def __init__(self, spark: SparkSession, root: str, initial: DataFrame, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, columns: StructType, keys: list[str]):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.initial = initial
-        self.buckets = buckets
-        self.manifest_path = f"{self.root}/_manifest"
-        self.commits = VersionedTable(spark, self.root)
-
-    def bucket_of(self, symbol="symbol"):
-        c = F.col(symbol) if isinstance(symbol, str) else symbol
-        return F.pmod(F.xxhash64(c), F.lit(self.buckets)).cast("int")
-
-    def _versions(self, before: int | None = None) -> dict[int, tuple[int, bool]]:
-        """Newest committed (batch id, has rows) per bucket, of batches before ``before`` if given."""
-        last = self.commits.last_committed()
-        if last is None:
-            return {}
-        try:
-            manifest = self.spark.read.parquet(self.manifest_path)
-        except AnalysisException:
-            return {}
-        committed = self.spark.read.parquet(self.commits.commits).select("batch_id").distinct()
-        if before is not None:
-            manifest = manifest.where(F.col("batch_id") < before)
-        rows = (
-            manifest.join(committed, "batch_id", "left_semi")
-            .groupBy("bucket")
-            .agg(F.max("batch_id").alias("batch_id"), F.max_by("has_rows", "batch_id").alias("has_rows"))
-            .collect()
-        )
-        # One row per bucket: at most ``buckets`` rows.
-        return {r["bucket"]: (r["batch_id"], r["has_rows"]) for r in rows}
-
-    def read(self, buckets=None, before: int | None = None) -> DataFrame:
-        """Current rows of the given buckets (all buckets when None), or those before batch ``before``."""
-        wanted = set(range(self.buckets)) if buckets is None else set(buckets)
-        versions = self._versions(before)
-        paths = [
-            f"{self.root}/batch={versions[b][0]:012d}/_bucket={b}"
-            for b in sorted(wanted)
-            if b in versions and versions[b][1]
-        ]
-        fresh = [b for b in sorted(wanted) if b not in versions]
-        parts = []
-        if paths:
-            parts.append(self.spark.read.schema(self.initial.schema).parquet(*paths))
-        if fresh:
-            parts.append(self.initial.where(self.bucket_of().isin(*fresh)))
-        if not parts:
-            return self.initial.limit(0)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def write(self, df: DataFrame, batch_id: int, buckets, sort_cols=None) -> None:
-        """Write the full new contents of ``buckets`` as version ``batch_id`` and record them."""
-        out = df.withColumn("_bucket", self.bucket_of())
-        if sort_cols:
-            out = out.repartition("_bucket", "symbol").sortWithinPartitions(*sort_cols)
-        path = f"{self.root}/batch={batch_id:012d}"
-        out.write.mode("overwrite").partitionBy("_bucket").parquet(path)
-        # A touched bucket may end up empty (for signals, after a retraction):
-        # the manifest says so, rather than falling back to an older version.
+        self.path = path
+        self.keys = keys
+        self.names = columns.names
+        self.schema = with_batch([*columns, StructField("has_values", BooleanType())])
+
+    def add(self, rows: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        """Write ``rows`` as all that the keys in ``touched`` now have."""
+        marks = touched.select(*self.keys).distinct().withColumn("has_values", F.lit(False))
+        both = rows.select(*self.names, F.lit(True).alias("has_values")).unionByName(marks, allowMissingColumns=True)
+        both.write.parquet(batch_folder(self.path, batch_id))
+
+    def current(self, initial: DataFrame | None = None) -> DataFrame:
+        """The newest rows of every key; keys that no batch has touched have those of ``initial``."""
         try:
-            present = {r["_bucket"] for r in self.spark.read.parquet(path).select("_bucket").distinct().collect()}
-        except AnalysisException:
-            present = set()
-        entries = [(int(b), int(batch_id), int(b) in present) for b in sorted(buckets)]
-        self.spark.createDataFrame(entries, "bucket int, batch_id bigint, has_rows boolean").write.mode("append").parquet(
-            self.manifest_path
-        )
-
-    def commit(self, batch_id: int) -> None:
-        self.commits.commit(batch_id)
+            written = self.spark.read.schema(self.schema).parquet(self.path)
+        except AnalysisException:  # no batch has come yet
+            return self.spark.createDataFrame([], self.schema).select(*self.names) if initial is None else initial
+        order = F.struct("batch", "written")
+        newest = written.where("not has_values").groupBy(*self.keys).agg(F.max(order).alias("newest"))
+        rows = written.where("has_values").join(newest, self.keys).where(order == F.col("newest")).select(*self.names)
+        if initial is None:
+            return rows
+        return rows.unionByName(initial.join(newest, self.keys, "left_anti").select(*self.names))

@@ -18,10 +18,9 @@ from marketsignals.operators.trend import trend_parameter_sweep
 from marketsignals.plans import jobs
 from marketsignals.plans import load as L
 from marketsignals.schemas import CONSTITUENTS, EXCHANGE_RESPONSES, LOAD_RUNS
-from marketsignals.streaming.ingest import BarTableUpdater
 
 from .series import bars_frame
-from .test_streaming import T0, batches, rows_of
+from .test_streaming import T0, batches
 
 
 def folder() -> str:
@@ -41,23 +40,6 @@ def test_streams_read_a_table_of_one_file_or_many(spark, parts):
     assert sum(r["responses"] for r in health.collect()) == 5
 
 
-def test_replayed_batches_change_nothing(spark):
-    first, second = batches(spark)
-    stored = bars_frame(spark, [50 + i for i in range(40)], "2330", trends=["UP"] * 40)
-    update = BarTableUpdater(spark, stored, folder(), with_signals=True, buckets=2)
-    update(first, 0)
-    commit = update.bars.commit
-    # The run stops after the signals are committed and before the bars are.
-    update.bars.commit = lambda batch_id: None
-    update(second, 1)
-    update.bars.commit = commit
-    update(second, 1)
-    expected = rows_of(L.reload_range(stored, first.unionByName(second), None, None))
-    assert rows_of(update.bars.read()) == expected
-    update(second, 1)
-    assert rows_of(update.bars.read()) == expected
-
-
 def test_zero_prices_give_no_return_and_no_distance(spark):
     bars = bars_frame(spark, [0] * 30, "2330", trends=["UP"] * 30)
     assert all(r["value"] is None for r in reports.approx_ma_distance_quantiles(bars).collect())

@@ -11,8 +11,14 @@ import tempfile
 from marketsignals.operators.signals import full_signal_scan
 from marketsignals.plans import load as L
 from marketsignals.schemas import EXCHANGE_RESPONSES
-from marketsignals.streaming.ingest import FetchHealthUpdater, run_fetch_health, run_streaming_ingest
-from marketsignals.streaming.sources import response_stream
+from marketsignals.streaming.ingest import (
+    BarTableUpdater,
+    FetchHealthUpdater,
+    LatestPollsUpdater,
+    run_fetch_health,
+    run_streaming_ingest,
+)
+from marketsignals.streaming.sources import BatchResults, response_stream
 
 from .series import bars_frame
 from .test_loads import month_body
@@ -97,22 +103,52 @@ def test_health_of_a_stream_without_rows(spark):
     assert updater.counts().count() == 0
 
 
-def test_bucketed_table_versions_and_empty_buckets(spark):
-    from marketsignals.streaming.sources import BucketedTable
-
+def test_the_newest_batch_counts_even_without_rows(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     initial = spark.createDataFrame([("A", 1), ("B", 2), ("C", 3)], "symbol string, v int")
-    table = BucketedTable(spark, root, initial, buckets=4)
-    assert sorted(tuple(r) for r in table.read().collect()) == [("A", 1), ("B", 2), ("C", 3)]
-    bucket_a = table.bucket_of().alias("b")
-    a = initial.where("symbol = 'A'").select(bucket_a).first()["b"]
-    # Batch 0 rewrites A's bucket with a new value; other buckets still come from the initial rows.
-    others = table.read([a]).where("symbol <> 'A'")
-    table.write(others.unionByName(spark.createDataFrame([("A", 10)], "symbol string, v int")), 0, [a])
-    table.commit(0)
-    assert dict(tuple(r) for r in table.read().collect())["A"] == 10
-    # Batch 1 empties A's bucket: the bucket now reads as empty, not as an older version.
-    table.write(table.read([a]).where("symbol <> 'A'"), 1, [a])
-    assert dict(tuple(r) for r in table.read().collect()).get("A") == 10  # not committed yet
-    table.commit(1)
-    assert "A" not in dict(tuple(r) for r in table.read().collect())
+    table = BatchResults(spark, f"{root}/table", initial.schema, ["symbol"])
+    current = lambda: sorted(tuple(r) for r in table.current(initial).collect())
+    one = lambda *rows: spark.createDataFrame(rows, initial.schema)
+    assert current() == [("A", 1), ("B", 2), ("C", 3)] and table.current().count() == 0
+    table.add(one(("A", 10), ("A", 11)), one(("A", 0)), 0)
+    table.add(one(("A", 20)), one(("A", 0), ("D", 0)), 1)
+    assert current() == [("A", 20), ("B", 2), ("C", 3)]
+    # A batch that is run again counts once, and one that empties a key leaves no older rows.
+    table.add(one(("A", 20)), one(("A", 0)), 1)
+    table.add(one(), one(("B", 0)), 2)
+    assert current() == [("A", 20), ("C", 3)]
+    assert sorted(tuple(r) for r in table.current().collect()) == [("A", 20)]
+
+
+def test_a_batch_may_run_again_after_it_was_stopped(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first, second = batches(spark)
+    stored = bars_frame(spark, [50 + i for i in range(40)], "2330", trends=["UP"] * 40)
+    updater = BarTableUpdater(spark, stored, work, with_signals=True)
+    updater(first, 0)
+    withdrawn = updater.results()[1].count()
+    for _ in range(2):
+        updater(second, 1)
+    batch = L.reload_range(stored, first.unionByName(second), None, None)
+    bars, signals = updater.results()
+    assert rows_of(bars) == rows_of(batch) and rows_of(signals) == rows_of(full_signal_scan(batch))
+    assert withdrawn != signals.count()
+
+
+def test_latest_polls_follow_fetch_times(spark):
+    feb = dt.date(2024, 2, 1)
+    polled = lambda rid, run, hour, price, status=200: (
+        rid, run, "0088", feb, 1, status, T0 + dt.timedelta(hours=hour), month_body(feb, days(2024, 2)[:2], price)
+    )
+    first = [polled(1, 7, 0, 10.0), polled(2, 7, 5, 30.0), polled(3, 8, 9, 90.0), polled(4, 7, 6, 95.0, status=500)]
+    second = [polled(2, 7, 5, 30.0), polled(5, 7, 3, 20.0)]
+    runs = spark.createDataFrame([(7,)], "run_id long")
+    updater = LatestPollsUpdater(spark, runs, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert updater.results().count() == 0
+    for batch_id, rows in enumerate([first, second, second, []]):
+        updater(spark.createDataFrame(rows, EXCHANGE_RESPONSES), batch_id)
+    found = updater.results().orderBy("trade_date").collect()
+    newest = spark.createDataFrame([first[1]], EXCHANGE_RESPONSES)
+    closes = [r["close"] for r in L.landed_bars(newest)[0].orderBy("trade_date").collect()]
+    assert [(r["trade_date"], r["close"], r["versions"]) for r in found] == list(zip(days(2024, 2)[:2], closes, [3, 3], strict=True))
+    assert {r["last_fetched_at"] for r in found} == {dt.datetime(2024, 3, 5, 6)}
