@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import backtest
+from ..operators import backtest, charts, legs
 from ..operators import bars as B
 from ..operators import indicators as I
 from ..operators import quality as Q
@@ -474,11 +474,37 @@ def backtest_signals(spark, data_dir):
     return backtest.backtest_signals(L.reload_range(_bars(spark, data_dir), _responses(spark, data_dir), None, None))
 
 
+def _merged_bars(spark, data_dir, work_dir):
+    """The stored bars with everything landed merged in, written once for jobs that read them several times."""
+    merged = L.reload_range(_bars(spark, data_dir), _responses(spark, data_dir), None, None)
+    return spark.read.parquet(write_series(merged, f"{work_dir}/daily_bars"))
+
+
 def walk_forward_trend_settings(spark, data_dir, work_dir=None):
     """For each year, the trend setting that had earned most before it, and what it then earned."""
     work = work_dir or new_work_dir(spark, "walk_forward_trend_settings")
+    return backtest.walk_forward_trend_settings(_merged_bars(spark, data_dir, work))
+
+
+def strategy_curve(spark, data_dir, work_dir=None):
+    """Day by day, what a portfolio that follows every trade would be worth, next to the whole market."""
+    return backtest.strategy_curve(_merged_bars(spark, data_dir, work_dir or new_work_dir(spark, "strategy_curve")))
+
+
+def momentum_indicators(spark, data_dir):
+    """Stochastic K and D, relative strength and MACD of every bar of the merged history."""
+    return charts.momentum_indicators(L.reload_range(_bars(spark, data_dir), _responses(spark, data_dir), None, None))
+
+
+def period_bars(spark, data_dir):
+    """Weekly and monthly bars of the merged history with their moving averages."""
+    return charts.period_bars(L.reload_range(_bars(spark, data_dir), _responses(spark, data_dir), None, None))
+
+
+def price_change_points(spark, data_dir, penalty=legs.PENALTY):
+    """The trend legs of every symbol's merged history, and how late its trend labels noticed each one."""
     merged = L.reload_range(_bars(spark, data_dir), _responses(spark, data_dir), None, None)
-    return backtest.walk_forward_trend_settings(spark.read.parquet(write_series(merged, f"{work}/daily_bars")))
+    return legs.price_change_points(merged, penalty)
 
 
 def ma_crossovers(spark, data_dir):
