@@ -4,9 +4,10 @@ Texts are lower-cased (A-Z) and cut into words of ASCII letters and digits
 and any non-ASCII characters. Every run of ``window`` words of a benchmark
 item is looked for in every document; an item with fewer words is one window.
 
-The benchmark's windows are broadcast as a hash set. Their size is bounded:
-an item table larger than ``slice_bytes`` of text is dealt into slices, and the
-documents are scanned once for each.
+The benchmark's windows are broadcast as a hash set: sorted arrays of hashes
+that point to the words to compare. It takes at most ``INDEX_BYTES`` for each byte
+of text, so its size is bounded: an item table larger than ``slice_bytes`` of
+text is dealt into slices, and the documents are scanned once for each.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 from .common import Workspace, binary, map_rows, quoted
 
 WINDOW = 13
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 8 << 20
+#: Memory of an index for each byte of benchmark text, if all words are short and different.
+INDEX_BYTES = 32
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _WORDS = bytes(b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in _LOWER)
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
@@ -41,35 +44,55 @@ class WindowIndex:
 
     def __init__(self, items: list[tuple[str | None, bytes | None]], window: int = WINDOW):
         self.vocabulary: dict[bytes, int] = {}
-        self.items: dict[bytes, set[str]] = {}
-        sizes: dict[int, list] = {}
-        for item, text in items:
-            ids = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in normal_words(text)]
-            size = min(window, len(ids))
-            for start in range(len(ids) - size + 1 if size else 0):
-                run = np.array(ids[start : start + size], np.uint32)
-                self.items.setdefault(run.tobytes(), set()).update([] if item is None else [item])
-                sizes.setdefault(size, []).append(run)
-        self.slots = {}
-        for size, runs in sizes.items():
-            slots = np.zeros(1 << _SLOT_BITS, bool)
-            slots[_slot(_rolling(np.stack(runs, axis=1), size))] = True
-            self.slots[size] = slots
+        self.ids = [item for item, _ in items]
+        texts = []
+        for _, text in items:
+            words = normal_words(text)
+            texts.append(np.fromiter((self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words), np.uint32, len(words)))
+        self.words = np.concatenate([*texts, np.zeros(0, np.uint32)])
+        lengths = np.array([len(text) for text in texts], np.int64)
+        first = np.cumsum(lengths) - lengths
+        self.windows = {}
+        for size in np.unique(np.minimum(lengths, window)).tolist():
+            if size:
+                chosen = np.flatnonzero(np.minimum(lengths, window) == size)
+                counts = lengths[chosen] - size + 1
+                owners = np.repeat(chosen, counts)
+                places = np.arange(len(owners)) - np.repeat(np.cumsum(counts) - counts, counts) + first[owners]
+                self.windows[size] = self._sorted(size, places, owners)
+
+    def _sorted(self, size: int, places: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Which slots are taken, each different window's hash and place, and where its items begin in a list of items."""
+        rows = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(self.words, size)[places])
+        _, kept, window = np.unique(rows.view(f"V{4 * size}").ravel(), return_index=True, return_inverse=True)
+        hashes = _rolling(rows[kept].T, size)
+        order = np.argsort(hashes, kind="stable")
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        pairs = np.unique(rank[window] * len(self.ids) + owners)
+        starts = np.searchsorted(pairs, np.arange(len(order) + 1) * len(self.ids))
+        slots = np.zeros(1 << _SLOT_BITS, bool)
+        slots[_slot(hashes)] = True
+        return slots, hashes[order], places[kept][order].astype(np.uint32), starts.astype(np.uint32), (pairs % len(self.ids)).astype(np.uint32)
 
     def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
         """The merged spans [start, end) of words inside any occurring window, and their items."""
         ids = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.uint32, len(words))
         found, items = [], set()
-        for size, slots in self.slots.items():
+        for size, (slots, known, places, starts, owners) in self.windows.items():
             if len(ids) < size:
                 continue
             hashes = _rolling([ids[i : len(ids) - size + 1 + i] for i in range(size)], size)
             for start in np.flatnonzero(slots[_slot(hashes)]).tolist():
-                owners = self.items.get(ids[start : start + size].tobytes())
-                if owners is not None:
-                    found.append((start, start + size))
-                    items |= owners
-        return merge_spans(found), items
+                at = np.searchsorted(known, hashes[start])
+                while at < len(known) and known[at] == hashes[start]:
+                    place = places[at]
+                    if np.array_equal(self.words[place : place + size], ids[start : start + size]):
+                        found.append((start, start + size))
+                        items.update(self.ids[owner] for owner in owners[starts[at] : starts[at + 1]].tolist())
+                        break
+                    at += 1
+        return merge_spans(found), items - {None}
 
 
 def _rolling(columns, size: int) -> np.ndarray:

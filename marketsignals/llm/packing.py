@@ -21,9 +21,9 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from .common import Workspace, binary, quoted
 
-#: Permitted sequence lengths in tokens, and documents in a group.
+#: Permitted sequence lengths in tokens, and pieces in a group, on average.
 LENGTHS = (2048, 4096, 8192, 16384)
-GROUP_ROWS = 50_000
+GROUP_PIECES = 50_000
 #: At this length, attention costs as much as everything else that a model does with a token.
 ATTENTION_LENGTH = 16384
 
@@ -75,7 +75,7 @@ def pack_documents(
     text_col: str = "text",
     lengths: Sequence[int] = LENGTHS,
     costs: Mapping[int, float] | None = None,
-    group_rows: int = GROUP_ROWS,
+    group_pieces: int = GROUP_PIECES,
 ) -> DataFrame:
     """One row per sequence: ``sequence_id``, ``capacity``, ``used`` and ``pieces``.
 
@@ -95,14 +95,14 @@ def pack_documents(
         ),
         "lengths",
     )
-    groups = -(-rows.count() // group_rows) or 1
+    total = rows.agg(F.sum(F.ceil(F.col("tokens") / largest))).first()[0] or 0
+    groups = -(-total // group_pieces) or 1
     pieces = rows.select(
-        F.pmod(F.xxhash64("number"), F.lit(groups)).alias("group"),
         "number",
         "id",
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("tokens") - 1, F.lit(largest).cast("long"))).alias("start"),
         "tokens",
-    ).select("group", "number", "id", "start", F.least(F.lit(largest).cast("long"), F.col("tokens") - F.col("start")).alias("length"))
+    ).select(F.pmod(F.xxhash64("number", "start"), F.lit(groups)).alias("group"), "number", "id", "start", F.least(F.lit(largest).cast("long"), F.col("tokens") - F.col("start")).alias("length"))
 
     def pack_group(key, table):
         import pyarrow as pa
@@ -124,7 +124,7 @@ def pack_documents(
             names=["sequence_id", "capacity", "used", "pieces"],
         )
 
-    piece = StructType([docs.schema[id_col], StructField("start", LongType()), StructField("length", LongType())])
+    piece = StructType([StructField(id_col, docs.schema[id_col].dataType), StructField("start", LongType()), StructField("length", LongType())])
     schema = StructType(
         [
             StructField("sequence_id", LongType()),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -148,7 +149,7 @@ def test_benchmark_words_are_counted_in_one_slice_or_many(spark):
 
 def test_every_token_is_packed_once(spark):
     values = texts(4)
-    rows = packing.pack_documents(frame(spark, values), lengths=(64, 128, 512), group_rows=30).collect()
+    rows = packing.pack_documents(frame(spark, values), lengths=(64, 128, 512), group_pieces=30).collect()
     covered = defaultdict(list)
     for row in rows:
         assert row["used"] == sum(p["length"] for p in row["pieces"]) <= row["capacity"]
@@ -164,6 +165,55 @@ def test_every_token_is_packed_once(spark):
     assert packing.pack_documents(frame(spark, [])).count() == 0
 
 
+def plain_best_fit(sizes: list[int], costs: dict[int, float]) -> list[tuple[int, list[int]]]:
+    """Every piece by falling size into the fullest sequence with room, or the one that is cheapest for what may come."""
+    order = sorted(range(len(sizes)), key=lambda i: -sizes[i])
+    bins: list[tuple[int, list[int]]] = []
+    for at, i in enumerate(order):
+        room = [capacity - sum(sizes[j] for j in members) for capacity, members in bins]
+        fitting = [(r, k) for k, r in enumerate(room) if r >= sizes[i]]
+        if fitting:
+            least = min(fitting)[0]
+            # Of equal ones, that which came to this room last.
+            k = max((k for r, k in fitting if r == least), key=lambda k: order.index(bins[k][1][-1]))
+            bins[k][1].append(i)
+            continue
+
+        def price(capacity: int) -> tuple[float, int]:
+            later = sum(sizes[j] for j in order[at + 1 :] if sizes[j] <= capacity - sizes[i])
+            return costs[capacity] / (sizes[i] + min(capacity - sizes[i], later)), -capacity
+
+        bins.append((min((c for c in costs if c >= sizes[i]), key=price), [i]))
+    return [(min(c for c in costs if c >= sum(sizes[j] for j in members)), members) for _, members in bins]
+
+
+def test_packing_equals_a_plain_best_fit():
+    chance = random.Random(11)
+    costs = {length: packing.training_cost(length) for length in (32, 64, 128)}
+    for _ in range(60):
+        sizes = [min(128, int(chance.expovariate(0.05)) + 1) for _ in range(chance.randint(1, 60))]
+        assert packing.pack(sizes, costs) == plain_best_fit(sizes, costs)
+
+
+def test_ids_that_cannot_be_null_and_very_long_texts_are_packed(spark):
+    docs = spark.range(3).selectExpr("id as doc_id", "repeat('x', 5000) as text")
+    assert not docs.schema["doc_id"].nullable
+    rows = packing.pack_documents(docs, lengths=(64,), group_pieces=40).collect()
+    assert sum(len(row["pieces"]) for row in rows) == 3 * 79
+    # The pieces of one text are dealt to several groups.
+    assert len({row["sequence_id"] >> 32 for row in rows}) > 2
+
+
+def test_benchmark_index_keeps_its_memory_bound():
+    texts = [" ".join(f"{n:x}" for n in range(k, k + 60_000)).encode() for k in (0, 60_000)]
+    tracemalloc.start()
+    index = decontaminate.WindowIndex([("a", texts[0]), ("b", texts[1]), ("c", texts[1])])
+    held = tracemalloc.get_traced_memory()[0] - (1 << 20)
+    tracemalloc.stop()
+    assert held < decontaminate.INDEX_BYTES * sum(map(len, [*texts, texts[1]]))
+    assert index.find(texts[1].split()[100:113]) == ([(0, 13)], {"b", "c"})
+
+
 def test_shards_differ_by_one_row_and_slots_have_no_gaps(spark):
     values = texts(5)
     rows = sharding.assign_shards(frame(spark, values), shards=7).collect()
