@@ -21,10 +21,11 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     while (state := _signature(edges)) != before:
         before = state
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
+        # Written first, so that the joins can split a node with very many links.
+        least = work.stage(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low")), "least")
         larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = work.stage(_downward(larger), "larger")
-        least = edges.groupBy("a").agg(F.min("b").alias("low"))
+        least = work.stage(edges.groupBy("a").agg(F.min("b").alias("low")), "least")
         smaller = edges.join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         own = least.select("a", F.col("low").alias("b"))
         edges = work.stage(_downward(smaller.unionByName(own)), "smaller")

@@ -9,7 +9,8 @@ suffix array with that common prefix.
 A run counts when it has ``min_words`` words. From every line the shortest such
 run starts and the shortest such run ends; which lines these have depends on
 their contents alone, so copies of a longer run consist of copies of these, and
-together they cover it. Of each interval all but the first occurrence go.
+together they cover it. Of each interval all but the first occurrence go; copies
+that overlap it go from its end on.
 
 Everything is DataFrame operations. Whole copies of a text are counted once
 before lines are ranked, so large groups of copies cost one text.
@@ -61,7 +62,7 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, min_words: int)
     longest = runs.agg(F.max("length")).first()[0] or 0
     later, width = [], 1
     while width <= longest:
-        later.append(work.stage(_later_copies(runs, level, width), "later"))
+        later.append(work.stage(_later_copies(runs, level, width, work), "later"))
         ahead = Window.partitionBy(*_TEXT).orderBy("pos").rangeBetween(width, width)
         pairs = level.select(*_TEXT, "pos", F.col("rank").alias("head"), F.max("rank").over(ahead).alias("next"))
         width *= 2
@@ -113,7 +114,7 @@ def _shortest_runs(level: DataFrame, min_words: int) -> DataFrame:
     return forward.unionByName(backward).distinct()
 
 
-def _later_copies(runs: DataFrame, level: DataFrame, width: int) -> DataFrame:
+def _later_copies(runs: DataFrame, level: DataFrame, width: int, work: Workspace) -> DataFrame:
     """Spans of the runs of ``width`` to ``2 * width - 1`` lines that occurred before.
 
     Two overlapping prefixes of ``width`` lines tell such a run's contents.
@@ -128,10 +129,20 @@ def _later_copies(runs: DataFrame, level: DataFrame, width: int) -> DataFrame:
         .select("length", "head", "tail", F.struct("doc", "text_key", "start").alias("place"))
     )
     interval = named.groupBy("length", "head", "tail").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    # Written first, so that the join can split a run which a large part of all texts has.
+    repeated = work.stage(interval.where("first < last").drop("last"), "intervals")
+    # A copy that overlaps the first occurrence leaves that whole.
+    overlaps = (F.col("place.doc") == F.col("first.doc")) & (F.col("place.text_key") == F.col("first.text_key"))
+    after_first = F.when(overlaps, F.col("first.start") + F.col("length"))
     return (
-        named.join(interval.where("first < last"), ["length", "head", "tail"])
+        named.join(repeated, ["length", "head", "tail"])
         .where("place > first")
-        .select("place.doc", "place.text_key", F.col("place.start").alias("first"), F.expr("place.start + length - 1").alias("last"))
+        .select(
+            "place.doc",
+            "place.text_key",
+            F.greatest("place.start", after_first).alias("first"),
+            F.expr("place.start + length - 1").alias("last"),
+        )
     )
 
 

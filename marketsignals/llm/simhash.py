@@ -78,7 +78,8 @@ def close_pairs(prints: DataFrame, max_distance: int, work: Workspace) -> DataFr
         "fingerprint",
         F.posexplode(F.array(*(F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask in shared))).alias("choice", "key"),
     )
-    sizes = keys.groupBy("choice", "key").agg(F.count("*").alias("members")).where("members > 1")
+    # Written first, so that the join can split a crowded block.
+    sizes = work.stage(keys.groupBy("choice", "key").agg(F.count("*").alias("members")).where("members > 1"), "sizes")
     shared_keys = work.stage(keys.join(sizes, ["choice", "key"]), "blocks")
 
     small = shared_keys.where(F.col("members") <= PAIRED_BUCKET)

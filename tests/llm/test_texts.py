@@ -39,27 +39,27 @@ def frame(spark, values):
 
 
 def without_repeats(values: list[str | None], least: int) -> list[str | None]:
-    seen, out = defaultdict(list), []
+    """The texts without each run of lines that occurred before; what overlaps its first occurrence stays up to its end."""
     split = [None if text is None else text.split("\n") for text in values]
+    first: dict[tuple, tuple[int, int]] = {}
+    gone = [set() for _ in values]
     for k, lines in enumerate(split):
-        for at, line in enumerate(lines or []):
-            seen[line].append((k, at))
-    for k, lines in enumerate(split):
-        if lines is None:
-            out.append(None)
-            continue
-        gone = set()
-        for at, line in enumerate(lines):
-            for other, start in seen[line]:
-                if (other, start) >= (k, at):
-                    break
-                n = 0
-                while at + n < len(lines) and split[other][start + n : start + n + 1] == [lines[at + n]]:
-                    n += 1
-                if sum(len(x.split()) for x in lines[at : at + n]) >= least:
-                    gone |= set(range(at, at + n))
-        out.append("\n".join(x for i, x in enumerate(lines) if i not in gone))
-    return out
+        for at in range(len(lines or [])):
+            for end in range(at + 1, len(lines) + 1):
+                if sum(len(line.split()) for line in lines[at:end]) >= least:
+                    other, start = first.setdefault(tuple(lines[at:end]), (k, at))
+                    if (other, start) < (k, at):
+                        gone[k] |= set(range(max(at, start + end - at) if other == k else at, end))
+    return [
+        None if lines is None else "\n".join(line for i, line in enumerate(lines) if i not in gone[k])
+        for k, lines in enumerate(split)
+    ]
+
+
+def test_a_line_said_many_times_keeps_one_run(spark):
+    values = ["\n".join(["one two three four five six seven eight nine ten"] * 12), "\n".join(["a b c d e f", "g h i j k"] * 9)]
+    found = line_dedup.line_runs(frame(spark, values)).orderBy("doc_id").collect()
+    assert [len(r["text"].split("\n")) for r in found] == [5, 9]
 
 
 def test_line_runs_go_where_they_occurred_before(spark):
