@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import backtest, charts, legs
+from ..operators import backtest, charts, comovement, legs
 from ..operators import bars as B
 from ..operators import indicators as I
 from ..operators import quality as Q
@@ -501,6 +501,11 @@ def period_bars(spark, data_dir):
     return charts.period_bars(L.reload_range(_bars(spark, data_dir), _responses(spark, data_dir), None, None))
 
 
+def comoving_symbols(spark, data_dir, work_dir=None):
+    """For every symbol, the ten others whose returns over the merged history move most closely with its own."""
+    return comovement.comoving_symbols(_merged_bars(spark, data_dir, work_dir or new_work_dir(spark, "comoving_symbols")))
+
+
 def price_change_points(spark, data_dir, penalty=legs.PENALTY):
     """The trend legs of every symbol's merged history, and how late its trend labels noticed each one."""
     merged = L.reload_range(_bars(spark, data_dir), _responses(spark, data_dir), None, None)
