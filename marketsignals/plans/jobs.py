@@ -30,6 +30,7 @@ from ..functions import clean_symbol
 from ..session import new_work_dir
 from ..sources.tables import read_bars, read_table, table_path, write_series, write_table
 from ..sources.tables import scan_prices as scan_bars
+from ..streaming.alerts import run_stalled_run_alerts
 from ..streaming.ingest import (
     run_fetch_health,
     run_latest_polls,
@@ -618,6 +619,12 @@ def streaming_latest_polls(spark, data_dir, landing_dir=None, work_dir=None):
     return run_latest_polls(spark, _stream(spark, data_dir, landing_dir), runs, work)
 
 
+def stalled_run_alerts(spark, data_dir, landing_dir=None, work_dir=None):
+    """Load runs that fell silent before they had tried all their symbol-months (final state)."""
+    work = work_dir or new_work_dir(spark, "stalled_run_alerts")
+    return run_stalled_run_alerts(spark, _stream(spark, data_dir, landing_dir), read_table(spark, data_dir, "load_runs"), work)
+
+
 def intraday_restatement_log(spark, data_dir):
     """How each polled day's figures moved across polls, and what changed after the close."""
     return intraday_log(_responses(spark, data_dir), read_table(spark, data_dir, "load_runs"))
