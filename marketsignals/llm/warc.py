@@ -28,8 +28,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, BooleanType, LongType, StringType, StructField, StructType
 
 from .common import Workspace, binary, map_rows, quoted
+from .warc_ranges import MAGIC, read_ranges
 
-MAGIC = b"\x1f\x8b\x08"
 LEAST_REVISIT_BYTES = 100
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -166,8 +166,9 @@ def parse_record(data: bytes) -> tuple | None:
     head, _, rest = data.partition(b"\r\n\r\n")
     if not head:
         return None
-    fields = dict(line.split(b":", 1) for line in head.split(b"\r\n")[1:])
-    field = {name.strip().lower().decode(): value.strip().decode() for name, value in fields.items()}
+    # Lines without a colon say nothing; other encodings than UTF-8 are not expected, but do no harm.
+    lines = (line.decode("utf-8", "replace").partition(":") for line in head.split(b"\r\n")[1:])
+    field = {name.strip().lower(): value.strip() for name, colon, value in lines if colon}
     block = rest[: int(field["content-length"])]
     http, _, payload = block.partition(b"\r\n\r\n")
     if field["warc-type"] not in ("response", "revisit"):
@@ -187,10 +188,12 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The records of all archives in ``path``: ids, type, URI, digest, HTTP header and payload.
 
     A large file is read by as many tasks as its size asks for. Damaged data
-    and a file that ends within a record end the job with an error. Files must not
-    be named ``.gz``: Hadoop would unpack them in one task before the reader
-    sees them, so such a file ends the job with an error.
+    and a file that ends within a record end the job with an error. If any file
+    is named ``.gz``, tasks open the files themselves, see ``warc_ranges``.
     """
+    names = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("path")
+    if names.first():
+        return read_ranges(spark, path, parse_record, _RECORD)
     pieces = (
         spark.read.option("lineSep", MAGIC.decode("latin-1"))
         .option("encoding", "ISO-8859-1")
