@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import backtest, charts, comovement, legs
+from ..operators import backtest, charts, comovement, legs, shapes
 from ..operators import bars as B
 from ..operators import indicators as I
 from ..operators import quality as Q
@@ -507,6 +507,11 @@ def comoving_symbols(spark, data_dir, work_dir=None):
     return comovement.comoving_symbols(_merged_bars(spark, data_dir, work_dir or new_work_dir(spark, "comoving_symbols")))
 
 
+def repeated_price_shapes(spark, data_dir, work_dir=None):
+    """For each symbol's latest 20 closes, the ten likeliest past charts of the merged history and what followed."""
+    return shapes.repeated_price_shapes(_merged_bars(spark, data_dir, work_dir or new_work_dir(spark, "repeated_price_shapes")))
+
+
 def price_change_points(spark, data_dir, penalty=legs.PENALTY):
     """The trend legs of every symbol's merged history, and how late its trend labels noticed each one."""
     merged = L.reload_range(_bars(spark, data_dir), _responses(spark, data_dir), None, None)
