@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import data_of, is_object, parsed, rows_of, stat_of, strip_space, usable_variant, utc_day
+from ..functions import data_of, is_object, month_start, parsed, rows_of, stat_of, strip_space, usable_variant, utc_day
 
 LIGHT_COLUMNS = ("response_id", "run_id", "symbol", "month", "attempt", "http_status", "fetched_at")
 CELL_COLUMNS = tuple(f"c{i}" for i in range(9))
@@ -85,6 +85,31 @@ def select_from_landed(light: DataFrame) -> DataFrame:
     )
 
 
+def choices_at_cuts(light: DataFrame) -> DataFrame:
+    """``select_from_landed`` as it was at the end of every month (UTC) in which it changed.
+
+    A response counts from ``known_at``, the first day of the month after its
+    fetch, up to the cut ``until`` which another one takes over (NULL: none does).
+    """
+    run = ["run_id", "symbol", "month"]
+    known_at = F.add_months(month_start(utc_day("fetched_at")), 1)
+    pick = F.struct("response_id", "run_id", "attempt", "fetched_at", *_carried(light))
+    order = F.struct("attempt", "response_id")
+    first = light.where("usable").groupBy(*run, known_at.alias("known_at")).agg(
+        F.min_by(pick, order).alias("c"), F.min(order).alias("_order")
+    )
+    earlier = Window.partitionBy(*run).orderBy("known_at").rowsBetween(Window.unboundedPreceding, -1)
+    # A run keeps its choice until a preferred endpoint answers. What it then takes was fetched
+    # after all that counted at earlier cuts, so the newest new choice of a month is the one to use.
+    new = first.withColumn("_kept", F.min("_order").over(earlier)).where("_kept IS NULL OR _order < _kept")
+    following = F.lead("known_at").over(Window.partitionBy("symbol", "month").orderBy("known_at"))
+    return (
+        new.groupBy("symbol", "month", "known_at")
+        .agg(F.max_by("c", F.struct("c.fetched_at", "c.response_id")).alias("c"))
+        .select("symbol", "month", "known_at", following.alias("until"), "c.*")
+    )
+
+
 def payload_elements(chosen: DataFrame, carry=()) -> DataFrame:
     """Every ``data`` element of the chosen responses whose ``stat`` is exactly ``OK``.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import backtest, charts, comovement, legs, shapes
+from ..operators import backtest, charts, comovement, forecast, legs, shapes
 from ..operators import bars as B
 from ..operators import indicators as I
 from ..operators import quality as Q
@@ -38,6 +38,7 @@ from ..streaming.ingest import (
 )
 from ..streaming.sources import response_stream
 from . import load as L
+from . import revisions
 
 DEFAULT_SNAPSHOT_DATE = "2026-03-31"
 DEFAULT_AS_OF = "2025-01-15"
@@ -518,6 +519,22 @@ def price_change_points(spark, data_dir, penalty=legs.PENALTY):
     return legs.price_change_points(merged, penalty)
 
 
+def signal_revisions(spark, data_dir, work_dir=None):
+    """Signals that each month's end added to those known before, or withdrew."""
+    work = work_dir or new_work_dir(spark, "signal_revisions")
+    return revisions.signal_revisions(spark, _bars(spark, data_dir), _responses(spark, data_dir), work)
+
+
+def forecast_signal_gains(spark, data_dir, work_dir=None):
+    """The learned chance that each signal of the merged history pays; each year's error goes to ``errors``."""
+    work = work_dir or new_work_dir(spark, "forecast_signal_gains")
+    merged = L.reload_range(_bars(spark, data_dir), _responses(spark, data_dir), None, None)
+    signals = spark.read.parquet(write_table(forecast.signal_features(merged), f"{work}/signals"))
+    forecasts = spark.read.parquet(write_table(forecast.forecast_signal_gains(signals), f"{work}/forecasts"))
+    write_table(forecast.forecast_errors(forecasts), f"{work}/errors")
+    return forecasts
+
+
 def ma_crossovers(spark, data_dir):
     """Dates on which a short average crosses a longer one."""
     return I.ma_crossovers(_bars(spark, data_dir))
