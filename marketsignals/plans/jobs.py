@@ -180,6 +180,11 @@ def data_quality_report(spark, data_dir, work_dir: str | None = None):
     return Q.data_quality_report(light.drop("rows"), rows)
 
 
+def settling_ages(spark, data_dir):
+    """Per days since a trading day, how many of its bars had their final figures."""
+    return Q.settling_ages(L.fetched_rows(_responses(spark, data_dir)))
+
+
 def restatements(spark, data_dir):
     """Stored bars that differ from the landed responses."""
     return Q.restatements(_bars(spark, data_dir), _landed_bars(spark, data_dir))

@@ -100,6 +100,13 @@ def landed_bars(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     return dedup_bars(accepted).select(*BAR_COLUMNS), rejects
 
 
+def fetched_rows(responses: DataFrame) -> DataFrame:
+    """Every accepted payload row of each run's choices, with the time of its fetch."""
+    carry = ("fetched_at",)
+    elements = payload_elements(run_choices(landed(responses, with_rows=True)), carry=carry)
+    return split_parsed(parse_rows(cells_frame(elements, carry=carry)), carry=carry)[0]
+
+
 def reload_range(stored: DataFrame, responses: DataFrame, start_month, end_month) -> DataFrame:
     """Reload a month range into the stored bars and recompute averages over the merged history.
 

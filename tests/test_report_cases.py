@@ -8,7 +8,7 @@ import tempfile
 from decimal import Decimal
 
 from marketsignals.operators import quality, reports, responses, trend, universe
-from marketsignals.plans import jobs
+from marketsignals.plans import jobs, load
 from marketsignals.schemas import EXCHANGE_RESPONSES
 
 from .series import bars_frame, day
@@ -41,6 +41,23 @@ def test_dirt_is_counted_in_the_month_it_came_from(spark):
     assert found == {JAN: (3, 2, 1, 6, 2, 1, 1, 1), FEB: (2, 1, 0, 1, 0, 0, 0, 1)}
 
 
+def test_figures_settle_with_their_last_change(spark):
+    row = lambda date, close: [date, "1,000", "10,000", close, close, close, close, "+0.10", "5"]
+    ok = lambda *rows: json.dumps({"stat": "OK", "data": rows})
+    # Invented payloads: the day of January 2 is restated on its third day, that of January 3 never.
+    landed = [
+        (1, 1, "T1", JAN, 1, 200, at(1, 2, 9), ok(row("113/01/02", "10"))),
+        (2, 2, "T1", JAN, 1, 200, at(1, 3, 9), ok(row("113/01/02", "10"), row("113/01/02", "99"), row("113/01/03", "--"))),
+        (3, 3, "T1", JAN, 1, 503, at(1, 4, 9), None),
+        (4, 4, "T1", JAN, 1, 200, at(1, 5, 9), ok(row("113/01/02", "11"), row("113/01/03", "--"))),
+        (5, 5, "T1", JAN, 1, 200, at(1, 8, 9), ok(row("113/01/02", "11"), row("113/01/08", "12"))),
+    ]
+    fetched = load.fetched_rows(spark.createDataFrame(landed + landed[:1], EXCHANGE_RESPONSES))
+    found = {r["age_days"]: tuple(r)[1:] for r in quality.settling_ages(fetched).collect()}
+    # Age in days: bars fetched again, those settled, their share.
+    assert found == {0: (2, 1, 0.5), 1: (1, 0, 0.0), 3: (1, 1, 1.0)}
+
+
 def test_restated_and_covered_bars(spark):
     stored = bars_frame(spark, [10, 11, None, None, 14])
     landed = bars_frame(spark, [10, 12, 13, None]).unionByName(bars_frame(spark, [5], symbol="T2"))
