@@ -9,8 +9,10 @@ from .numbers import (
     number_value,
     rounded,
     truncated,
+    with_number_texts,
     with_plain_digits,
 )
+from .once import computed_once
 from .payload import cells_of, data_of, is_json_object, is_object, parsed, rows_of, stat_of, usable, usable_variant
 from .text import blank_to_null, clean_symbol, normalize_trend, strip_space
 
@@ -18,6 +20,7 @@ __all__ = [
     "blank_to_null",
     "cells_of",
     "clean_symbol",
+    "computed_once",
     "data_of",
     "exact_decimal",
     "fits",
@@ -39,5 +42,6 @@ __all__ = [
     "usable_variant",
     "utc_day",
     "utc_day_end",
+    "with_number_texts",
     "with_plain_digits",
 ]
