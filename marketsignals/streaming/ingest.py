@@ -1,7 +1,7 @@
 """Continuous ingest: keep the merged bar table (and its signals) current as responses land.
 
-Each micro-batch of landed responses is appended to a landed-responses table;
-then only the symbols the batch touches are recomputed from everything landed
+Each micro-batch of landed responses is parsed once and appended, without its
+bodies, to a table of what has landed; then only the symbols the batch touches are recomputed from everything landed
 for them: selection, cleaning, de-duplication, the merge into the starting
 bar table, the moving averages and, optionally, every Granville signal. Other
 symbols' rows carry over unchanged. Because the recomputation starts from all
@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from ..functions import clean_symbol, is_json_object, usable, utc_day
 from ..operators.bars import parse_rows, split_parsed
-from ..operators.responses import cells_frame, landed, payload_elements
+from ..operators.responses import CELL_COLUMNS, cells_frame, landed, payload_elements, select_from_landed
 from ..operators.signals import full_signal_scan
 from ..plans.load import landed_rows, merge_landed, with_averages
 from ..schemas import BAR_COLUMNS, EXCHANGE_RESPONSES
@@ -41,7 +41,7 @@ class BarTableUpdater:
         self.spark = spark
         self.base = base_bars.select(*BAR_COLUMNS, "trend")
         self.buckets = buckets
-        self.landed_path = f"{work_dir}/landed"
+        self.landed_path, self.touched_path, self.parsed_path = (f"{work_dir}/{name}" for name in ("landed", "touched", "parsed"))
         self.initial_bars = with_averages(self.base)
         self.initial_signals = full_signal_scan(self.initial_bars)
         _, no_rejects = landed_rows(spark.createDataFrame([], EXCHANGE_RESPONSES))
@@ -52,24 +52,34 @@ class BarTableUpdater:
             self.signals = BatchResults(spark, f"{work_dir}/signals", self.initial_signals.schema, ["symbol"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        new = batch.select(*EXCHANGE_RESPONSES.fieldNames()).dropDuplicates(["response_id"])
-        new = new.withColumn("clean", clean_symbol("symbol"))
+        new = landed(batch, with_rows=True).withColumn("clean", clean_symbol("symbol"))
         new = new.withColumn("bucket", F.pmod(F.xxhash64("clean"), F.lit(self.buckets)).cast("int"))
         own = batch_folder(self.landed_path, batch_id)
         new.write.partitionBy("bucket").parquet(own)
-        touched = self.spark.read.schema(new.schema).parquet(own).select("clean", "bucket").distinct()
+        codes = self.spark.read.schema(new.schema).parquet(own).select("clean", "bucket").distinct()
+        # Written once, the codes are a small table that joins can hand to every task.
+        touched = self._written(codes, self.touched_path, batch_id)
         # At most ``buckets`` small numbers.
         buckets = [row["bucket"] for row in touched.select("bucket").distinct().collect()]
         if not buckets:
             return
-        landed = self.spark.read.schema(with_batch(new.schema)).parquet(self.landed_path).where(F.col("bucket").isin(*buckets))
-        landed = landed.join(touched, ["clean", "bucket"], "left_semi").select(*EXCHANGE_RESPONSES.fieldNames())
+        light = self.spark.read.schema(with_batch(new.schema)).parquet(self.landed_path).where(F.col("bucket").isin(*buckets))
+        chosen = select_from_landed(light.join(touched, ["clean", "bucket"], "left_semi"))
+        typed = parse_rows(cells_frame(payload_elements(chosen)))
+        # Bars and rejects both come from these rows; only rejected ones keep their texts.
+        texts = {c: F.when(F.col("reason").isNotNull(), F.col(c)) for c in CELL_COLUMNS}
+        accepted, rejects = split_parsed(self._written(typed.withColumns(texts), self.parsed_path, batch_id))
         symbols = touched.select(F.col("clean").alias("symbol"))
-        accepted, rejects = landed_rows(landed.dropDuplicates(["response_id"]))
-        self.bars.add(merge_landed(self.base.join(symbols, "symbol", "left_semi"), accepted), symbols, batch_id)
+        bars = self.bars.add(merge_landed(self.base.join(symbols, "symbol", "left_semi"), accepted), symbols, batch_id)
         self.rejects.add(rejects.withColumn("symbol", clean_symbol("symbol")), symbols, batch_id)
         if self.signals is not None:
-            self.signals.add(full_signal_scan(self.bars.current().join(symbols, "symbol", "left_semi")), symbols, batch_id)
+            self.signals.add(full_signal_scan(bars), symbols, batch_id)
+
+    def _written(self, rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+        """``rows`` written to a new folder under ``path`` and read back."""
+        own = batch_folder(path, batch_id)
+        rows.write.parquet(own)
+        return self.spark.read.schema(rows.schema).parquet(own)
 
     def results(self) -> tuple[DataFrame, DataFrame | None]:
         """The current bars and signals, of every symbol."""

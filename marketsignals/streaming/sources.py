@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..schemas import EXCHANGE_RESPONSES
 
@@ -41,35 +41,37 @@ def with_batch(fields: Iterable[StructField]) -> StructType:
 class BatchResults:
     """What every micro-batch has recomputed, in a plain Parquet folder for each.
 
-    A batch writes all rows of the keys that it touches, and a row without values
-    for each key, so that a key which has lost its rows is known to be empty. Of
-    each key the rows of the newest batch count. A batch that is run again after
-    a stop writes a folder of its own, which counts instead of its first attempt;
-    nothing is ever overwritten or deleted.
+    A batch writes all rows of the keys that it touches and then, to a small table
+    of their own, these keys, so that one which has lost its rows is known to be
+    empty. Of each key the rows of the newest batch count. A batch that is run
+    again after a stop writes folders of its own, which count instead of its first
+    attempt; nothing is ever overwritten or deleted.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: StructType, keys: list[str]):
         self.spark = spark
-        self.path = path
+        self.rows_path, self.keys_path = f"{path}/rows", f"{path}/keys"
         self.keys = keys
-        self.names = columns.names
-        self.schema = with_batch([*columns, StructField("has_values", BooleanType())])
+        self.columns = columns
 
-    def add(self, rows: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        """Write ``rows`` as all that the keys in ``touched`` now have."""
-        marks = touched.select(*self.keys).distinct().withColumn("has_values", F.lit(False))
-        both = rows.select(*self.names, F.lit(True).alias("has_values")).unionByName(marks, allowMissingColumns=True)
-        both.write.parquet(batch_folder(self.path, batch_id))
+    def add(self, rows: DataFrame, touched: DataFrame, batch_id: int) -> DataFrame:
+        """Write ``rows`` as all that the keys in ``touched`` now have, and return them as written."""
+        own = batch_folder("", batch_id)
+        rows.select(*self.columns.names).write.parquet(self.rows_path + own)
+        touched.select(*self.keys).distinct().write.parquet(self.keys_path + own)
+        return self.spark.read.schema(self.columns).parquet(self.rows_path + own)
 
     def current(self, initial: DataFrame | None = None) -> DataFrame:
         """The newest rows of every key; keys that no batch has touched have those of ``initial``."""
+        names = self.columns.names
         try:
-            written = self.spark.read.schema(self.schema).parquet(self.path)
+            keys = self.spark.read.schema(with_batch(self.columns[k] for k in self.keys)).parquet(self.keys_path)
         except AnalysisException:  # no batch has come yet
-            return self.spark.createDataFrame([], self.schema).select(*self.names) if initial is None else initial
+            return self.spark.createDataFrame([], with_batch(self.columns)).select(*names) if initial is None else initial
         order = F.struct("batch", "written")
-        newest = written.where("not has_values").groupBy(*self.keys).agg(F.max(order).alias("newest"))
-        rows = written.where("has_values").join(newest, self.keys).where(order == F.col("newest")).select(*self.names)
+        newest = keys.groupBy(*self.keys).agg(F.max(order).alias("newest"))
+        written = self.spark.read.schema(with_batch(self.columns)).parquet(self.rows_path)
+        rows = written.join(newest, self.keys).where(order == F.col("newest")).select(*names)
         if initial is None:
             return rows
-        return rows.unionByName(initial.join(newest, self.keys, "left_anti").select(*self.names))
+        return rows.unionByName(initial.join(newest, self.keys, "left_anti").select(*names))

@@ -152,3 +152,16 @@ def test_latest_polls_follow_fetch_times(spark):
     closes = [r["close"] for r in L.landed_bars(newest)[0].orderBy("trade_date").collect()]
     assert [(r["trade_date"], r["close"], r["versions"]) for r in found] == list(zip(days(2024, 2)[:2], closes, [3, 3], strict=True))
     assert {r["last_fetched_at"] for r in found} == {dt.datetime(2024, 3, 5, 6)}
+
+
+def test_bodies_are_parsed_as_they_land_and_rejects_keep_their_texts(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    jan = dt.date(2024, 1, 1)
+    # A made-up body whose second date does not exist.
+    body = month_body(jan, days(2024, 1)[:2], 100.0).replace("113/01/02", "113/02/30")
+    updater = BarTableUpdater(spark, bars_frame(spark, [50], "2330"), work)
+    updater(spark.createDataFrame([(1, 1, "1101", jan, 1, 200, T0, body)], EXCHANGE_RESPONSES), 0)
+    assert "body" not in spark.read.parquet(updater.landed_path).columns
+    rejected = updater.rejects.current().collect()
+    assert [(r["symbol"], r["c0"], r["reason"]) for r in rejected] == [("1101", "113/02/30", "bad_date")]
+    assert updater.results()[0].where("symbol = '1101'").count() == 1
