@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from marketsignals.operators.backtest import backtest_signals, walk_forward_trend_settings
+from marketsignals.operators.backtest import backtest_signals, setting_gains, walk_forward_trend_settings
 from marketsignals.operators.signals import other_granville_rules
 
 from .series import bars_frame, day
@@ -165,3 +165,9 @@ def test_rules_3_4_7_and_8(spark, tolerance, share):
 def test_other_settings_are_refused(spark, options):
     with pytest.raises(ValueError):
         other_granville_rules(bars_frame(spark, [1, 2]), **options)
+
+
+def test_gains_are_summed_once_for_each_setting_and_pair_of_years(spark):
+    found = setting_gains(frame(spark)).collect()
+    keys = {(r["ma"], r["lookback"], r["decision"], r["signalled"], r["known"]) for r in found}
+    assert len(keys) == len(found) > 18 and all(r["signals"] > 0 for r in found)
