@@ -9,8 +9,8 @@ from .numbers import (
     number_value,
     rounded,
     truncated,
-    with_number_texts,
     with_plain_digits,
+    with_row_numbers,
 )
 from .once import computed_once
 from .payload import cells_of, data_of, is_json_object, is_object, parsed, rows_of, stat_of, usable, usable_variant
@@ -42,6 +42,6 @@ __all__ = [
     "usable_variant",
     "utc_day",
     "utc_day_end",
-    "with_number_texts",
     "with_plain_digits",
+    "with_row_numbers",
 ]

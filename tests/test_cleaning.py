@@ -8,7 +8,16 @@ from decimal import ROUND_HALF_EVEN, Decimal, localcontext
 
 import pytest
 
-from marketsignals.functions import clean_symbol, missing_to_null, number_text, number_value, roc_date, rounded, truncated
+from marketsignals.functions import (
+    clean_symbol,
+    missing_to_null,
+    number_text,
+    number_value,
+    roc_date,
+    rounded,
+    truncated,
+    with_row_numbers,
+)
 from marketsignals.operators import bars as B
 
 
@@ -126,3 +135,18 @@ def test_leap_day_needs_the_year_offset_first(spark, text, expected):
 def test_number_text_is_jvm_side(spark):
     plan = one_col(spark, ["1"]).select(number_text("raw"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "BatchEval" not in plan
+
+
+def test_rows_of_plain_numbers_and_others_are_typed_alike(spark):
+    """Made-up cells; one odd cell sends its whole row through the parser of single cells."""
+    texts = ["1,234.50", "+1.5", "▼2", " 0.00", "--", "1.005", "1.015", "99999999.99", "100000000", "7|8", None]
+    rows = [(i, "5", "6", text, odd) for i, text in enumerate(texts) for odd in ("1", "X1")]
+    cells = spark.createDataFrame(rows, "i int, n string, m string, p string, q string")
+    typed = with_row_numbers(cells, {"count": "n"}, {"money": "m"}, {"price": "p", "other": "q"})
+    found = {}
+    for r in typed.collect():
+        found.setdefault(r["i"], []).append((r["count"], r["money"], r["price"], r["misfits"] or []))
+    price = ["1234.50", "1.50", "-2.00", "0.00", None, "1.00", "1.02", "99999999.99", None, None, None]
+    for i, text in enumerate(price):
+        value = None if text is None else Decimal(text)
+        assert found[i] == [(5, Decimal(6), value, ["price"] if texts[i] == "100000000" else [])] * 2
