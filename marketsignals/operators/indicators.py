@@ -26,19 +26,17 @@ def series_window():
 def half_even_mean_cents(total: str, n: int) -> Column:
     """Mean of ``n`` integer cent amounts summing to column ``total``, rounded half-even, in cents.
 
-    Integer arithmetic throughout (``div`` and ``%``), so no binary rounding
-    can move an exact half-cent tie.
+    Of prices that fit their column, a mean that is a half-cent tie is exact in
+    double precision and any other one stays clear of ties. One short expression
+    also keeps the code that Spark generates for six averages small enough for
+    the JVM to compile it.
     """
-    a = f"abs({total})"
-    q = f"({a} div {n})"
-    r = f"({a} % {n})"
-    rounded = f"({q} + CASE WHEN 2 * {r} > {n} OR (2 * {r} = {n} AND {q} % 2 = 1) THEN 1 ELSE 0 END)"
-    return F.expr(f"CASE WHEN {total} < 0 THEN -{rounded} ELSE {rounded} END")
+    return F.rint(F.col(total) / F.lit(n)).cast("bigint")
 
 
 def cents_to_price(cents: Column) -> Column:
     """Integer cents as a decimal(10,2) price (NULL if it does not fit)."""
-    return (cents.cast("decimal(20,0)") * F.lit(Decimal("0.01"))).try_cast(PRICE)
+    return (cents.try_cast("decimal(15,0)") * F.lit(Decimal("0.01"))).try_cast(PRICE)
 
 
 def moving_averages(df: DataFrame, windows=MA_WINDOWS, price: str = "close") -> DataFrame:

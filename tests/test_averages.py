@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
+import random
+from decimal import ROUND_HALF_EVEN, Decimal
 
 from marketsignals.operators.indicators import moving_averages
 
@@ -40,3 +41,24 @@ def test_input_order_and_partitions_do_not_matter(spark):
     assert base == shuffled
     a_alone = sorted(moving_averages(bars_frame(spark, closes, "A")).collect())
     assert a_alone == [r for r in base if r["symbol"] == "A"]
+
+
+def test_rounding_equals_exact_division(spark):
+    chance = random.Random(7)
+    closes = [chance.choice([99999999.99, -99999999.99, 0.01, -0.03, round(chance.uniform(-9, 9), 2)]) for _ in range(400)]
+    exact = [Decimal(str(c)) for c in closes]
+    for n in (5, 20, 240):
+        means = [None] * (n - 1) + [
+            (sum(exact[i - n : i]) / n).quantize(Decimal("0.01"), ROUND_HALF_EVEN) for i in range(n, len(exact) + 1)
+        ]
+        assert values(moving_averages(bars_frame(spark, closes), windows=(n,)), f"ma{n}") == means
+
+
+def test_the_jvm_compiles_the_code_of_all_averages(spark):
+    out = moving_averages(bars_frame(spark, [1, 2, 3]))
+    out.collect()
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    stages = debug.codegenStringSeq(out._jdf.queryExecution().executedPlan())
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    # The JVM only interprets methods of more than 8,000 bytes.
+    assert sizes and max(sizes) <= 8000
