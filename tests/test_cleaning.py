@@ -44,6 +44,19 @@ def test_roc_dates(spark):
         assert got[bad] is None
 
 
+def test_roc_dates_of_usual_and_odd_forms_agree(spark):
+    texts = [f"{y}/{m}/{d}" for y in ("0", "7", "099", "113") for m in ("0", "2", "02", "12", "13") for d in ("00", "1", "29", "31", "32")]
+    got = mapped(one_col(spark, [*texts, *(f" {t}\n" for t in texts), "0113/002/029", "113/02/1/", "/1/2"]), roc_date("raw"))
+    for text in texts:
+        year, month, day = map(int, text.split("/"))
+        try:
+            expected = dt.date(year + 1911, month, day)
+        except ValueError:
+            expected = None
+        assert got[text] == got[f" {text}\n"] == expected, text
+    assert got["0113/002/029"] == dt.date(2024, 2, 29) and got["113/02/1/"] is None and got["/1/2"] is None
+
+
 SENTINELS = ["", "--", "---", "----", "X0.00", "除權息", "除息", "除權", "null", "None"]
 
 
